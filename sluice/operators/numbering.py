@@ -1,14 +1,17 @@
 """Consecutive row numbers over a total order, without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Here the rows are range-partitioned on the order (so any hot key is split
+Here the rows are range-partitioned on the order (so a hot key is split
 across partitions by the rest of the order), sorted within each partition,
-and numbered locally with ``monotonically_increasing_id`` (whose low 33 bits
-are the position inside the partition). The partition sizes - one row per
-partition, a bounded table - are summed into offsets and broadcast back.
+and tagged with ``monotonically_increasing_id`` (whose low 33 bits are the
+position inside the partition). The tagged rows are written once to a
+staging folder under the checkpoint directory: range boundaries come from a
+sample whose seed depends on the plan, so the partition sizes and the
+positions must be read from the same materialised copy. The sizes - one row
+per range partition, a table bounded by the partition count - are summed
+into offsets and broadcast back.
 
-The order must be total (end it with a unique column); then every re-run of a
-lost task rebuilds the same partitions and the same numbers.
+The order must be total (end it with a unique column).
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.session import shuffle_partitions
+from sluice.session import scratch_dir, shuffle_partitions
 
 _POSITION_BITS = 33
 
@@ -28,11 +31,16 @@ def number_rows(
     order: Sequence[Column | str],
     name: str = "row_no",
     partitions: int | None = None,
+    stage: str | None = None,
 ) -> DataFrame:
-    """Add ``name`` = 1..N following ``order`` (ascending, as given)."""
-    n = partitions or shuffle_partitions(df.sparkSession)
+    """Add ``name`` = 1..N following ``order``; stages the rows at ``stage``
+    (a new folder under the checkpoint directory by default)."""
+    spark = df.sparkSession
+    n = partitions or shuffle_partitions(spark)
+    path = stage or scratch_dir(spark, "numbered")
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_num_id", F.monotonically_increasing_id()).withColumns(
+    ordered.withColumn("_num_id", F.monotonically_increasing_id()).write.parquet(path)
+    tagged = spark.read.parquet(path).withColumns(
         {
             "_num_part": F.shiftright("_num_id", _POSITION_BITS),
             "_num_pos": F.col("_num_id").bitwiseAND((1 << _POSITION_BITS) - 1),
