@@ -58,7 +58,7 @@ def parse_tick_time(text: Column | str) -> Column:
 
 
 def parse_date(text: Column | str, layout: str = DAY_FIRST_DATE) -> Column:
-    return F.try_to_date(_col(text), F.lit(layout))
+    return F.try_to_date(_col(text), layout)
 
 
 def format_date(d: Column | str, layout: str = DAY_FIRST_DATE) -> Column:
