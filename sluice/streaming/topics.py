@@ -34,9 +34,13 @@ class FileTopic:
 
     def publish_in_order(self, messages: DataFrame, group_col: str, groups: Sequence) -> None:
         """Publish each group in turn (one write per group, one file each), so
-        consumers see the groups in this order."""
+        consumers see the groups in this order. The messages are staged once,
+        partitioned by group, so each publish reads only its own group."""
+        staging = f"{self.path.rstrip('/')}.staging"
+        messages.write.mode("overwrite").partitionBy(group_col).parquet(staging)
+        staged = self.spark.read.parquet(staging)
         for g in groups:
-            self.publish(messages.filter(F.col(group_col) == F.lit(g)), files=1)
+            self.publish(staged.filter(F.col(group_col) == F.lit(g)), files=1)
 
     def subscribe(self, files_per_trigger: int | None = None) -> DataFrame:
         """The topic as a stream from its earliest message."""
