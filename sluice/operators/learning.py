@@ -71,7 +71,11 @@ def to_vectors(table: DataFrame) -> DataFrame:
 def tree_pipeline(depth: int = 5, seed: int = SEED) -> tuple[Pipeline, DecisionTreeClassifier]:
     """Index labels (most frequent first) and fit a gini tree with 32 bins
     on ``vector``."""
-    indexer = StringIndexer(inputCol="target", outputCol="label", stringOrderType="frequencyDesc")
+    # Targets unseen by a fit (possible in small cross-validation folds) get
+    # their own index instead of failing the scoring.
+    indexer = StringIndexer(
+        inputCol="target", outputCol="label", stringOrderType="frequencyDesc", handleInvalid="keep"
+    )
     tree = DecisionTreeClassifier(
         labelCol="label", featuresCol="vector", impurity="gini", maxDepth=depth, maxBins=32, seed=seed
     )

@@ -28,9 +28,17 @@ def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return table.filter(F.col("split") == "train"), table.filter(F.col("split") == "test")
 
 
+PREDICTIONS = "image_id bigint, target int, prediction int"
+DEPTH_SCORES = "max_depth int, mean_weighted_precision double, is_best boolean"
+PARAMS = "param string, value string"
+
+
 def fit_decision_tree(spark: SparkSession, root: str) -> DataFrame:
-    """One default tree (depth 5) fitted on the train side; test predictions."""
+    """One default tree (depth 5) fitted on the train side; test predictions.
+    With no complete labelled training image there is nothing to fit."""
     train, test = _sides(spark, root)
+    if train.isEmpty():
+        return spark.createDataFrame([], PREDICTIONS)
     pipeline, _ = L.tree_pipeline(depth=5)
     model = pipeline.fit(train)
     return L.predict_targets(model, test).select("image_id", "target", "prediction")
@@ -38,20 +46,25 @@ def fit_decision_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def tune_tree_depth(spark: SparkSession, root: str) -> DataFrame:
     train, _ = _sides(spark, root)
+    if train.isEmpty():
+        return spark.createDataFrame([], DEPTH_SCORES)
     scores = L.depth_scores(L.tune_depth(train))
-    return spark.createDataFrame(scores, "max_depth int, mean_weighted_precision double, is_best boolean")
+    return spark.createDataFrame(scores, DEPTH_SCORES)
 
 
 def train_classifier_job(spark: SparkSession, root: str, model_path: str):
     """Pair, split, tune the depth, refit the winner on the whole train side,
     save the fitted pipeline (label indexing included) at ``model_path`` and
-    return (model, parameter table, test side)."""
+    return (model, parameter table, test side); the model is None when no
+    complete labelled training image exists."""
     train, test = _sides(spark, root)
+    if train.isEmpty():
+        return None, spark.createDataFrame([], PARAMS), test
     best = next(d for d, _, is_best in L.depth_scores(L.tune_depth(train)) if is_best)
     pipeline, _ = L.tree_pipeline(depth=best)
     model = pipeline.fit(train)
     model.write().overwrite().save(model_path)
-    params = spark.createDataFrame(L.tree_params(model), "param string, value string")
+    params = spark.createDataFrame(L.tree_params(model), PARAMS)
     return model, params, test
 
 
@@ -63,6 +76,8 @@ def train_classifier(spark: SparkSession, root: str) -> DataFrame:
 def score_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Score every test image once with the tuned, refitted model."""
     model, _, test = train_classifier_job(spark, root, scratch_dir(spark, "digit-model"))
+    if model is None:
+        return spark.createDataFrame([(test.count(), None)], "test_rows bigint, weighted_precision double")
     scored = L.predict_targets(model, test).select("target", "prediction")
     result = L.weighted_precision(scored)
     return result.select(F.col("rows").alias("test_rows"), "weighted_precision")
