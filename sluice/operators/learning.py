@@ -93,13 +93,23 @@ def predict_targets(model: PipelineModel, table: DataFrame) -> DataFrame:
 def weighted_precision(df: DataFrame, target: str = "target", prediction: str = "prediction") -> DataFrame:
     """One row: rows, and the sum over true classes c of (n_c / N) *
     precision_c, precision_c = t_c / p_c (0 when c is never predicted).
-    Two per-class aggregations (partial map-side) and a join of class-sized
-    tables."""
-    actual = df.groupBy(F.col(target).alias("_c")).agg(
-        F.count(F.lit(1)).alias("n_c"), F.count_if(F.col(prediction) == F.col(target)).alias("t_c")
+
+    One scan: every row adds to its true class (n, t) and to its predicted
+    class (p), then one per-class aggregation (partial, map-side) and a
+    final one-row aggregation over the classes.
+    """
+    hit = (F.col(prediction) == F.col(target)).cast("long")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    contributions = F.array(
+        F.struct(F.col(target).alias("c"), one.alias("n"), F.coalesce(hit, zero).alias("t"), zero.alias("p")),
+        F.struct(F.col(prediction).alias("c"), zero.alias("n"), zero.alias("t"), one.alias("p")),
+    )
+    per_class = (
+        df.select(F.explode(contributions).alias("e"))
+        .groupBy(F.col("e.c").alias("c"))
+        .agg(F.sum("e.n").alias("n_c"), F.sum("e.t").alias("t_c"), F.sum("e.p").alias("p_c"))
+        .filter(F.col("n_c") > 0)
     )
-    predicted = df.groupBy(F.col(prediction).alias("_c")).agg(F.count(F.lit(1)).alias("p_c"))
-    per_class = actual.join(predicted, "_c", "left")
     precision = F.when(F.col("p_c") > 0, F.col("t_c") / F.col("p_c")).otherwise(F.lit(0.0))
     return per_class.agg(
         F.sum("n_c").cast("bigint").alias("rows"),
