@@ -59,7 +59,7 @@ def number_rows(
     )
 
 
-def batch_of(row_no: Column | str, size: int = 10) -> Column:
-    """Batch number from 0 for consecutive row numbers from 1."""
-    r = F.col(row_no) if isinstance(row_no, str) else row_no
-    return F.floor((r - 1) / F.lit(size)).cast("bigint")
+def batch_of(row_no: str, size: int = 10) -> Column:
+    """Batch number from 0 for the consecutive row numbers (from 1) in the
+    column named ``row_no``; exact integer division."""
+    return F.expr(f"(`{row_no}` - 1) div {int(size)}")

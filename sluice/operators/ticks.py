@@ -163,7 +163,7 @@ def blocked_windows(
     if block_rows < history:
         raise ValueError("block_rows must be at least history")
     r0 = F.col("row_no") - 1
-    home = F.floor(r0 / F.lit(block_rows))
+    home = F.expr(f"(row_no - 1) div {int(block_rows)}")
     in_tail = F.pmod(r0, F.lit(block_rows)) >= block_rows - history
     spread = numbered.withColumn("_home", home).withColumn(
         "_blk", F.explode(F.when(in_tail, F.array(home, home + 1)).otherwise(F.array(home)))

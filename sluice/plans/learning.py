@@ -63,7 +63,7 @@ def train_classifier_job(spark: SparkSession, root: str, model_path: str):
     best = next(d for d, _, is_best in L.depth_scores(L.tune_depth(train)) if is_best)
     pipeline, _ = L.tree_pipeline(depth=best)
     model = pipeline.fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     params = spark.createDataFrame(L.tree_params(model), PARAMS)
     return model, params, test
 

@@ -7,12 +7,12 @@
 -- rows one company has.
 WITH spread AS (
   SELECT seq, company, timestamp, close, volume, row_no,
-         floor((row_no - 1) / {block_rows}) AS home, blk
+         ((row_no - 1) div {block_rows}) AS home, blk
   FROM numbered_ticks
   LATERAL VIEW explode(
     CASE WHEN pmod(row_no - 1, {block_rows}) >= {block_rows} - {history}
-         THEN array(floor((row_no - 1) / {block_rows}), floor((row_no - 1) / {block_rows}) + 1)
-         ELSE array(floor((row_no - 1) / {block_rows})) END) blocks AS blk
+         THEN array(((row_no - 1) div {block_rows}), ((row_no - 1) div {block_rows}) + 1)
+         ELSE array(((row_no - 1) div {block_rows})) END) blocks AS blk
 ), featured AS (
   SELECT seq, company, timestamp, close, volume, home, blk,
          lag(close) OVER (PARTITION BY blk, company ORDER BY row_no) AS prev_close,

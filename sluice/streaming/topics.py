@@ -12,6 +12,7 @@ they need the Spark Kafka connector on the classpath.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,8 @@ class FileTopic:
         """Publish each group in turn (one write per group, one file each), so
         consumers see the groups in this order. The messages are staged once,
         partitioned by group, so each publish reads only its own group."""
-        staging = f"{self.path.rstrip('/')}.staging"
-        messages.write.mode("overwrite").partitionBy(group_col).parquet(staging)
+        staging = f"{self.path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+        messages.write.mode("errorifexists").partitionBy(group_col).parquet(staging)
         staged = self.spark.read.parquet(staging)
         for g in groups:
             self.publish(staged.filter(F.col(group_col) == F.lit(g)), files=1)
