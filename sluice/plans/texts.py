@@ -57,3 +57,14 @@ def stream_line_reports(spark: SparkSession, root: str) -> DataFrame:
     landing.publish(_objects(spark, root).select("path", "content", "updated"))
     write_arrival_reports(landing.subscribe(files_per_trigger=4), f"{work}/results", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/results").select("path", "line_count", "result_path", "message")
+
+
+def stream_line_reports_job(spark: SparkSession, store: str, out_path: str, checkpoint: str) -> DataFrame:
+    """Count lines of the files arriving under ``store`` (``<bucket>/<name>``
+    below it) and append one result row per file, skipping the job's own
+    ``results_`` objects. Files whose names start with '_' or '.' are hidden
+    from Spark's file sources, and empty files yield no row."""
+    from sluice.sources.texts import stream_text_objects
+
+    write_arrival_reports(stream_text_objects(spark, store), out_path, checkpoint)
+    return spark.read.parquet(out_path)

@@ -33,3 +33,34 @@ def stream_text_objects(spark: SparkSession, root: str, files_per_trigger: int |
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.text(root, wholetext=True).select(_relative(root).alias("path"), F.col("value").alias("content"))
+
+
+def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Stored files under ``root`` as ``(path, line)`` rows; large files are
+    split across tasks. Lines end at LF, CR or CRLF."""
+    return (
+        spark.read.option("recursiveFileLookup", True)
+        .text(root)
+        .select(_relative(root).alias("path"), F.col("value").alias("line"))
+    )
+
+
+def stream_file_events(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """One row per file arriving under ``root``: full path, object name
+    relative to ``root``, size in bytes and modification time. The file
+    contents are not read (the binary source prunes them)."""
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("recursiveFileLookup", True)
+    )
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    files = reader.load(root)
+    prefix = root.rstrip("/") + "/"
+    return files.select(
+        F.col("path"),
+        F.substring_index(F.col("path"), prefix.split(":", 1)[-1].lstrip("/"), -1).alias("name"),
+        F.col("length"),
+        F.col("modificationTime").alias("modified"),
+    )

@@ -94,3 +94,20 @@ def run_until_drained(query_writer, checkpoint: str):
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def emit_results(
+    df: DataFrame, format: str = "console", rows: int = 20, every: str | None = None, mode: str = "append"
+):
+    """Show a table, or each micro-batch of a stream, on the console (or a
+    memory sink named ``results``). Use ``mode="update"`` for a stream that
+    aggregates."""
+    if not df.isStreaming:
+        df.show(rows, truncate=False)
+        return None
+    writer = df.writeStream.format(format).outputMode(mode)
+    if format == "memory":
+        writer = writer.queryName("results")
+    if every:
+        writer = writer.trigger(processingTime=every)
+    return writer.start()

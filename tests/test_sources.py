@@ -41,3 +41,26 @@ def test_numbering_is_consecutive_with_skewed_order(spark):
     assert sorted(r["n"] for r in got) == list(range(1, 5001))
     ordered = sorted(got, key=lambda r: (r["key"], r["id"]))
     assert [r["n"] for r in ordered] == list(range(1, 5001))
+
+
+def test_file_arrivals_and_lines(spark, tmp_out):
+    from sluice.plans.texts import stream_line_reports_job
+    from sluice.sources.texts import read_text_lines, stream_file_events
+    from sluice.streaming.topics import run_until_drained
+
+    store = f"{tmp_out}/store"
+    os.makedirs(f"{store}/bk/sub")
+    _write(f"{store}/bk/a b.txt", "one\ntwo\r\nthree")
+    _write(f"{store}/bk/results_a.txt", "File a contains 3 lines")
+    _write(f"{store}/bk/sub/results_x.txt", "x\fy")
+    lines = sorted((r["path"], r["line"]) for r in read_text_lines(spark, store).collect())
+    assert lines[:3] == [("bk/a b.txt", "one"), ("bk/a b.txt", "three"), ("bk/a b.txt", "two")]
+    events = stream_file_events(spark, store)
+    run_until_drained(events.writeStream.format("parquet").option("path", f"{tmp_out}/ev"), f"{tmp_out}/ev_ck")
+    got = sorted((r["name"], r["length"]) for r in spark.read.parquet(f"{tmp_out}/ev").collect())
+    assert got == [("bk/a b.txt", 14), ("bk/results_a.txt", 23), ("bk/sub/results_x.txt", 3)]
+    out = stream_line_reports_job(spark, store, f"{tmp_out}/rep", f"{tmp_out}/rep_ck")
+    assert sorted((r["path"], r["line_count"]) for r in out.collect()) == [("bk/a b.txt", 3), ("bk/sub/results_x.txt", 2)]
+    _write(f"{store}/bk/new.txt", "n\n")
+    out = stream_line_reports_job(spark, store, f"{tmp_out}/rep", f"{tmp_out}/rep_ck")  # restart
+    assert sorted(r["path"] for r in out.collect()) == ["bk/a b.txt", "bk/new.txt", "bk/sub/results_x.txt"]
