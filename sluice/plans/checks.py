@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``<job>.sql`` file beside the job modules reads the tables as views named
 after them. Tests run the SQL with DuckDB over the same Parquet files and
