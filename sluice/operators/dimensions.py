@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.times import DAY_FIRST_DATE, parse_date
@@ -125,6 +125,52 @@ def scd2_merge(
     return closed.unionByName(opened)
 
 
+def replay_change_sets(
+    dim: DataFrame,
+    changes: DataFrame,
+    set_col: str = "batch_date",
+    key: str = "name",
+    seq: str = "change_seq",
+    open_end: dt.date = OPEN_END,
+) -> DataFrame:
+    """The history that merging every change set in ascending ``set_col``
+    (each on its own date) produces, computed in one pass.
+
+    Per set, the highest ``seq`` per key is kept. An existing version of a
+    key ends at the first set naming the key when it ended later; the
+    version a set opens ends at the next set naming its key (``open_end``
+    if none); new keys are numbered after the dimension's highest key in
+    (set, key) order, which is the numbering successive merges give. The
+    per-key window holds one row per change set naming the key.
+    """
+    kept_cols = [set_col, key, seq, "dob"]
+    latest = (
+        changes.select(*kept_cols)
+        .filter(F.col(key).isNotNull())
+        .groupBy(set_col, key)
+        .agg(F.max_by(F.struct(seq, "dob"), F.col(seq)).alias("_c"))
+        .select(set_col, key, F.col("_c.dob").alias("dob"))
+    )
+    firsts = latest.groupBy(key).agg(F.min(set_col).alias("_first"))
+    base = dim.select(*DIM_COLUMNS).join(firsts, key, "left")
+    closed = base.select(
+        "idx", key, "dob", "start_date",
+        F.when(F.col("end_date") > F.col("_first"), F.col("_first")).otherwise(F.col("end_date")).alias("end_date"),
+    )
+    nxt = F.lead(set_col).over(Window.partitionBy(key).orderBy(set_col))
+    opened = latest.withColumn("_next", nxt)
+    top = dim.agg(F.coalesce(F.max("idx"), F.lit(0)).cast("bigint").alias("_top"))
+    numbered = number_rows(opened, [set_col, key], "_n")
+    new = numbered.crossJoin(F.broadcast(top)).select(
+        (F.col("_top") + F.col("_n")).alias("idx"),
+        key,
+        "dob",
+        F.col(set_col).alias("start_date"),
+        F.coalesce(F.col("_next"), _date(open_end)).alias("end_date"),
+    )
+    return closed.unionByName(new)
+
+
 def open_version_conflicts(dim: DataFrame, open_from: dt.date = ARRIVAL_OPEN_END) -> DataFrame:
     """Keys with more than one open version (end on or after ``open_from``),
     with their keys ascending. The list holds only a key's open versions."""

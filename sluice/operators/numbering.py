@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.session import scratch_dir, shuffle_partitions
+from sluice.session import scratch_dir
 
 _POSITION_BITS = 33
 
@@ -34,11 +34,15 @@ def number_rows(
     stage: str | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..N following ``order``; stages the rows at ``stage``
-    (a new folder under the checkpoint directory by default)."""
+    (a new folder under the checkpoint directory by default).
+
+    Without ``partitions`` the range split uses the session's shuffle
+    partition count and adaptive execution may merge neighbouring small
+    ranges, which keeps the ranges in order."""
     spark = df.sparkSession
-    n = partitions or shuffle_partitions(spark)
     path = stage or scratch_dir(spark, "numbered")
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     ordered.withColumn("_num_id", F.monotonically_increasing_id()).write.parquet(path)
     tagged = spark.read.parquet(path).withColumns(
         {
@@ -51,7 +55,8 @@ def number_rows(
     offsets = sizes.select(
         "_num_part", F.coalesce(F.sum("_num_size").over(before), F.lit(0)).alias("_num_offset")
     )
-    # One row per range partition: the broadcast side is bounded by n.
+    # One row per range partition: the broadcast side is bounded by the
+    # partition count.
     return (
         tagged.join(F.broadcast(offsets), "_num_part")
         .withColumn(name, F.col("_num_offset") + F.col("_num_pos") + 1)

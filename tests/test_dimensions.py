@@ -124,3 +124,11 @@ def test_export_writes_day_first_dates(spark, tmp_out):
     plans.export_history(_base(spark), f"{tmp_out}/csv")
     back = spark.read.option("header", True).csv(f"{tmp_out}/csv")
     assert sorted(r["end_date"] for r in back.collect()) == ["25-03-2022", "31-12-9999", "31-12-9999"]
+
+
+def test_one_pass_replay_equals_successive_merges(spark, sf01, tmp_out):
+    dim = D.parse_dimension(spark.read.parquet(f"{sf01}/person_dim.parquet"))
+    changes = spark.read.parquet(f"{sf01}/person_updates.parquet")
+    one_pass = sorted(tuple(r) for r in D.replay_change_sets(dim, changes).collect())
+    stepwise = sorted(tuple(r) for r in plans.successive_merges(spark, dim, changes, f"{tmp_out}/h").collect())
+    assert one_pass == stepwise
