@@ -16,6 +16,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,7 +130,13 @@ def tune_depth(
     cv = CrossValidator(
         estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=seed, parallelism=parallelism
     )
-    return cv.fit(train)
+    # Folds are sampled from the input once per fold and every grid point
+    # scans them; keep the input computed once while the search runs.
+    kept = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cv.fit(kept)
+    finally:
+        kept.unpersist()
 
 
 def depth_scores(cv: CrossValidatorModel) -> list[tuple[int, float, bool]]:

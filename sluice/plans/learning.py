@@ -3,6 +3,7 @@ depth tuning, the whole training job and the holdout score."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +61,13 @@ def train_classifier_job(spark: SparkSession, root: str, model_path: str):
     train, test = _sides(spark, root)
     if train.isEmpty():
         return None, spark.createDataFrame([], PARAMS), test
-    best = next(d for d, _, is_best in L.depth_scores(L.tune_depth(train)) if is_best)
-    pipeline, _ = L.tree_pipeline(depth=best)
-    model = pipeline.fit(train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        best = next(d for d, _, is_best in L.depth_scores(L.tune_depth(train)) if is_best)
+        pipeline, _ = L.tree_pipeline(depth=best)
+        model = pipeline.fit(train)
+    finally:
+        train.unpersist()
     model.write().save(model_path)
     params = spark.createDataFrame(L.tree_params(model), PARAMS)
     return model, params, test
