@@ -3,6 +3,8 @@ decoding, quarantines and batch window counts."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.functions.times import parse_time
@@ -11,6 +13,8 @@ from sluice.operators.ticks import clean_ticks, merge_tick_rows
 from sluice.session import use_utc
 from sluice.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _prepared(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
@@ -37,6 +41,15 @@ def sales_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     return M.sales_rejects(read_table(spark, root, "sales_feed"))
 
 
+def quarantine(rejects: DataFrame, path: str) -> int:
+    """Write rejected messages (value, created_at, reason) to a new
+    quarantine table at ``path`` and return how many there were."""
+    rejects.write.mode("errorifexists").parquet(path)
+    count = rejects.sparkSession.read.parquet(path).count()
+    log.info("quarantined %d messages at %s", count, path)
+    return count
+
+
 def sales_window_counts_batch(spark: SparkSession, root: str) -> DataFrame:
     """Sliding-window counts over the whole stored feed; nothing is late."""
     return M.sliding_counts(decode_sales_feed(spark, root))

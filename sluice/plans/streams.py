@@ -5,6 +5,8 @@ returns the final contents of its sink."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from sluice.streaming import sales as S
 from sluice.streaming import ticks as K
 from sluice.streaming.topics import FileTopic
 
+log = logging.getLogger(__name__)
+
 # Successive publishes (and so micro-batches) a stored feed is replayed in.
 REPLAY_GROUPS = 8
 
@@ -43,7 +47,11 @@ def sales_window_counts(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_dir(spark, "sales-windows")
     topic = _sales_topic(spark, work)
     S.publish_by_arrival(topic, read_table(spark, root, "sales_feed"), REPLAY_GROUPS)
-    S.count_windows(spark, topic.subscribe(files_per_trigger=1), f"{work}/updates", f"{work}/checkpoint")
+    run = S.count_windows(spark, topic.subscribe(files_per_trigger=1), f"{work}/updates", f"{work}/checkpoint")
+    log.info(
+        "sales stream: %d micro-batches, %d rows dropped by the watermark, %d undecodable messages",
+        run.batches, run.rows_dropped_by_watermark, run.undecodable_messages,
+    )
     return S.final_counts(spark, f"{work}/updates")
 
 
@@ -81,6 +89,7 @@ def stream_tick_anomalies(spark: SparkSession, root: str) -> DataFrame:
     topic = _tick_topic(spark, work)
     S.publish_by_arrival(topic, read_table(spark, root, "tick_feed"), REPLAY_GROUPS)
     K.detect_on_stream(topic.subscribe(files_per_trigger=1), f"{work}/out", f"{work}/checkpoint")
+    log.info("tick stream: %d records arrived at or before their company's last position", K.late(spark, f"{work}/out").count())
     return K.flagged(spark, f"{work}/out")
 
 

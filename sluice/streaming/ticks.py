@@ -135,3 +135,8 @@ def detect_on_stream(messages: DataFrame, out: str, checkpoint: str, every: str
 
 def flagged(spark, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/flagged").select(*FEATURE_COLUMNS)
+
+
+def late(spark, out: str) -> DataFrame:
+    """Records marked late (at or before their company's last position)."""
+    return spark.read.parquet(f"{out}/late")

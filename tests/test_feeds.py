@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import feeds as M
 from sluice.plans import feeds as plans
+from sluice.plans import feeds
 
 
 def test_sales_round_trip(spark, sf01):
@@ -103,3 +104,8 @@ def test_sliding_windows(spark):
     ev = spark.createDataFrame([(base + dt.timedelta(seconds=s),) for s in (1, 5, 12)], "event_time timestamp")
     got = sorted((r["window_start"].second if r["window_start"].minute == 0 else r["window_start"].second - 60, r["record_count"]) for r in M.sliding_counts(ev).collect())
     assert got == [(-5, 1), (0, 2), (5, 2), (10, 1)]
+
+
+def test_quarantine_writes_and_counts(spark, sf001, tmp_out):
+    n = feeds.quarantine(feeds.tick_feed_rejects(spark, sf001), f"{tmp_out}/q")
+    assert n == spark.read.parquet(f"{tmp_out}/q").count() == feeds.tick_feed_rejects(spark, sf001).count()
