@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from sluice.functions.lines import LINE_END, WIDE_LINE_END, count_lines, split_lines
 
+# Prefix of the result objects the arrival job writes (and so skips).
 RESULT_PREFIX = "results_"
 
+# Report sentences: per stored object, and per arriving object.
+LINE_REPORT = "The file has %d lines."
+ARRIVAL_REPORT = "File %s contains %d lines"
+
 
 def line_report(objects: DataFrame) -> DataFrame:
     """Lines per object (LF, CR or CRLF ends) and a sentence reporting it."""
@@ -21,7 +26,7 @@ def line_report(objects: DataFrame) -> DataFrame:
     return objects.select(
         "path",
         n.alias("line_count"),
-        F.format_string("The file has %d lines.", n).alias("message"),
+        F.format_string(LINE_REPORT, n).alias("message"),
     )
 
 
@@ -50,7 +55,7 @@ def arrival_reports(objects: DataFrame, prefix: str = RESULT_PREFIX) -> DataFram
         "path",
         n.alias("line_count"),
         F.concat(bucket_of(), F.lit("/" + prefix), name).alias("result_path"),
-        F.format_string("File %s contains %d lines", name, n).alias("message"),
+        F.format_string(ARRIVAL_REPORT, name, n).alias("message"),
     )
 
 
@@ -62,19 +67,25 @@ def notification_messages(events: DataFrame) -> DataFrame:
     )
 
 
-def resolve_notifications(messages: DataFrame, objects: DataFrame) -> DataFrame:
-    """Look up each message's object (exact path match) and count its lines;
-    a message naming no object gets a null count and status 'missing'.
+def object_line_counts(objects: DataFrame) -> DataFrame:
+    """``(path, line_count)`` per object: the narrow table lookups join to."""
+    return objects.select("path", count_lines("content", LINE_END).alias("line_count"))
+
+
+def resolve_notifications(messages: DataFrame, counted: DataFrame) -> DataFrame:
+    """Look up each message's object (exact path match) in ``counted``
+    (``object_line_counts``); a message naming no object gets a null count
+    and status 'missing'.
 
     Objects are unique per path, so the left join keeps one row per message;
-    it works with a streaming ``messages`` side and a static object table.
+    it works with a streaming ``messages`` side and a static table.
     """
-    found = objects.select("path", "content", F.lit(True).alias("_found"))
+    found = counted.select("path", "line_count", F.lit(True).alias("_found"))
     joined = messages.join(found, "path", "left")
     hit = F.col("_found").isNotNull()
     return joined.select(
         "event_id",
         "path",
-        F.when(hit, count_lines("content", LINE_END)).alias("line_count"),
+        F.when(hit, F.col("line_count")).alias("line_count"),
         F.when(hit, "ok").otherwise("missing").alias("status"),
     )

@@ -83,6 +83,10 @@ def missing_profile(merged: DataFrame) -> DataFrame:
     )
 
 
+# Sentence of the shape summary (the space before the comma is part of it).
+SHAPE_SUMMARY = "The dataset consists of %d columns , out of which %d have missing values."
+
+
 def missing_summary(merged: DataFrame) -> DataFrame:
     """Number of profiled columns, how many hold missing values, and rows."""
     counts = missing_counts(merged)
@@ -93,10 +97,7 @@ def missing_summary(merged: DataFrame) -> DataFrame:
         F.col("total_rows").cast("bigint").alias("total_rows"),
     ).withColumn(
         "message",
-        F.format_string(
-            "The dataset consists of %d columns , out of which %d have missing values.",
-            "total_columns", "columns_with_missing",
-        ),
+        F.format_string(SHAPE_SUMMARY, "total_columns", "columns_with_missing"),
     )
 
 

@@ -41,11 +41,15 @@ def publish_notifications_job(spark: SparkSession, events: DataFrame, queue: Fil
 
 def notified_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Publish the notifications to a queue, consume it as a stream and
-    resolve every message against the stored objects."""
+    resolve every message against the stored objects. The objects' line
+    counts are staged once as a narrow (path, line_count) table, so each
+    micro-batch joins to that rather than to the object contents."""
     work = scratch_dir(spark, "notified-line-counts")
     queue = FileTopic(spark, f"{work}/queue", QUEUE_SCHEMA)
     publish_notifications_job(spark, read_table(spark, root, "file_events"), queue)
-    write_notified_counts(queue.subscribe(files_per_trigger=4), _objects(spark, root), f"{work}/counts", f"{work}/checkpoint")
+    X.object_line_counts(_objects(spark, root)).write.parquet(f"{work}/objects")
+    counted = spark.read.parquet(f"{work}/objects")
+    write_notified_counts(queue.subscribe(files_per_trigger=4), counted, f"{work}/counts", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/counts").select("event_id", "path", "line_count", "status")
 
 

@@ -20,12 +20,12 @@ def write_arrival_reports(arrivals: DataFrame, out_path: str, checkpoint: str) -
 
 
 def write_notified_counts(
-    queue: DataFrame, objects: DataFrame, out_path: str, checkpoint: str
+    queue: DataFrame, counted: DataFrame, out_path: str, checkpoint: str
 ) -> StreamingQuery:
     """Resolve each queued message (UTF-8 path bytes, keyed by event id)
-    against the object table; messages naming no object are reported as
-    missing and processing goes on. Committed offsets acknowledge every
-    message, failed ones included."""
+    against the ``(path, line_count)`` table of stored objects; messages
+    naming no object are reported as missing and processing goes on.
+    Committed offsets acknowledge every message, failed ones included."""
     messages = queue.select("event_id", F.col("value").cast("string").alias("path"))
-    counted = resolve_notifications(messages, objects)
+    counted = resolve_notifications(messages, counted)
     return run_until_drained(counted.writeStream.format("parquet").option("path", out_path), checkpoint)

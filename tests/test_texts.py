@@ -85,7 +85,7 @@ def test_notifications_resolve_and_report_missing(spark, tmp_out):
         "event_id string, path string",
     ).select("event_id", F.encode("path", "UTF-8").alias("value"))
     queue.publish(msgs)
-    write_notified_counts(queue.subscribe(files_per_trigger=1), _objects(spark), f"{tmp_out}/o", f"{tmp_out}/c")
+    write_notified_counts(queue.subscribe(files_per_trigger=1), X.object_line_counts(_objects(spark)), f"{tmp_out}/o", f"{tmp_out}/c")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_out}/o").select("event_id", "path", "line_count", "status").collect())
     assert got == [
         ("1", "bk/a b+c%20d.txt", 2, "ok"),
