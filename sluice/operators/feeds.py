@@ -65,9 +65,31 @@ def tick_batches(prepared: DataFrame) -> DataFrame:
     )
 
 
+def manifest_for(records: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """The manifest of replaying ``records`` in batches of ``size``: it
+    depends only on the record count N, so it is one count (column-pruned
+    scan) and a distributed range of ceil(N / size) batches - no sort of the
+    records themselves."""
+    spark = records.sparkSession
+    total = records.count()
+    batches = -(-total // size)
+    first = F.col("id") * size + 1
+    count = F.least(F.lit(size).cast("bigint"), F.lit(total).cast("bigint") - F.col("id") * size)
+    return spark.range(0, batches).select(
+        F.col("id").alias("batch_no"),
+        count.alias("record_count"),
+        first.alias("first_record"),
+        (first + count - 1).alias("last_record"),
+        (first + count - 1).alias("running_total"),
+        F.lit(total).cast("bigint").alias("total_records"),
+    )
+
+
 def batch_manifest(numbered: DataFrame, record_col: str = "record_no") -> DataFrame:
-    """Per batch: size, first and last record number, running total and the
-    overall total. The total is a one-row aggregate, broadcast to every batch."""
+    """Per batch of already numbered records: size, first and last record
+    number, running total and the overall total, from the numbering itself
+    (use it to audit a published feed). The total is a one-row aggregate,
+    broadcast to every batch."""
     per_batch = numbered.groupBy("batch_no").agg(F.count(F.lit(1)).alias("record_count"))
     total = numbered.agg(F.count(F.lit(1)).alias("total_records"))
     first = F.col("batch_no") * BATCH_SIZE + 1

@@ -7,7 +7,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.functions.times import parse_time
 from sluice.operators import feeds as M
 from sluice.operators.ticks import clean_ticks, merge_tick_rows
 from sluice.session import use_utc
@@ -27,9 +26,8 @@ def publish_sales_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_batch_manifest(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
-    purchases = read_table(spark, root, "purchase_log").select("line_no", "timestamp")
-    return M.batch_manifest(M.number_for_replay(purchases, parse_time("timestamp"), "line_no"))
+    """Batches of the sales replay: every purchase row is published once."""
+    return M.manifest_for(read_table(spark, root, "purchase_log").select("line_no"))
 
 
 def decode_sales_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -60,8 +58,8 @@ def publish_tick_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tick_batch_manifest(spark: SparkSession, root: str) -> DataFrame:
-    prepared = _prepared(spark, root).select("seq", "timestamp")
-    return M.batch_manifest(M.number_for_replay(prepared, prepared["timestamp"], "seq"))
+    """Batches of the tick replay: every prepared tick is published once."""
+    return M.manifest_for(_prepared(spark, root).select("seq"))
 
 
 def decode_tick_feed(spark: SparkSession, root: str) -> DataFrame:

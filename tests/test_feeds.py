@@ -109,3 +109,13 @@ def test_sliding_windows(spark):
 def test_quarantine_writes_and_counts(spark, sf001, tmp_out):
     n = feeds.quarantine(feeds.tick_feed_rejects(spark, sf001), f"{tmp_out}/q")
     assert n == spark.read.parquet(f"{tmp_out}/q").count() == feeds.tick_feed_rejects(spark, sf001).count()
+
+
+def test_manifest_matches_published_numbering(spark, sf01):
+    from sluice.operators.feeds import batch_manifest
+
+    feed = plans.publish_sales_feed(spark, sf01)
+    audited = sorted(map(tuple, batch_manifest(feed).collect()))
+    assert audited == sorted(map(tuple, plans.sales_batch_manifest(spark, sf01).collect()))
+    empty = spark.createDataFrame([], "seq bigint")
+    assert M.manifest_for(empty).count() == 0
