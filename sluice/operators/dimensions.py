@@ -171,6 +171,13 @@ def replay_change_sets(
     return closed.unionByName(new)
 
 
+def as_of(history: DataFrame, day: dt.date) -> DataFrame:
+    """The versions valid on ``day``: start_date <= day < end_date. Versions
+    with an unknown start or end are not placed on any day."""
+    d = _date(day)
+    return history.filter((F.col("start_date") <= d) & (d < F.col("end_date")))
+
+
 def open_version_conflicts(dim: DataFrame, open_from: dt.date = ARRIVAL_OPEN_END) -> DataFrame:
     """Keys with more than one open version (end on or after ``open_from``),
     with their keys ascending. The list holds only a key's open versions."""

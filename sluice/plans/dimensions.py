@@ -127,6 +127,17 @@ def scd2_successive_merges(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Day the point-in-time view is taken on: inside the span of the change sets.
+POINT_IN_TIME = dt.date(2024, 6, 25)
+
+
+def scd2_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """The person dimension as it stood on POINT_IN_TIME, read from the
+    history that applying every change set in turn builds."""
+    history = D.replay_change_sets(D.parse_dimension(_dim(spark, root)), _changes(spark, root))
+    return D.as_of(history, POINT_IN_TIME)
+
+
 def scd2_history_check(spark: SparkSession, root: str) -> DataFrame:
     return D.open_version_conflicts(D.parse_dimension(_dim(spark, root)))
 

@@ -93,6 +93,18 @@ def stream_tick_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return K.flagged(spark, f"{work}/out")
 
 
+def tick_stream_late_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records the tick stream did not process because they arrived at or
+    before their company's last position: repeats of records already seen
+    (messages delivered twice) and any out-of-order arrivals."""
+    use_utc(spark)
+    work = scratch_dir(spark, "tick-late")
+    topic = _tick_topic(spark, work)
+    S.publish_by_arrival(topic, read_table(spark, root, "tick_feed"), REPLAY_GROUPS)
+    K.detect_on_stream(topic.subscribe(files_per_trigger=1), f"{work}/out", f"{work}/checkpoint")
+    return K.late(spark, f"{work}/out").select("seq", "company", "timestamp", "close", "volume")
+
+
 def replay_tick_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Clean the tick files, write the cleaned ticks, publish them as packed
     messages in time order and detect anomalies on the resulting stream."""

@@ -4,8 +4,8 @@ Row-based windows are not allowed on streams, so the trailing features are
 kept as state per company: the previous close, the last ten volumes (a null
 volume keeps its slot) and the last processed (timestamp, seq) position.
 Each micro-batch's records for a company are sorted, records at or before
-the stored position are marked late (a repeat of an already seen record is
-one of them) and leave the state alone, and the others get their features
+the stored position are marked late (so is a repeat of a record already
+seen, in this batch or an earlier one) and leave the state alone, and the others get their features
 from the state followed by the earlier records of the same batch. The percent
 change and the flag are the batch job's column expressions, applied outside
 the state function so both paths share them.
@@ -59,7 +59,8 @@ def _micros(ts: pd.Series) -> np.ndarray:
 def tick_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, history: int = HISTORY) -> Iterator[pd.DataFrame]:
     """Advance one company's state over its records in this micro-batch."""
     rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["timestamp", "seq"], kind="mergesort").drop_duplicates("seq", keep="first")
+    rows = rows.sort_values(["timestamp", "seq"], kind="mergesort").reset_index(drop=True)
+    repeated = rows.duplicated("seq", keep="first").to_numpy()
     if state.exists:
         last_us, last_seq, prev_close, has_prev, volumes = state.get
         volumes = [np.nan if v is None else float(v) for v in (volumes or [])]
@@ -68,9 +69,9 @@ def tick_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, hi
     us = _micros(rows["timestamp"])
     seqs = rows["seq"].to_numpy()
     if last_us is None:
-        late = np.zeros(len(rows), dtype=bool)
+        late = repeated.copy()
     else:
-        late = (us < last_us) | ((us == last_us) & (seqs <= last_seq))
+        late = repeated | (us < last_us) | ((us == last_us) & (seqs <= last_seq))
     fresh = rows[~late]
     closes = fresh["close"].to_numpy(dtype="float64")
     first_prev = prev_close if (has_prev and prev_close is not None) else np.nan

@@ -137,3 +137,13 @@ def test_sales_late_drops_job(spark, sf001):
     late = streams.sales_late_drops(spark, sf001)
     decoded = feeds.decode_sales_feed(spark, sf001).count()
     assert late.count() <= decoded
+
+
+def test_late_records_are_the_repeats(spark, sf01):
+    feed = spark.read.parquet(f"{sf01}/tick_feed.parquet")
+    recs = K.tick_records(feed)
+    repeats = recs.groupBy("company", "seq").count().filter("count > 1")
+    expected = repeats.select(F.sum(F.col("count") - 1)).collect()[0][0] or 0
+    late = streams.tick_stream_late_records(spark, sf01)
+    assert late.count() == expected
+    assert late.join(repeats, ["company", "seq"], "left_anti").count() == 0
