@@ -55,6 +55,21 @@ def sales_window_counts(spark: SparkSession, root: str) -> DataFrame:
     return S.final_counts(spark, f"{work}/updates")
 
 
+def sales_stream_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch of the sales window stream: input rows, the watermark
+    in force, rows dropped by it and undecodable messages (one row per
+    micro-batch, from the query's progress reports)."""
+    use_utc(spark)
+    work = scratch_dir(spark, "sales-metrics")
+    topic = _sales_topic(spark, work)
+    S.publish_by_arrival(topic, read_table(spark, root, "sales_feed"), REPLAY_GROUPS)
+    run = S.count_windows(spark, topic.subscribe(files_per_trigger=1), f"{work}/updates", f"{work}/checkpoint")
+    rows = [(b, n, w, d, u) for b, n, w, d, u in run.per_batch]
+    return spark.createDataFrame(
+        rows, "batch_id bigint, input_rows bigint, watermark string, rows_dropped_by_watermark bigint, undecodable_messages bigint"
+    ).withColumn("watermark", F.to_timestamp("watermark"))
+
+
 def sales_late_drops(spark: SparkSession, root: str) -> DataFrame:
     """Decoded sales events whose every window had closed under the 10 s
     watermark when they arrived, with the micro-batch they arrived in."""

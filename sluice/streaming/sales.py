@@ -32,6 +32,18 @@ class WindowCountRun:
     batches: int
     rows_dropped_by_watermark: int
     undecodable_messages: int
+    per_batch: list[tuple]
+
+
+def batch_metrics(progress: list[dict]) -> list[tuple]:
+    """(batch_id, input rows, watermark in force, rows dropped by the
+    watermark, undecodable messages) for each micro-batch report."""
+    out = []
+    for p in progress:
+        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
+        bad = (p.get("observedMetrics", {}).get("sales_messages") or {}).get("undecodable") or 0
+        out.append((int(p["batchId"]), int(p.get("numInputRows", 0)), p.get("eventTime", {}).get("watermark"), int(dropped), int(bad)))
+    return out
 
 
 def progress_dicts(query) -> list[dict]:
@@ -88,7 +100,8 @@ def count_windows(
     bad = _progress_sum(
         query, lambda p: (p.get("observedMetrics", {}).get("sales_messages") or {}).get("undecodable")
     )
-    return WindowCountRun(updates, len(progress_dicts(query)), dropped, bad)
+    reports = progress_dicts(query)
+    return WindowCountRun(updates, len(reports), dropped, bad, batch_metrics(reports))
 
 
 def final_counts(spark: SparkSession, updates: str) -> DataFrame:

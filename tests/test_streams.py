@@ -147,3 +147,11 @@ def test_late_records_are_the_repeats(spark, sf01):
     late = streams.tick_stream_late_records(spark, sf01)
     assert late.count() == expected
     assert late.join(repeats, ["company", "seq"], "left_anti").count() == 0
+
+
+def test_stream_metrics_account_for_every_message(spark, sf001):
+    m = streams.sales_stream_metrics(spark, sf001).collect()
+    feed = spark.read.parquet(f"{sf001}/sales_feed.parquet").count()
+    assert sum(r["input_rows"] for r in m) == feed
+    rejects = feeds.sales_feed_rejects(spark, sf001).count()
+    assert sum(r["undecodable_messages"] for r in m) == rejects
