@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.feeds import decode_sales
-from sluice.streaming.topics import FileTopic, run_until_drained
+from sluice.streaming.topics import FileTopic, run_until_drained, start_with_partitions, state_partitions
 
 SALES_MESSAGE = "value string, created_at timestamp"
 DELAY = "10 seconds"
@@ -91,9 +91,11 @@ def count_windows(
         ).write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(save)
+    parts = state_partitions(spark)
     if every:
-        return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
-    query = run_until_drained(writer, checkpoint)
+        live = writer.option("checkpointLocation", checkpoint).trigger(processingTime=every)
+        return start_with_partitions(spark, live, parts)
+    query = run_until_drained(writer, checkpoint, spark, parts)
     dropped = _progress_sum(
         query, lambda p: sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
     )

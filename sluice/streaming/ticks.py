@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.operators.feeds import decode_ticks
 from sluice.operators.ticks import FEATURE_COLUMNS, HISTORY, price_change_percent, price_flag, volume_flag
-from sluice.streaming.topics import run_until_drained
+from sluice.streaming.topics import run_until_drained, start_with_partitions, state_partitions
 
 TICK_MESSAGE = "msg_key string, value string, created_at timestamp"
 
@@ -129,9 +129,12 @@ def detect_on_stream(messages: DataFrame, out: str, checkpoint: str, every: str
             batch.unpersist()
 
     writer = featured.writeStream.outputMode("append").foreachBatch(save)
+    spark = messages.sparkSession
+    parts = state_partitions(spark)
     if every:
-        return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
-    return run_until_drained(writer, checkpoint)
+        live = writer.option("checkpointLocation", checkpoint).trigger(processingTime=every)
+        return start_with_partitions(spark, live, parts)
+    return run_until_drained(writer, checkpoint, spark, parts)
 
 
 def flagged(spark, out: str) -> DataFrame:

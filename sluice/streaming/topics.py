@@ -85,11 +85,36 @@ def kafka_subscribe(
     )
 
 
-def run_until_drained(query_writer, checkpoint: str):
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for the state of a new stateful query: the cluster's task
+    slots (the session's shuffle partition count where that is unknown)."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def start_with_partitions(spark: SparkSession, writer, partitions: int | None):
+    """Start ``writer``; a query starting without a checkpoint fixes its
+    state partition count from ``spark.sql.shuffle.partitions`` at start, so
+    the setting is applied for the start only and then restored."""
+    if partitions is None:
+        return writer.start()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def run_until_drained(query_writer, checkpoint: str, spark: SparkSession | None = None, partitions: int | None = None):
     """Start a stream writer with the availableNow trigger (everything that
     is in the source now, in as many micro-batches as the source limits
-    allow) and wait for it to finish. Returns the finished query."""
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    allow) and wait for it to finish. Returns the finished query.
+    ``partitions`` (with ``spark``) sets the state partitions of a new query."""
+    writer = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    query = start_with_partitions(spark, writer, partitions) if spark is not None else writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
