@@ -3,12 +3,12 @@
 Row-based windows are not allowed on streams, so the trailing features are
 kept as state per company: the previous close, the last ten volumes (a null
 volume keeps its slot) and the last processed (timestamp, seq) position.
-Each micro-batch's records for a company are sorted, records at or before
+Each micro-batch's records for a company are sorted; records at or before
 the stored position are marked late (so is a repeat of a record already
-seen, in this batch or an earlier one) and leave the state alone, and the others get their features
-from the state followed by the earlier records of the same batch. The percent
-change and the flag are the batch job's column expressions, applied outside
-the state function so both paths share them.
+seen, in this batch or an earlier one) and leave the state alone; the others
+get their features from the state followed by the earlier records of the
+same batch. The percent change and the flag are the batch job's column
+expressions, applied outside the state function so both paths share them.
 
 All records of one company in one micro-batch go to one task; the work per
 company per batch is bounded by the source's per-trigger limit.
