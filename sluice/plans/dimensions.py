@@ -4,6 +4,7 @@ SQL, successive sets) and history checks."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from importlib import resources
 
 from pyspark.errors import AnalysisException
@@ -80,15 +81,17 @@ def merge_sql(
     as_of: dt.date,
     open_end: dt.date = D.OPEN_END,
 ) -> DataFrame:
-    """The merge as one parameterised SQL query over the views
-    ``dimension`` (rows as loaded, text dates), ``changes`` and
-    ``change_order`` (each non-null changed key with its rank by code point,
-    numbered without a single-task window)."""
-    raw_dim.createOrReplaceTempView("dimension")
-    changes.createOrReplaceTempView("changes")
+    """The merge as one parameterised SQL query over three views: the
+    dimension (rows as loaded, text dates), the changes, and the change
+    order (each non-null changed key with its rank by code point, numbered
+    without a single-task window). View names are unique to the call."""
+    tag = uuid.uuid4().hex[:12]
+    views = {"dimension": f"dimension_{tag}", "changes": f"changes_{tag}", "change_order": f"change_order_{tag}"}
+    raw_dim.createOrReplaceTempView(views["dimension"])
+    changes.createOrReplaceTempView(views["changes"])
     keys = changes.filter(F.col("name").isNotNull()).select("name").distinct()
-    number_rows(keys, ["name"], "key_no").createOrReplaceTempView("change_order")
-    return spark.sql(merge_statement(), args={"as_of": as_of, "open_end": open_end})
+    number_rows(keys, ["name"], "key_no").createOrReplaceTempView(views["change_order"])
+    return spark.sql(merge_statement(), args={"as_of": as_of, "open_end": open_end, **views})
 
 
 def scd2_merge_sql(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,5 @@
--- Type-2 merge of the view changes into the view dimension as of :as_of.
+-- Type-2 merge of the change view into the dimension view as of :as_of.
+-- The views are named by the parameters :dimension, :changes and :change_order.
 -- Validity dates are loaded from dd-MM-yyyy text; unparseable ones are null
 -- and never change. Null-name changes are ignored and the highest change_seq
 -- wins per name. change_order numbers the changed names by code point.
@@ -6,10 +7,10 @@ WITH typed AS (
   SELECT CAST(idx AS BIGINT) AS idx, name, dob,
          try_to_date(start_date, 'dd-MM-yyyy') AS start_date,
          try_to_date(end_date, 'dd-MM-yyyy') AS end_date
-  FROM dimension
+  FROM IDENTIFIER(:dimension)
 ), kept AS (
   SELECT name, max_by(dob, change_seq) AS dob
-  FROM changes
+  FROM IDENTIFIER(:changes)
   WHERE name IS NOT NULL
   GROUP BY name
 ), top AS (
@@ -23,5 +24,5 @@ UNION ALL
 SELECT /*+ BROADCAST(top) */ top.top_idx + o.key_no AS idx, k.name, k.dob,
        :as_of AS start_date, :open_end AS end_date
 FROM kept k
-JOIN change_order o ON k.name = o.name
+JOIN IDENTIFIER(:change_order) o ON k.name = o.name
 CROSS JOIN top

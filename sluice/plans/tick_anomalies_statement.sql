@@ -1,4 +1,4 @@
--- Tick anomalies over the view numbered_ticks: prepared ticks that have a
+-- Tick anomalies over the view named by :ticks: prepared ticks that have a
 -- time, with row_no = 1..N in (company, timestamp, seq) order, so each
 -- company's rows carry consecutive numbers.
 -- Numbers are cut into blocks of {block_rows}; the last {history} rows of a
@@ -8,7 +8,7 @@
 WITH spread AS (
   SELECT seq, company, timestamp, close, volume, row_no,
          ((row_no - 1) div {block_rows}) AS home, blk
-  FROM numbered_ticks
+  FROM IDENTIFIER(:ticks)
   LATERAL VIEW explode(
     CASE WHEN pmod(row_no - 1, {block_rows}) >= {block_rows} - {history}
          THEN array(((row_no - 1) div {block_rows}), ((row_no - 1) div {block_rows}) + 1)
