@@ -95,3 +95,22 @@ def test_jobs_on_tables(spark, sf001):
     assert preds.count() == test_rows
     targets = {r["target"] for r in plans.digit_training_table(spark, sf001).select("target").distinct().collect()}
     assert {r["prediction"] for r in preds.select("prediction").distinct().collect()} <= targets
+
+
+def test_training_job_acceptance(spark, data_root, tmp_out):
+    root = f"{data_root}/sf0.1"
+    model, params, test = plans.train_classifier_job(spark, root, f"{tmp_out}/model")
+    got = dict((r["param"], r["value"]) for r in params.collect())
+    assert got["max_depth"] in {"5", "10", "15"}
+    assert (got["impurity"], got["max_bins"], got["min_instances_per_node"], got["min_info_gain"]) == ("gini", "32", "1", "0.0")
+    train, _ = plans._sides(spark, root)
+    scores = L.depth_scores(L.tune_depth(train))
+    assert int(got["max_depth"]) == next(d for d, _, best in scores if best)
+    assert max(m for _, m, _ in scores) >= 0.6
+    scored = L.predict_targets(model, test).select("target", "prediction")
+    result = L.weighted_precision(scored).collect()[0]
+    assert result["rows"] == test.count() >= 150
+    assert result["weighted_precision"] >= 0.6
+    from pyspark.ml import PipelineModel
+
+    assert PipelineModel.load(f"{tmp_out}/model").stages[0].labels == model.stages[0].labels
