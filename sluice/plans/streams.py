@@ -121,11 +121,13 @@ def tick_stream_late_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_tick_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Clean the tick files, write the cleaned ticks, publish them as packed
-    messages in time order and detect anomalies on the resulting stream."""
+    """Clean the tick files once (staged), write the cleaned ticks as CSV in
+    time order, publish them as packed messages in time order and detect
+    anomalies on the resulting stream."""
     use_utc(spark)
     work = scratch_dir(spark, "tick-replay")
-    prepared = clean_ticks(merge_tick_rows(read_table(spark, root, "tick_bars")))
+    clean_ticks(merge_tick_rows(read_table(spark, root, "tick_bars"))).write.parquet(f"{work}/prepared")
+    prepared = spark.read.parquet(f"{work}/prepared")
     write_csv(
         prepared.orderBy(F.col("timestamp").asc_nulls_last(), "seq").withColumn(
             "timestamp", F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss")
