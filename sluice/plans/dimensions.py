@@ -4,6 +4,7 @@ SQL, successive sets) and history checks."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from importlib import resources
 
@@ -18,6 +19,8 @@ from sluice.session import scratch_dir
 from sluice.sources.csv import write_csv
 from sluice.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Run date of the single-set merges over the whole change table.
 AS_OF = dt.date(2024, 6, 30)
 
@@ -113,6 +116,14 @@ def successive_merges(
     The list of set dates is the only thing brought to the driver: one value
     per change set.
     """
+    issues = D.change_set_issues(changes, set_col).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("changes"), F.lit(0)).alias("changes")
+    ).collect()[0]
+    if issues["n"]:
+        log.warning(
+            "change sets hold %d repeated or unnamed keys (%d changes); the highest sequence per key is kept "
+            "and unnamed changes are ignored", issues["n"], issues["changes"],
+        )
     sets = [r[0] for r in changes.select(set_col).distinct().orderBy(set_col).collect()]
     current = dim
     for day in sets:

@@ -3,6 +3,8 @@ streaming line-count jobs."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from sluice.sources.tables import read_table
 from sluice.streaming.files import write_arrival_reports, write_notified_counts
 from sluice.streaming.topics import FileTopic
 
+log = logging.getLogger(__name__)
+
 QUEUE_SCHEMA = "event_id string, value binary"
 ARRIVAL_SCHEMA = "path string, content string, updated timestamp"
 
@@ -33,10 +37,15 @@ def publish_file_notifications(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_notifications_job(spark: SparkSession, events: DataFrame, queue: FileTopic) -> DataFrame:
-    """Log every event's fields and publish its path bytes to the queue."""
+    """Publish each event's path bytes to the queue and return the event
+    log (id, type, bucket, name, metageneration and times), which is also
+    appended to ``<queue>.log`` as Parquet."""
     messages = X.notification_messages(events)
     queue.publish(messages.select("event_id", F.encode("message", "UTF-8").alias("value")))
-    return events.select("event_id", "event_type", "bucket", "name", "metageneration", "time_created", "updated")
+    logged = events.select("event_id", "event_type", "bucket", "name", "metageneration", "time_created", "updated")
+    logged.write.mode("append").parquet(f"{queue.path.rstrip('/')}.log")
+    log.info("published notifications to %s", queue.path)
+    return logged
 
 
 def notified_line_counts(spark: SparkSession, root: str) -> DataFrame:
