@@ -132,3 +132,43 @@ def test_one_pass_replay_equals_successive_merges(spark, sf01, tmp_out):
     one_pass = sorted(tuple(r) for r in D.replay_change_sets(dim, changes).collect())
     stepwise = sorted(tuple(r) for r in plans.successive_merges(spark, dim, changes, f"{tmp_out}/h").collect())
     assert one_pass == stepwise
+
+
+def _random_case(seed):
+    import random
+
+    rng = random.Random(seed)
+    names = ["oak", "elm", "ash", "Oak", "oak ", None, "fir", "yew"]
+    dim, idx = [], 0
+    for name in names:
+        start = d(2019, 1, 1)
+        for _ in range(rng.randint(0, 3)):
+            idx += rng.randint(1, 3)
+            end = rng.choice([d(2020, 5, 11), d(2024, 6, 20), D.OPEN_END, None, d(2024, 7, 1)])
+            dim.append((idx, name, None, start, end))
+    changes = [(i, rng.choice(names), None, RUN) for i in range(rng.randint(0, 9))]
+    return dim, changes
+
+
+def test_merge_invariants_on_random_cases(spark):
+    for seed in range(4):
+        dim_rows, change_rows = _random_case(seed)
+        dim, changes = _dim(spark, dim_rows), _changes(spark, change_rows)
+        merged = [tuple(r) for r in D.scd2_merge(dim, changes, RUN).collect()]
+        keys = {c[1] for c in change_rows if c[1] is not None}
+        ids = [r[0] for r in merged]
+        assert len(ids) == len(set(ids))
+        assert len(merged) == len(dim_rows) + len(keys)
+        before = {r[0]: r for r in dim_rows}
+        for r in merged:
+            if r[0] in before:
+                old = before[r[0]]
+                if r[1] in keys and old[4] is not None and old[4] > RUN:
+                    assert r[4] == RUN
+                else:
+                    assert r == old
+        opened = [r for r in merged if r[0] not in before]
+        assert sorted(r[1] for r in opened) == sorted(keys)
+        top = max([r[0] for r in dim_rows], default=0)
+        assert sorted(r[0] for r in opened) == list(range(top + 1, top + 1 + len(keys)))
+        assert all(r[3] == RUN and r[4] == D.OPEN_END for r in opened)
