@@ -133,28 +133,32 @@ def late_events(spark: SparkSession, messages: DataFrame, out: str, checkpoint:
 
     Runs beside ``count_windows`` over the same topic with the same trigger
     limits, so it sees the same micro-batches. The watermark of batch N is
-    the highest event time of batches before N, less the delay; the highest
-    time of each batch is kept in a one-row-per-batch table.
+    the highest event time of batches before N, less the delay. Each batch
+    stores the running highest event time (one row per batch), so batch N
+    reads only batch N-1's row; batch ids run consecutively and a batch
+    replayed after a restart keeps its id.
     """
     events = decode_sales(messages).filter(F.col("event_time").isNotNull())
-    marks = f"{out}/_batch_max"
+    marks = f"{out}/_running_max"
 
     def save(batch: DataFrame, batch_id: int) -> None:
         try:
-            seen = spark.read.parquet(marks).filter(F.col("batch_id") < batch_id)
+            previous = spark.read.parquet(f"{marks}/batch_id={batch_id - 1}")
         except AnalysisException:
-            seen = spark.createDataFrame([], "max_event_time timestamp, batch_id long")
-        horizon = seen.agg(F.max("max_event_time").alias("m"))
+            previous = spark.createDataFrame([(None,)], "running_max timestamp")
+        horizon = previous.agg(F.max("running_max").alias("m"))
         watermark = F.col("m") - F.make_interval(secs=F.lit(delay_seconds))
         # The last window holding an event ends at floor(t / slide) * slide + size.
         last_end = F.timestamp_seconds(
             F.floor(F.unix_seconds("event_time") / slide_seconds) * slide_seconds + size_seconds
         )
         late = batch.crossJoin(F.broadcast(horizon)).filter(last_end <= watermark)
-        late.drop("m").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/events/batch_id={batch_id}")
-        batch.agg(F.max("event_time").alias("max_event_time")).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite"
-        ).parquet(f"{marks}/b={batch_id}")
+        # The folder name carries the batch id as a partition column.
+        late.drop("m").write.mode("overwrite").parquet(f"{out}/events/batch_id={batch_id}")
+        running = batch.agg(F.max("event_time").alias("b")).crossJoin(horizon)
+        running.select(F.greatest("b", "m").alias("running_max")).write.mode("overwrite").parquet(
+            f"{marks}/batch_id={batch_id}"
+        )
 
     run_until_drained(events.writeStream.foreachBatch(save), checkpoint)
     return spark.read.parquet(f"{out}/events")
