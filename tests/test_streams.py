@@ -155,3 +155,26 @@ def test_stream_metrics_account_for_every_message(spark, sf001):
     assert sum(r["input_rows"] for r in m) == feed
     rejects = feeds.sales_feed_rejects(spark, sf001).count()
     assert sum(r["undecodable_messages"] for r in m) == rejects
+
+
+def test_sales_stream_restart_neither_loses_nor_double_counts(spark, tmp_out):
+    topic = FileTopic(spark, f"{tmp_out}/t", S.SALES_MESSAGE)
+    now = dt.datetime(2024, 1, 1)
+    base = dt.datetime(2024, 1, 1, 10, 0, 0)
+    # Made-up sales messages in ascending event time, one every 3 seconds.
+    events = [base + dt.timedelta(seconds=3 * i) for i in range(40)]
+    rows = [
+        (json.dumps({"timestamp": t.strftime("%Y-%m-%d %H:%M:%S"), "user_id": 1, "product_id": 2, "quantity": 1, "price": 2.5}), now)
+        for t in events
+    ]
+    topic.publish(spark.createDataFrame(rows[:20], S.SALES_MESSAGE), files=1)
+    updates, ck = f"{tmp_out}/u", f"{tmp_out}/ck"
+    S.count_windows(spark, topic.subscribe(files_per_trigger=1), updates, ck)
+    topic.publish(spark.createDataFrame(rows[20:], S.SALES_MESSAGE), files=1)
+    S.count_windows(spark, topic.subscribe(files_per_trigger=1), updates, ck)
+    final = {r["window_start"]: r["record_count"] for r in S.final_counts(spark, updates).collect()}
+    expected = {
+        r["window_start"]: r["record_count"]
+        for r in sliding_counts(spark.createDataFrame([(t,) for t in events], "event_time timestamp")).collect()
+    }
+    assert final == expected
