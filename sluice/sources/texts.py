@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _after_root(full, root: str):
+    """The part of ``full`` after the first occurrence of the root folder.
+    Spark reports paths with a scheme (file:/..., s3a://...), so the root is
+    matched without its scheme and leading slashes."""
+    prefix = (root.rstrip("/") + "/").split(":", 1)[-1].lstrip("/")
+    return F.substr(full, F.instr(full, prefix) + F.lit(len(prefix)))
+
+
 def _relative(root: str):
-    prefix = root.rstrip("/") + "/"
     full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    # Spark reports paths with a scheme (file:/..., s3a://...); keep what
-    # follows the root folder.
-    return F.substring_index(full, prefix.split(":", 1)[-1].lstrip("/"), -1)
+    return _after_root(full, root)
 
 
 def read_text_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -57,10 +62,9 @@ def stream_file_events(spark: SparkSession, root: str, files_per_trigger: int |
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     files = reader.load(root)
-    prefix = root.rstrip("/") + "/"
     return files.select(
         F.col("path"),
-        F.substring_index(F.col("path"), prefix.split(":", 1)[-1].lstrip("/"), -1).alias("name"),
+        _after_root(F.col("path"), root).alias("name"),
         F.col("length"),
         F.col("modificationTime").alias("modified"),
     )

@@ -64,3 +64,13 @@ def test_file_arrivals_and_lines(spark, tmp_out):
     _write(f"{store}/bk/new.txt", "n\n")
     out = stream_line_reports_job(spark, store, f"{tmp_out}/rep", f"{tmp_out}/rep_ck")  # restart
     assert sorted(r["path"] for r in out.collect()) == ["bk/a b.txt", "bk/new.txt", "bk/sub/results_x.txt"]
+
+
+def test_paths_keep_repeated_folder_names(spark, tmp_out):
+    from sluice.sources.texts import read_text_objects
+
+    store = f"{tmp_out}/store"
+    inner = f"bk{store}"  # the whole root path appears again below the root
+    os.makedirs(f"{store}/{inner}")
+    _write(f"{store}/{inner}/x.txt", "a\n")
+    assert [r["path"] for r in read_text_objects(spark, store).collect()] == [f"{inner}/x.txt"]
