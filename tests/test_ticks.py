@@ -122,3 +122,27 @@ def test_date_gaps(spark):
         ("A", dt.date(2024, 1, 4), dt.date(2024, 1, 5), 2),
         ("A", dt.date(2024, 1, 8), dt.date(2024, 1, 10), 3),
     ]
+
+
+def test_prepare_job_writes_reports_and_ordered_csv(spark, sf001, tmp_out):
+    import glob
+
+    out = f"{tmp_out}/prepared"
+    prepared = plans.prepare_ticks_job(spark, sf001, out)
+    n = prepared.count()
+    parts = sorted(glob.glob(f"{out}/ticks/part-*.csv"))
+    rows = []
+    for part in parts:
+        with open(part, encoding="utf-8") as fh:
+            header, *lines = fh.read().splitlines()
+            assert header.startswith("seq,company,timestamp")
+            rows += lines
+    assert len(rows) == n
+    back = spark.read.option("header", True).csv(f"{out}/ticks")
+    assert back.count() == n
+    # Part files in name order hold the rows in time order, unparseable times last.
+    times = [r.split(",")[2] if r.count(",") == 7 else None for r in rows]
+    known = [t for t in times if t]
+    assert known == sorted(known)
+    assert spark.read.parquet(f"{out}/missing_profile").count() >= 1
+    assert spark.read.parquet(f"{out}/removed_rows").collect()[0]["rows_out"] == n
