@@ -74,3 +74,15 @@ def test_paths_keep_repeated_folder_names(spark, tmp_out):
     os.makedirs(f"{store}/{inner}")
     _write(f"{store}/{inner}/x.txt", "a\n")
     assert [r["path"] for r in read_text_objects(spark, store).collect()] == [f"{inner}/x.txt"]
+
+
+def test_emit_results_memory_sink(spark, tmp_out):
+    from sluice.streaming.topics import FileTopic, emit_results
+
+    topic = FileTopic(spark, f"{tmp_out}/topic", "value string")
+    topic.publish(spark.createDataFrame([("a",), ("b",)], "value string"), files=1)
+    query = emit_results(topic.subscribe(), format="memory")
+    query.processAllAvailable()
+    query.stop()
+    assert sorted(r["value"] for r in spark.table("results").collect()) == ["a", "b"]
+    assert emit_results(spark.createDataFrame([("c",)], "value string")) is None
