@@ -103,15 +103,21 @@ def batch_manifest(numbered: DataFrame, record_col: str = "record_no") -> DataFr
     )
 
 
-def _is_json_object(value: Column) -> Column:
-    return F.json_object_keys(value).isNotNull() & F.rtrim(value).endswith("}")
+def _strip_end(value: Column) -> Column:
+    return F.regexp_replace(value, r"\s+\z", "")
+
+
+def is_json_object(value: Column) -> Column:
+    """One complete JSON object: it parses as an object and nothing but white
+    space follows its closing brace."""
+    return F.json_object_keys(value).isNotNull() & _strip_end(value).endswith("}")
 
 
 def decode_sales(feed: DataFrame) -> DataFrame:
     """Sales messages that are one complete JSON object, as typed rows with
     the event time parsed exactly (else null)."""
     parsed = F.from_json("value", SALES_FIELDS)
-    return feed.filter(_is_json_object(F.col("value"))).select(
+    return feed.filter(is_json_object(F.col("value"))).select(
         parse_time(parsed["timestamp"]).alias("event_time"),
         parsed["user_id"].alias("user_id"),
         parsed["product_id"].alias("product_id"),
@@ -123,7 +129,7 @@ def decode_sales(feed: DataFrame) -> DataFrame:
 
 def sales_rejects(feed: DataFrame) -> DataFrame:
     """Sales messages that are not one complete JSON object."""
-    ok = _is_json_object(F.col("value"))
+    ok = is_json_object(F.col("value"))
     reason = F.when(F.try_parse_json("value").isNull(), "not valid JSON (cut short or plain text)").otherwise(
         "JSON value that is not an object"
     )
@@ -133,7 +139,7 @@ def sales_rejects(feed: DataFrame) -> DataFrame:
 def _tick_records(value: Column) -> Column:
     """The message's records that carry a seq; null for a value that is not
     a JSON array or object."""
-    shaped = F.rtrim(value).endswith("]") | F.rtrim(value).endswith("}")
+    shaped = _strip_end(value).endswith("]") | _strip_end(value).endswith("}")
     parsed = F.from_json(value, TICK_RECORDS)
     return F.when(shaped, F.filter(parsed, lambda r: r["seq"].isNotNull()))
 

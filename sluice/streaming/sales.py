@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.feeds import decode_sales
+from sluice.operators.feeds import decode_sales, is_json_object
 from sluice.streaming.topics import FileTopic, run_until_drained, start_with_partitions, state_partitions
 
 SALES_MESSAGE = "value string, created_at timestamp"
@@ -76,7 +76,7 @@ def count_windows(
     observed = messages.observe(
         "sales_messages",
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(~(F.json_object_keys("value").isNotNull() & F.rtrim("value").endswith("}"))).alias("undecodable"),
+        F.count_if(~is_json_object(F.col("value"))).alias("undecodable"),
     )
     events = decode_sales(observed).filter(F.col("event_time").isNotNull())
     counts = (

@@ -56,14 +56,17 @@ def test_decode_and_reject(spark):
         "ping",
         "[]",
         "",
+        '{"timestamp": null, "user_id": 5, "product_id": 1, "quantity": 1, "price": 1.0}\n',
+        '{"user_id": 6} trailing',
     ]
     feed = spark.createDataFrame([(v, dt.datetime(2024, 1, 1)) for v in values], "value string, created_at timestamp")
     decoded = [tuple(r)[:5] for r in M.decode_sales(feed).collect()]
     assert decoded == [
         (dt.datetime(2024, 1, 1, 10), 1, 7, None, None),
         (None, None, 7, 2, 9.0),
+        (None, 5, 1, 1, 1.0),
     ]
-    assert M.sales_rejects(feed).count() == 4
+    assert M.sales_rejects(feed).count() == 5
 
 
 def test_tick_decode_shapes(spark):
