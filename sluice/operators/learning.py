@@ -51,13 +51,22 @@ def label_index(table: DataFrame, target: str = "target") -> DataFrame:
     )
 
 
+def _unit_hash(key: Column | str, salt: str) -> Column:
+    """A number in [0, 1) from the md5 of '<key>:<salt>'."""
+    k = F.col(key) if isinstance(key, str) else key
+    digest = F.md5(F.concat_ws(":", k.cast("string"), F.lit(salt)))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(1 << 32))
+
+
 def split_side(key: Column | str, seed: int = SEED, train_weight: float = 0.7) -> Column:
     """'train' or 'test' from a hash of the key and the seed alone, so reruns,
     repartitioning and reordering give the same split."""
-    k = F.col(key) if isinstance(key, str) else key
-    digest = F.md5(F.concat_ws(":", k.cast("string"), F.lit(str(seed))))
-    unit = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(1 << 32))
-    return F.when(unit < F.lit(train_weight), "train").otherwise("test")
+    return F.when(_unit_hash(key, str(seed)) < F.lit(train_weight), "train").otherwise("test")
+
+
+def fold_of(key: Column | str, folds: int = FOLDS, seed: int = SEED) -> Column:
+    """Cross-validation fold 0..folds-1 from a hash of the key and seed."""
+    return F.floor(_unit_hash(key, f"fold:{seed}") * folds).cast("int")
 
 
 def with_split(table: DataFrame, seed: int = SEED) -> DataFrame:
@@ -119,20 +128,32 @@ def weighted_precision(df: DataFrame, target: str = "target", prediction: str =
 
 
 def tune_depth(
-    train: DataFrame, depths: Sequence[int] = DEPTHS, folds: int = FOLDS, seed: int = SEED, parallelism: int = 3
+    train: DataFrame,
+    depths: Sequence[int] = DEPTHS,
+    folds: int = FOLDS,
+    seed: int = SEED,
+    parallelism: int = 3,
+    key: str = "image_id",
 ) -> CrossValidatorModel:
     """Three-fold cross-validation of the tree depth, scoring weighted
     precision on label indices. The grid is bound to the tree inside the
-    pipeline, so each grid point really changes the fitted depth."""
+    pipeline, so each grid point really changes the fitted depth. Folds come
+    from a hash of ``key``, so they do not depend on how rows are laid out."""
     pipeline, tree = tree_pipeline(seed=seed)
     grid = ParamGridBuilder().addGrid(tree.maxDepth, list(depths)).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="weightedPrecision")
     cv = CrossValidator(
-        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=seed, parallelism=parallelism
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=evaluator,
+        numFolds=folds,
+        seed=seed,
+        parallelism=parallelism,
+        foldCol="_fold",
     )
     # Folds are sampled from the input once per fold and every grid point
     # scans them; keep the input computed once while the search runs.
-    kept = train.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = train.withColumn("_fold", fold_of(key, folds, seed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return cv.fit(kept)
     finally:

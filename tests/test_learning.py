@@ -87,6 +87,14 @@ def test_tuning_reports_each_depth_once(spark):
     assert [d for d, _, _ in scores] == [1, 4]
     assert sum(1 for *_, best in scores if best) == 1
     assert scores[1][1] > scores[0][1]
+    again = L.depth_scores(L.tune_depth(table.repartition(5), depths=(1, 4)))
+    assert again == scores
+
+
+def test_folds_are_balanced(spark):
+    ids = spark.range(0, 9000).withColumnRenamed("id", "image_id")
+    sizes = [r["count"] for r in ids.groupBy(L.fold_of("image_id")).count().collect()]
+    assert len(sizes) == 3 and all(2800 <= n <= 3200 for n in sizes)
 
 
 def test_jobs_on_tables(spark, sf001):
