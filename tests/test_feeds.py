@@ -122,3 +122,19 @@ def test_manifest_matches_published_numbering(spark, sf01):
     assert audited == sorted(map(tuple, plans.sales_batch_manifest(spark, sf01).collect()))
     empty = spark.createDataFrame([], "seq bigint")
     assert M.manifest_for(empty).count() == 0
+
+
+def test_packed_ticks_keep_non_ascii_and_nulls(spark):
+    # Made-up ticks: non-ASCII and emoji company names, a missing time, odd counts per batch.
+    names = ["Ünïcødé & Co", "東京 Trading", "A+B %20 C", "🚀 Rocket"]
+    rows = []
+    for i in range(23):
+        ts = None if i == 7 else dt.datetime(2024, 1, 2, 9, 15) + dt.timedelta(minutes=i)
+        rows.append((i + 1, names[i % 4], ts, 100.0 + i / 4, float(i * 3)))
+    prepared = spark.createDataFrame(rows, "seq bigint, company string, timestamp timestamp, close double, volume double")
+    packed = M.tick_batches(prepared).withColumn("created_at", F.current_timestamp())
+    assert sorted(r["batch_no"] for r in packed.select("batch_no").collect()) == [0, 1, 2]
+    back = sorted(tuple(r)[:5] for r in M.decode_ticks(packed).collect())
+    assert back == sorted(rows)
+    last = packed.filter("batch_no = 2").select(F.json_array_length("value")).collect()[0][0]
+    assert last == 3
