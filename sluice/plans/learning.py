@@ -4,6 +4,7 @@ depth tuning, the whole training job and the holdout score."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,11 +79,22 @@ def train_classifier(spark: SparkSession, root: str) -> DataFrame:
     return params
 
 
+def score_with_model(model: PipelineModel, test: DataFrame) -> DataFrame:
+    """Test rows and the weighted precision of ``model`` on them."""
+    scored = L.predict_targets(model, test).select("target", "prediction")
+    return L.weighted_precision(scored).select(F.col("rows").alias("test_rows"), "weighted_precision")
+
+
+def score_holdout_job(spark: SparkSession, root: str, model_path: str) -> DataFrame:
+    """Score the held-out images with the pipeline a training run saved at
+    ``model_path`` (label indexing included), without training again."""
+    _, test = _sides(spark, root)
+    return score_with_model(PipelineModel.load(model_path), test)
+
+
 def score_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Score every test image once with the tuned, refitted model."""
     model, _, test = train_classifier_job(spark, root, scratch_dir(spark, "digit-model"))
     if model is None:
         return spark.createDataFrame([(test.count(), None)], "test_rows bigint, weighted_precision double")
-    scored = L.predict_targets(model, test).select("target", "prediction")
-    result = L.weighted_precision(scored)
-    return result.select(F.col("rows").alias("test_rows"), "weighted_precision")
+    return score_with_model(model, test)

@@ -122,3 +122,5 @@ def test_training_job_acceptance(spark, data_root, tmp_out):
     from pyspark.ml import PipelineModel
 
     assert PipelineModel.load(f"{tmp_out}/model").stages[0].labels == model.stages[0].labels
+    reloaded = plans.score_holdout_job(spark, root, f"{tmp_out}/model").collect()[0]
+    assert (reloaded["test_rows"], reloaded["weighted_precision"]) == (result["rows"], result["weighted_precision"])
