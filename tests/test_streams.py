@@ -178,3 +178,21 @@ def test_sales_stream_restart_neither_loses_nor_double_counts(spark, tmp_out):
         for r in sliding_counts(spark.createDataFrame([(t,) for t in events], "event_time timestamp")).collect()
     }
     assert final == expected
+
+
+def test_live_window_counts_on_a_trigger(spark, tmp_out):
+    topic = FileTopic(spark, f"{tmp_out}/t", S.SALES_MESSAGE)
+    now = dt.datetime(2024, 1, 1)
+    # Made-up sales messages at 1, 5 and 12 seconds past 10:00.
+    rows = [
+        (json.dumps({"timestamp": f"2024-01-01 10:00:{s:02d}", "user_id": 1, "product_id": 1, "quantity": 1, "price": 1.0}), now)
+        for s in (1, 5, 12)
+    ]
+    topic.publish(spark.createDataFrame(rows, S.SALES_MESSAGE), files=1)
+    query = S.count_windows(spark, topic.subscribe(), f"{tmp_out}/u", f"{tmp_out}/ck", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted((r["window_start"].second, r["record_count"]) for r in S.final_counts(spark, f"{tmp_out}/u").collect())
+    assert got == sorted([(55, 1), (0, 2), (5, 2), (10, 1)])
