@@ -172,3 +172,26 @@ def test_merge_invariants_on_random_cases(spark):
         top = max([r[0] for r in dim_rows], default=0)
         assert sorted(r[0] for r in opened) == list(range(top + 1, top + 1 + len(keys)))
         assert all(r[3] == RUN and r[4] == D.OPEN_END for r in opened)
+
+
+def test_validation_reasons(spark):
+    raw = spark.createDataFrame(
+        [
+            (1, "oak", None, "01-02-2020", "10-12-2099"),
+            (2, None, None, "01-02-2020", "10-12-2099"),
+            (3, "elm", None, "2020-02-01", "10-12-2099"),
+            (4, "ash", None, "01-02-2020", "31-02-2023"),
+            (5, "fir ", None, "29-02-2024", None),
+        ],
+        "idx bigint, name string, dob date, start_date string, end_date string",
+    )
+    valid, quarantined = D.validate_dimension(raw)
+    assert [tuple(r) for r in valid.collect()] == [(1, "oak", None, d(2020, 2, 1), d(2099, 12, 10))]
+    reasons = {r["idx"]: r["reason"] for r in quarantined.collect()}
+    assert reasons == {
+        2: "missing name",
+        3: "unparseable start_date",
+        4: "unparseable end_date",
+        5: "unparseable end_date",
+    }
+    assert quarantined.columns == raw.columns + ["reason"]

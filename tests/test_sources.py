@@ -86,3 +86,15 @@ def test_emit_results_memory_sink(spark, tmp_out):
     query.stop()
     assert sorted(r["value"] for r in spark.table("results").collect()) == ["a", "b"]
     assert emit_results(spark.createDataFrame([("c",)], "value string")) is None
+
+
+def test_csv_with_schema_checks_headers(spark, tmp_out):
+    import pytest
+
+    from sluice.sources.csv import read_csv
+
+    _write(f"{tmp_out}/a.csv", "close,volume\n1.5,10\n")
+    ok = read_csv(spark, f"{tmp_out}/a.csv", schema="close double, volume double").collect()
+    assert [tuple(r) for r in ok] == [(1.5, 10.0)]
+    with pytest.raises(Exception):
+        read_csv(spark, f"{tmp_out}/a.csv", schema="volume double, close double").collect()
