@@ -16,7 +16,23 @@ from sluice.functions.times import SECONDS_LAYOUT, parse_time
 from sluice.operators.numbering import batch_of, number_rows
 
 SALES_FIELDS = "timestamp string, user_id int, product_id int, quantity int, price double"
-TICK_RECORDS = "array<struct<timestamp:string, company:string, close:double, volume:double, seq:bigint>>"
+# Tick records are parsed with each field as VARIANT, so a field's JSON type
+# can be checked before it is typed (a number in ``company`` gives null).
+TICK_RECORDS = "array<struct<timestamp:variant, company:variant, close:variant, volume:variant, seq:variant>>"
+_INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+
+
+def _json_string(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+def _json_number(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v).rlike(_NUMERIC), F.try_variant_get(v, "$", "double"))
+
+
+def _json_integer(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v).isin(*_INTEGRAL), F.try_variant_get(v, "$", "bigint"))
 BATCH_SIZE = 10
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -137,11 +153,21 @@ def sales_rejects(feed: DataFrame) -> DataFrame:
 
 
 def _tick_records(value: Column) -> Column:
-    """The message's records that carry a seq; null for a value that is not
-    a JSON array or object."""
+    """The message's records, typed, that carry an integer seq; null for a
+    value that is not a JSON array or object."""
     shaped = _strip_end(value).endswith("]") | _strip_end(value).endswith("}")
     parsed = F.from_json(value, TICK_RECORDS)
-    return F.when(shaped, F.filter(parsed, lambda r: r["seq"].isNotNull()))
+    typed = F.transform(
+        parsed,
+        lambda r: F.struct(
+            _json_string(r["timestamp"]).alias("timestamp"),
+            _json_string(r["company"]).alias("company"),
+            _json_number(r["close"]).alias("close"),
+            _json_number(r["volume"]).alias("volume"),
+            _json_integer(r["seq"]).alias("seq"),
+        ),
+    )
+    return F.when(shaped, F.filter(typed, lambda r: r["seq"].isNotNull()))
 
 
 def decode_ticks(feed: DataFrame) -> DataFrame:

@@ -76,6 +76,8 @@ def test_tick_decode_shapes(spark):
         ' {"timestamp": "bad", "company": "A", "close": null, "volume": 11, "seq": 2}]',
         '{"timestamp": "2024-01-01 10:00:05", "company_name": "B", "close": 2, "volume": 1, "seq": 3}',
         '[{"timestamp": "2024-01-01 10:00:06", "company": "C"}]',
+        '[{"timestamp": "2024-01-01 10:00:07", "company": 42, "close": "NaN", "volume": true, "seq": 5},'
+        ' {"company": "D", "seq": 6.0}]',
         "{}",
         "[]",
         "ping",
@@ -87,6 +89,7 @@ def test_tick_decode_shapes(spark):
         (1, "A", dt.datetime(2024, 1, 1, 10), 1.5, 10.0),
         (2, "A", None, None, 11.0),
         (3, None, dt.datetime(2024, 1, 1, 10, 0, 5), 2.0, 1.0),
+        (5, None, dt.datetime(2024, 1, 1, 10, 0, 7), None, None),
     ]
     assert M.tick_rejects(feed).count() == 5
 
