@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.texts import ascii_lower, free_name, staged, whole_text
+from sluice.llm.texts import ascii_lower, keep_marked, row_key, staged, whole_text
 from sluice.sources.tables import read_table
 
 FAN = 8
@@ -31,17 +31,15 @@ def text_digest(text: Column) -> Column:
 def merge_runs(records: DataFrame, runs: int, fan: int = FAN) -> DataFrame:
     """Merge records ``(digest, n_bytes, id)`` into one row per text.
 
-    Returns ``digest, n_bytes, keep_id, repeats, group_size``: the largest id,
-    how many rows have that id and text, and how many rows have the text. A null
-    id counts as smaller than any other.
+    Returns ``digest, n_bytes, keep_id, group_size``: the largest id and how many
+    rows have the text. A null id counts as smaller than any other.
     """
     key = ["run", "digest", "n_bytes"]
     run = F.pmod(F.xxhash64("id"), F.lit(runs)).cast("int")
     merged = (
         records.withColumn("run", run)
-        .groupBy(*key, "id")
-        .agg(F.count("*").alias("n"))
-        .select(*key, F.struct("id", F.col("n").alias("repeats")).alias("top"), F.col("n").alias("group_size"))
+        .groupBy(*key)
+        .agg(F.max(F.struct("id")).alias("top"), F.count("*").alias("group_size"))
     )
     while runs > 1:
         runs = -(-runs // fan)
@@ -50,7 +48,7 @@ def merge_runs(records: DataFrame, runs: int, fan: int = FAN) -> DataFrame:
             .groupBy(*key)
             .agg(F.max("top").alias("top"), F.sum("group_size").alias("group_size"))
         )
-    return merged.select("digest", "n_bytes", F.col("top.id").alias("keep_id"), "top.repeats", "group_size")
+    return merged.select("digest", "n_bytes", F.col("top.id").alias("keep_id"), "group_size")
 
 
 def _runs(spark: SparkSession) -> int:
@@ -58,24 +56,31 @@ def _runs(spark: SparkSession) -> int:
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: ``id, digest, keep_id, group_size, kept``.
+    """One row per input row: ``row_id, row_hash, digest, keep_id, group_size, kept``.
 
     Texts are equal when identical after lower-casing A-Z; null equals the empty
     text. The row with the largest id stays. Rows that repeat both id and text
     are one document delivered twice and carry the same mark. An empty table
     gives an empty result; other columns are ignored.
     """
+    text = F.col(text_col)
     records = staged(
         docs.select(
-            F.col(id_col).alias("id"),
-            text_digest(F.col(text_col)).alias("digest"),
-            F.octet_length(whole_text(F.col(text_col))).alias("n_bytes"),
+            *row_key(id_col, text_col),
+            text_digest(text).alias("digest"),
+            F.octet_length(whole_text(text)).alias("n_bytes"),
         ),
         "digests",
     )
-    merged = merge_runs(records, _runs(docs.sparkSession))
+    runs = max(2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    merged = merge_runs(records.select(F.col("row_id").alias("id"), "digest", "n_bytes"), runs)
     return records.join(merged, ["digest", "n_bytes"]).select(
-        "id", "digest", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
+        "row_id",
+        "row_hash",
+        "digest",
+        "keep_id",
+        "group_size",
+        F.col("row_id").eqNullSafe(F.col("keep_id")).alias("kept"),
     )
 
 
@@ -83,35 +88,16 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """The input rows without copies, all columns kept.
 
     Of equal texts the row with the largest id stays; of rows that repeat both id
-    and text, any one.
+    and text, any one. Of rows that share the largest id but differ in the case
+    of A-Z, each spelling stays.
     """
-    digest, length = free_name(docs, "digest"), free_name(docs, "n_bytes")
-    tagged = docs.withColumns(
-        {digest: text_digest(F.col(text_col)), length: F.octet_length(whole_text(F.col(text_col)))}
-    )
-    records = staged(
-        tagged.select(F.col(id_col).alias("id"), F.col(digest).alias("digest"), F.col(length).alias("n_bytes")),
-        "digests",
-    )
-    merged = merge_runs(records, _runs(docs.sparkSession)).select(
-        F.struct("digest", "n_bytes", "keep_id", "repeats").alias("_merged")
-    )
-    best = merged["_merged"]
-    same = (
-        (F.col(digest) == best["digest"])
-        & (F.col(length) == best["n_bytes"])
-        & F.col(id_col).eqNullSafe(best["keep_id"])
-    )
-    kept = tagged.join(merged, same)
-    once = kept.where(best["repeats"] == 1).select(*docs.columns)
-    repeated = kept.where(best["repeats"] > 1).dropDuplicates([digest, length]).select(*docs.columns)
-    return once.unionByName(repeated)
+    return keep_marked(docs, mark_copies(docs, id_col, text_col), id_col, text_col)
 
 
 def copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the copy of its text that stays and its group's size."""
     return mark_copies(read_table(spark, root, "documents")).select(
-        F.col("id").alias("doc_id"),
+        F.col("row_id").alias("doc_id"),
         "keep_id",
         F.col("group_size").cast("long").alias("group_size"),
         "kept",

@@ -42,3 +42,24 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def row_key(id_col: str, text_col: str) -> list[Column]:
+    """What tells rows apart: the id, and a hash of the text in case ids repeat."""
+    return [F.col(id_col).alias("row_id"), F.xxhash64(whole_text(F.col(text_col))).alias("row_hash")]
+
+
+def keep_marked(docs: DataFrame, marks: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows that ``marks (row_id, row_hash, kept)`` keeps, all columns as they were.
+
+    ``marks`` has a row for each row of ``docs``. Rows equal in id and text share
+    a mark; if it keeps them, any one of them stays.
+    """
+    keys = marks.groupBy("row_id", "row_hash").agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    keys = staged(keys.where(~F.col("kept") | (F.col("n") > 1)), "marks")
+    row_id, row_hash = row_key(id_col, text_col)
+    same = F.col(id_col).eqNullSafe(keys["row_id"]) & (row_hash == keys["row_hash"])
+    repeated = docs.join(keys.where("kept"), same, "left_semi")
+    hashed = free_name(docs, "row_hash")
+    one_each = repeated.withColumn(hashed, row_hash).dropDuplicates([id_col, hashed]).drop(hashed)
+    return docs.join(keys, same, "left_anti").unionByName(one_each)
