@@ -182,10 +182,10 @@ def toxic_spans(text: str, chances: np.ndarray) -> list[dict]:
 _SPANS = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
 
 
-def score_toxicity(docs: DataFrame, tagger: SpanTagger, text_col: str = "text") -> DataFrame:
-    """Add ``toxicity (score, spans)`` to the rows: the score from 0 to 1 and the
+def toxicity_scorer(spark: SparkSession, tagger: SpanTagger):
+    """A column function from a text to its ``score``, from 0 to 1, and ``spans``, the
     offending character offsets. Null and wordless texts score 0 without spans."""
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = spark.sparkContext.broadcast(tagger)
 
     @arrow_udf("struct<score: double, spans: array<struct<begin: int, end: int>>>")
     def score(texts: pa.Array) -> pa.Array:
@@ -201,7 +201,7 @@ def score_toxicity(docs: DataFrame, tagger: SpanTagger, text_col: str = "text")
                 spans[i] = toxic_spans(texts[int(i)].as_py(), chances[starts[i] : starts[i + 1]])
         return pa.StructArray.from_arrays([pa.array(scores), pa.array(spans, _SPANS)], ["score", "spans"])
 
-    return docs.withColumn("toxicity", score(whole_text(F.col(text_col))))
+    return lambda text: score(whole_text(text))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> SpanTagger:
@@ -210,11 +210,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> SpanTagger:
     return fit_tagger([t.encode() for t in sample["text"].to_pylist()], sample["label"].to_pylist())
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows whose texts score under the threshold, all columns kept."""
+    scorer = toxicity_scorer(docs.sparkSession, learn_toxicity(docs, labels))
+    return docs.where(scorer(F.col(text_col))["score"] < THRESHOLD)
+
+
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score, decision and offending offsets of every document."""
     docs = read_table(spark, root, "documents")
-    tagger = learn_toxicity(docs, read_table(spark, root, "labels"))
-    return score_toxicity(docs.select("doc_id", "text"), tagger).select(
+    scorer = toxicity_scorer(spark, learn_toxicity(docs, read_table(spark, root, "labels")))
+    return docs.select("doc_id", scorer(F.col("text")).alias("toxicity")).select(
         "doc_id",
         (fold() == 0).alias("held_out"),
         "toxicity.score",
