@@ -36,6 +36,7 @@ WINDOW = 32
 BUCKETS = 1 << 18
 STARTS, ENDS = (3, 4, 5, 6), (3,)
 THRESHOLD = 0.5
+#: The sample has at most so many documents of either label, and so long ones.
 SAMPLE_ROWS, SAMPLE_CHARS = 3000, 20_000
 MIN_CONTEXTS, MIN_ODDS = 4, 30.0
 
@@ -206,7 +207,8 @@ def toxicity_scorer(spark: SparkSession, tagger: SpanTagger):
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> SpanTagger:
     """Fit the tagger on a bounded sample of the labelled documents, without fold 0."""
-    sample = labelled_sample(docs, labels, "toxic", SAMPLE_ROWS, SAMPLE_CHARS).toArrow().sort_by([("text", "ascending")])
+    sample = labelled_sample(docs, labels, "toxic", SAMPLE_ROWS, SAMPLE_CHARS, per_class=True)
+    sample = sample.toArrow().sort_by([("text", "ascending")])
     return fit_tagger([t.encode() for t in sample["text"].to_pylist()], sample["label"].to_pylist())
 
 
