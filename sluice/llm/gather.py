@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class Numbering(defaultdict):
@@ -31,3 +33,11 @@ def gather(flat: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> np.ndarray
     if not len(ends):
         return flat[:0]
     return flat[np.repeat(begin - (ends - lengths), lengths) + np.arange(ends[-1])]
+
+
+def slices(texts: pa.Array, most_bytes: int = 8 << 20):
+    """Cut an array of texts into runs of about so many bytes, one text at least."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(sizes) - sizes) // most_bytes
+    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return [texts.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a]
