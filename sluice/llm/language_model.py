@@ -92,6 +92,7 @@ class BackoffModel:
         # the chance of words never seen is that of words seen once
         shares = self.counts.astype(float)
         shares[self.rare] += self.singles + 1
+        shares[self.end] = max(1, shares[self.end])
         self.chances = shares / shares.sum()
         self.weights = np.zeros(len(shares)) if self.weights is None else self.weights
 
