@@ -80,7 +80,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, text_col:
 
     def cached() -> DataFrame:
         stored = spark.read.schema(CACHE_SCHEMA).parquet(cache_dir).where(F.col("tokenizer") == version)
-        return stored.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+        return stored.groupBy("tokenizer", "digest").agg(F.max("n_tokens").alias("n_tokens")).drop("tokenizer")
 
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache_dir)
     text = F.col(text_col)
