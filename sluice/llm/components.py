@@ -32,7 +32,7 @@ def components(edges: DataFrame) -> DataFrame:
     of rounds grows with the logarithm of the longest chain. Each round's edges
     are written to the shared checkpoint folder.
     """
-    before = None
+    edges, before = staged(edges, "edges"), None
     while True:
         edges = staged(_stars(_stars(edges, True), False), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
