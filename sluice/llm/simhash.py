@@ -95,7 +95,9 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     print_, shift = F.col("fingerprint"), F.col("shift")
     # shift 0: the lower half is varied; 32: the upper half
     first = F.array(*(F.struct(F.lit(s).alias("shift"), F.lit(_signed(m << s)).alias("flip")) for s in (0, HALF) for m in flips(HALF, reach)))
-    near = prints.select("fingerprint", F.inline(first)).withColumn(
+    # few bytes in, many rows out: spread them before, not after
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = prints.repartition(parts).select("fingerprint", F.inline(first)).withColumn(
         "half", F.when(shift == 0, (print_.bitwiseXOR(F.col("flip"))).bitwiseAND(F.lit(0xFFFFFFFF))).otherwise(
             F.shiftrightunsigned(print_.bitwiseXOR(F.col("flip")), HALF)
         )
