@@ -9,7 +9,10 @@ Field values of the wrong JSON type become null for that field only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.times import SECONDS_LAYOUT, parse_time
@@ -119,20 +122,31 @@ def batch_manifest(numbered: DataFrame, record_col: str = "record_no") -> DataFr
     )
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _strip_end(value: Column) -> Column:
     return F.regexp_replace(value, r"\s+\z", "")
 
 
+def _is_one_value(value: Column) -> Column:
+    """Exactly one complete JSON value. Spark's parser stops after the first one, so
+    the text is also read as the only element of an array and the only field of an
+    object: anything behind the value breaks one of the two."""
+    element = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<variant>", _STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), "map<string, variant>", _STRICT_JSON)
+    return (F.size(element) == 1) & (F.size(field) == 1)
+
+
 def is_json_object(value: Column) -> Column:
-    """One complete JSON object: it parses as an object and nothing but white
-    space follows its closing brace."""
-    return F.json_object_keys(value).isNotNull() & _strip_end(value).endswith("}")
+    """One complete JSON object and nothing but white space behind it."""
+    return F.json_object_keys(value).isNotNull() & _strip_end(value).endswith("}") & _is_one_value(value)
 
 
 def decode_sales(feed: DataFrame) -> DataFrame:
     """Sales messages that are one complete JSON object, as typed rows with
     the event time parsed exactly (else null)."""
-    parsed = F.from_json("value", SALES_FIELDS)
+    parsed = F.from_json("value", SALES_FIELDS, _STRICT_JSON)
     return feed.filter(is_json_object(F.col("value"))).select(
         parse_time(parsed["timestamp"]).alias("event_time"),
         parsed["user_id"].alias("user_id"),
@@ -146,8 +160,10 @@ def decode_sales(feed: DataFrame) -> DataFrame:
 def sales_rejects(feed: DataFrame) -> DataFrame:
     """Sales messages that are not one complete JSON object."""
     ok = is_json_object(F.col("value"))
-    reason = F.when(F.try_parse_json("value").isNull(), "not valid JSON (cut short or plain text)").otherwise(
-        "JSON value that is not an object"
+    reason = (
+        F.when(F.try_parse_json("value").isNull(), "not valid JSON (cut short or plain text)")
+        .when(F.json_object_keys("value").isNotNull(), "text behind the JSON object")
+        .otherwise("JSON value that is not an object")
     )
     return feed.filter(~F.coalesce(ok, F.lit(False))).select("value", "created_at", reason.alias("reason"))
 
@@ -156,7 +172,7 @@ def _tick_records(value: Column) -> Column:
     """The message's records, typed, that carry an integer seq; null for a
     value that is not a JSON array or object."""
     shaped = _strip_end(value).endswith("]") | _strip_end(value).endswith("}")
-    parsed = F.from_json(value, TICK_RECORDS)
+    parsed = F.from_json(value, TICK_RECORDS, _STRICT_JSON)
     typed = F.transform(
         parsed,
         lambda r: F.struct(
@@ -167,7 +183,12 @@ def _tick_records(value: Column) -> Column:
             _json_integer(r["seq"]).alias("seq"),
         ),
     )
-    return F.when(shaped, F.filter(typed, lambda r: r["seq"].isNotNull()))
+    return F.when(shaped & _is_one_value(value), F.filter(typed, lambda r: r["seq"].isNotNull()))
+
+
+def has_tick_records(value: Column) -> Column:
+    """Whether a tick message yields any record."""
+    return F.coalesce(F.size(_tick_records(value)) > 0, F.lit(False))
 
 
 def decode_ticks(feed: DataFrame) -> DataFrame:
@@ -191,7 +212,7 @@ def tick_rejects(feed: DataFrame) -> DataFrame:
         F.when(records.isNull(), "not a JSON array or object (cut short, noise or empty)")
         .otherwise("no record with a seq")
     )
-    return feed.filter(F.coalesce(F.size(records), F.lit(0)) <= 0).select("value", "created_at", reason.alias("reason"))
+    return feed.filter(~has_tick_records(F.col("value"))).select("value", "created_at", reason.alias("reason"))
 
 
 def sliding_counts(events: DataFrame, ts: str = "event_time", size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:
@@ -207,3 +228,49 @@ def sliding_counts(events: DataFrame, ts: str = "event_time", size: str = "10 se
             "record_count",
         )
     )
+
+
+def daily_revenue(feed: DataFrame) -> DataFrame:
+    """Sales, units and revenue per day and product. A message delivered again, equal in
+    value and creation time, counts once; sales with a missing figure are left out."""
+    figures = ["event_time", "product_id", "quantity", "price"]
+    sales = decode_sales(feed.select("value", "created_at").distinct()).dropna(subset=figures)
+    return sales.groupBy(F.to_date("event_time").alias("sale_date"), "product_id").agg(
+        F.count("*").alias("sales"), F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("price")).alias("revenue")
+    )
+
+
+def watermark_loss(events: DataFrame, delays: Sequence[int], size: int = 10, slide: int = 5) -> DataFrame:
+    """What each watermark delay, in seconds, would lose from the window counts.
+
+    An event's front is the highest event time among events created before it. It is
+    found minute by minute: the highest of all earlier minutes, one row for each, and
+    the highest within the event's own.
+    """
+    made = F.unix_micros("created_at")
+    timed = events.where("event_time is not null").select("event_time", made.alias("made"), F.floor(made / 60_000_000).alias("minute"))
+    minutes = timed.groupBy("minute").agg(F.max("event_time").alias("highest"))
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.select("minute", F.max("highest").over(before).alias("earlier"))
+    within = Window.partitionBy("minute").orderBy("made").rangeBetween(Window.unboundedPreceding, -1)
+    own = timed.withColumn("own", F.max("event_time").over(within))
+    front = F.unix_micros(F.greatest("own", "earlier"))
+    last_end = F.floor(F.unix_seconds("event_time") / slide) * slide + size
+    lag = own.join(minutes, "minute").select(F.floor((front - last_end * 1_000_000) / 1_000_000).alias("lag"))
+
+    def lost(delay: int) -> Column:
+        """Windows that close, with the delay, at or before the front."""
+        closed = [(F.col("lag") >= delay - i * slide).cast("long") for i in range(size // slide)]
+        return reduce(Column.__add__, closed)
+
+    rows = [
+        F.struct(
+            F.lit(delay).cast("long").alias("delay_seconds"),
+            F.count("*").alias("events"),
+            F.count_if(F.col("lag") >= delay).alias("late_events"),
+            F.coalesce(F.sum(lost(delay)), F.lit(0)).alias("lost_counts"),
+        )
+        for delay in delays
+    ]
+    share = F.try_divide(F.lit(100.0) * F.col("lost_counts"), F.col("events") * (size // slide))
+    return lag.agg(F.array(*rows).alias("rows")).select(F.inline("rows")).withColumn("lost_percent", share)

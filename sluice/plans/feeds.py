@@ -20,11 +20,6 @@ def _prepared(spark: SparkSession, root: str) -> DataFrame:
     return clean_ticks(merge_tick_rows(read_table(spark, root, "tick_bars")))
 
 
-def publish_sales_feed(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
-    return M.sales_messages(read_table(spark, root, "purchase_log"))
-
-
 def sales_batch_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Batches of the sales replay: every purchase row is published once."""
     return M.manifest_for(read_table(spark, root, "purchase_log").select("line_no"))
@@ -53,10 +48,6 @@ def sales_window_counts_batch(spark: SparkSession, root: str) -> DataFrame:
     return M.sliding_counts(decode_sales_feed(spark, root))
 
 
-def publish_tick_feed(spark: SparkSession, root: str) -> DataFrame:
-    return M.tick_batches(_prepared(spark, root))
-
-
 def tick_batch_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Batches of the tick replay: every prepared tick is published once."""
     return M.manifest_for(_prepared(spark, root).select("seq"))
@@ -69,3 +60,18 @@ def decode_tick_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def tick_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     return M.tick_rejects(read_table(spark, root, "tick_feed"))
+
+
+def sales_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue per day and product, redelivered messages counted once."""
+    use_utc(spark)
+    return M.daily_revenue(read_table(spark, root, "sales_feed"))
+
+
+#: Watermark delays to compare: from ten seconds to three days.
+DELAYS = (10, 60, 600, 3600, 86_400, 259_200)
+
+
+def sales_watermark_loss(spark: SparkSession, root: str) -> DataFrame:
+    """How many window counts each watermark delay would lose."""
+    return M.watermark_loss(decode_sales_feed(spark, root), DELAYS)

@@ -1,7 +1,6 @@
-"""Streaming jobs over message topics kept under the checkpoint directory:
-the stored feeds are published to a topic in arrival (or replay) order, then
-consumed by a streaming query that drains the topic and stops. Each job
-returns the final contents of its sink."""
+"""Streaming jobs over message topics kept under the checkpoint directory: a stored
+feed is published slice by slice, in arrival or replay order, and a streaming query
+drains the topic after each slice. Each job returns the final contents of its sink."""
 
 from __future__ import annotations
 
@@ -10,74 +9,86 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.feeds import sales_messages, tick_batches
+from sluice.operators.feeds import batch_manifest, sales_messages, tick_batches
+from sluice.operators.numbering import number_rows
 from sluice.operators.ticks import clean_ticks, merge_tick_rows
 from sluice.session import scratch_dir, use_utc
 from sluice.sources.csv import write_csv
 from sluice.sources.tables import read_table
 from sluice.streaming import sales as S
 from sluice.streaming import ticks as K
-from sluice.streaming.topics import FileTopic
+from sluice.streaming.topics import SLICE_MESSAGES, FileTopic
 
 log = logging.getLogger(__name__)
 
-# Successive publishes (and so micro-batches) a stored feed is replayed in.
-REPLAY_GROUPS = 8
+PUBLISHED_SALES = "record_no long, batch_no long, line_no long, value string, created_at timestamp"
+PUBLISHED_TICKS = "batch_no long, value string, msg_key string, created_at timestamp"
 
 
-def _in_sequence(messages: DataFrame, order_col: str, groups: int = REPLAY_GROUPS) -> DataFrame:
-    """Cut consecutive values of ``order_col`` into ``groups`` equal ranges."""
-    bounds = messages.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-    span = F.col("_hi") - F.col("_lo") + 1
-    return (
-        messages.crossJoin(F.broadcast(bounds))
-        .withColumn("_group", F.floor((F.col(order_col) - F.col("_lo")) * groups / span))
-        .drop("_lo", "_hi")
+def _by_arrival(feed: DataFrame) -> DataFrame:
+    return number_rows(feed, ["created_at", "value"], "place")
+
+
+def _count_replay(spark: SparkSession, topic: FileTopic, messages: DataFrame, place: str, work: str, arrivals: bool = False):
+    """Replay messages through the window counts; the metrics of all micro-batches.
+    With ``arrivals``, the events of each are stored as well."""
+    metrics: list[S.BatchMetrics] = []
+    for _ in topic.replay(messages, place):
+        metrics += S.count_windows(spark, topic.subscribe(), f"{work}/updates", f"{work}/checkpoint")
+        if arrivals:
+            S.store_arrivals(spark, topic.subscribe(), f"{work}/arrivals", f"{work}/arrivals-checkpoint")
+    log.info(
+        "sales stream: %d micro-batches, %d window rows dropped by the watermark, %d undecodable messages",
+        len(metrics),
+        sum(m.rows_dropped_by_watermark for m in metrics),
+        sum(m.undecodable_messages for m in metrics),
     )
+    return metrics
 
 
-def _sales_topic(spark: SparkSession, work: str) -> FileTopic:
-    return FileTopic(spark, f"{work}/sales-topic", S.SALES_MESSAGE)
+def _count_feed(spark: SparkSession, root: str, work: str, arrivals: bool = False):
+    use_utc(spark)
+    topic = FileTopic(spark, f"{work}/topic", S.SALES_MESSAGE)
+    return _count_replay(spark, topic, _by_arrival(read_table(spark, root, "sales_feed")), "place", work, arrivals)
 
 
 def sales_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """The stored sales feed replayed in arrival order, counted per sliding
     window on the stream with a 10 s watermark; final counts per window."""
-    use_utc(spark)
     work = scratch_dir(spark, "sales-windows")
-    topic = _sales_topic(spark, work)
-    S.publish_by_arrival(topic, read_table(spark, root, "sales_feed"), REPLAY_GROUPS)
-    run = S.count_windows(spark, topic.subscribe(files_per_trigger=1), f"{work}/updates", f"{work}/checkpoint")
-    log.info(
-        "sales stream: %d micro-batches, %d rows dropped by the watermark, %d undecodable messages",
-        run.batches, run.rows_dropped_by_watermark, run.undecodable_messages,
-    )
+    _count_feed(spark, root, work)
     return S.final_counts(spark, f"{work}/updates")
 
 
 def sales_stream_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per micro-batch of the sales window stream: input rows, the watermark
-    in force, rows dropped by it and undecodable messages (one row per
-    micro-batch, from the query's progress reports)."""
-    use_utc(spark)
-    work = scratch_dir(spark, "sales-metrics")
-    topic = _sales_topic(spark, work)
-    S.publish_by_arrival(topic, read_table(spark, root, "sales_feed"), REPLAY_GROUPS)
-    run = S.count_windows(spark, topic.subscribe(files_per_trigger=1), f"{work}/updates", f"{work}/checkpoint")
-    rows = [(b, n, w, d, u) for b, n, w, d, u in run.per_batch]
-    return spark.createDataFrame(
-        rows, "batch_id bigint, input_rows bigint, watermark string, rows_dropped_by_watermark bigint, undecodable_messages bigint"
-    ).withColumn("watermark", F.to_timestamp("watermark"))
+    """Per micro-batch of the sales window stream: input rows, the watermark in
+    force, window rows dropped by it and undecodable messages."""
+    return S.metrics_table(spark, _count_feed(spark, root, scratch_dir(spark, "sales-metrics")))
 
 
 def sales_late_drops(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded sales events whose every window had closed under the 10 s
-    watermark when they arrived, with the micro-batch they arrived in."""
-    use_utc(spark)
+    """The sales events that the window counts lack because the watermark had closed
+    a window of theirs, with the micro-batch they arrived in and those windows."""
     work = scratch_dir(spark, "sales-late")
-    topic = _sales_topic(spark, work)
-    S.publish_by_arrival(topic, read_table(spark, root, "sales_feed"), REPLAY_GROUPS)
-    return S.late_events(spark, topic.subscribe(files_per_trigger=1), f"{work}/late", f"{work}/checkpoint")
+    metrics = _count_feed(spark, root, work, arrivals=True)
+    return S.late_events(spark, f"{work}/arrivals", metrics)
+
+
+def publish_sales(purchases: DataFrame, topic: FileTopic) -> DataFrame:
+    """Publish the purchase export as sales messages, batch after batch, and report
+    each batch's size and the running total sent."""
+    messages = sales_messages(purchases).withColumn("created_at", F.current_timestamp())
+    for part in topic.replay(messages, "batch_no"):
+        log.info("published slice %d of the sales messages", part)
+    return batch_manifest(topic.read())
+
+
+def publish_sales_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the purchase export to a new sales topic; the published messages."""
+    use_utc(spark)
+    topic = FileTopic(spark, scratch_dir(spark, "sales-topic"), PUBLISHED_SALES)
+    publish_sales(read_table(spark, root, "purchase_log"), topic)
+    return topic.read().select("record_no", "batch_no", "line_no", "value")
 
 
 def replay_sales_window_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -85,39 +96,63 @@ def replay_sales_window_counts(spark: SparkSession, root: str) -> DataFrame:
     of ten, in batch order) and count them per window on the stream."""
     use_utc(spark)
     work = scratch_dir(spark, "sales-replay")
-    topic = _sales_topic(spark, work)
+    topic = FileTopic(spark, f"{work}/topic", PUBLISHED_SALES)
     messages = sales_messages(read_table(spark, root, "purchase_log")).withColumn("created_at", F.current_timestamp())
-    topic.publish_in_order(_in_sequence(messages, "batch_no"), "_group", range(REPLAY_GROUPS))
-    S.count_windows(spark, topic.subscribe(files_per_trigger=1), f"{work}/updates", f"{work}/checkpoint")
+    _count_replay(spark, topic, messages, "batch_no", work)
     return S.final_counts(spark, f"{work}/updates")
 
 
-def _tick_topic(spark: SparkSession, work: str) -> FileTopic:
-    return FileTopic(spark, f"{work}/tick-topic", K.TICK_MESSAGE)
+def _detect_replay(topic: FileTopic, messages: DataFrame, place: str, work: str, slice_messages: int = SLICE_MESSAGES) -> None:
+    """Replay messages through the anomaly stream, from the topic's first message."""
+    bad = 0
+    for _ in topic.replay(messages, place, slice_messages):
+        metrics = K.detect_on_stream(topic, f"{work}/out", f"{work}/checkpoint", starting="earliest")
+        bad += sum(m.undecodable_messages for m in metrics)
+    late = K.late(topic.spark, f"{work}/out").count()
+    log.info("tick stream: %d undecodable messages, %d records at or before their company's last position", bad, late)
+
+
+def _detect_feed(spark: SparkSession, root: str) -> str:
+    use_utc(spark)
+    work = scratch_dir(spark, "tick-stream")
+    topic = FileTopic(spark, f"{work}/topic", K.TICK_MESSAGE)
+    _detect_replay(topic, _by_arrival(read_table(spark, root, "tick_feed")), "place", work)
+    return f"{work}/out"
 
 
 def stream_tick_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """The stored tick feed replayed in arrival order through the stateful
     anomaly stream; the flagged records."""
-    use_utc(spark)
-    work = scratch_dir(spark, "tick-stream")
-    topic = _tick_topic(spark, work)
-    S.publish_by_arrival(topic, read_table(spark, root, "tick_feed"), REPLAY_GROUPS)
-    K.detect_on_stream(topic.subscribe(files_per_trigger=1), f"{work}/out", f"{work}/checkpoint")
-    log.info("tick stream: %d records arrived at or before their company's last position", K.late(spark, f"{work}/out").count())
-    return K.flagged(spark, f"{work}/out")
+    return K.flagged(spark, _detect_feed(spark, root))
 
 
 def tick_stream_late_records(spark: SparkSession, root: str) -> DataFrame:
     """Records the tick stream did not process because they arrived at or
     before their company's last position: repeats of records already seen
     (messages delivered twice) and any out-of-order arrivals."""
+    return K.late(spark, _detect_feed(spark, root))
+
+
+def tick_messages(prepared: DataFrame) -> DataFrame:
+    """Prepared ticks as packed messages, ready to publish."""
+    return tick_batches(prepared).withColumns({"msg_key": F.lit(None).cast("string"), "created_at": F.current_timestamp()})
+
+
+def publish_ticks(prepared: DataFrame, topic: FileTopic) -> DataFrame:
+    """Publish prepared ticks, one message per batch of ten in time order, and report
+    each batch's size and the running total sent."""
+    for part in topic.replay(tick_messages(prepared), "batch_no"):
+        log.info("published slice %d of the tick messages", part)
+    records = topic.read().select("batch_no", F.explode(F.from_json("value", "array<struct<seq: long>>")))
+    return batch_manifest(records)
+
+
+def publish_tick_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the prepared ticks to a new tick topic; the published messages."""
     use_utc(spark)
-    work = scratch_dir(spark, "tick-late")
-    topic = _tick_topic(spark, work)
-    S.publish_by_arrival(topic, read_table(spark, root, "tick_feed"), REPLAY_GROUPS)
-    K.detect_on_stream(topic.subscribe(files_per_trigger=1), f"{work}/out", f"{work}/checkpoint")
-    return K.late(spark, f"{work}/out").select("seq", "company", "timestamp", "close", "volume")
+    topic = FileTopic(spark, scratch_dir(spark, "tick-topic"), PUBLISHED_TICKS)
+    publish_ticks(clean_ticks(merge_tick_rows(read_table(spark, root, "tick_bars"))), topic)
+    return topic.read().select("batch_no", "value")
 
 
 def replay_tick_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -134,12 +169,6 @@ def replay_tick_anomalies(spark: SparkSession, root: str) -> DataFrame:
         ),
         f"{work}/cleaned",
     )
-    packed = tick_batches(prepared).select(
-        F.lit(None).cast("string").alias("msg_key"), "value", F.current_timestamp().alias("created_at"), "batch_no"
-    )
-    topic = _tick_topic(spark, work)
-    topic.publish_in_order(_in_sequence(packed, "batch_no"), "_group", range(REPLAY_GROUPS))
-    K.detect_on_stream(topic.subscribe(files_per_trigger=1), f"{work}/out", f"{work}/checkpoint")
+    topic = FileTopic(spark, f"{work}/topic", PUBLISHED_TICKS)
+    _detect_replay(topic, tick_messages(prepared), "batch_no", work)
     return K.flagged(spark, f"{work}/out")
-
-

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from sluice.operators import texts as X
 from sluice.session import scratch_dir
+from sluice.sources.folders import child_names
 from sluice.sources.tables import read_table
-from sluice.streaming.files import write_arrival_reports, write_notified_counts
+from sluice.sources.texts import new_text_objects
+from sluice.streaming.files import REPORT_SCHEMA, read_reports, store_reports, write_arrival_reports, write_notified_counts
 from sluice.streaming.topics import FileTopic
 
 log = logging.getLogger(__name__)
@@ -50,34 +52,35 @@ def publish_notifications_job(spark: SparkSession, events: DataFrame, queue: Fil
 
 def notified_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Publish the notifications to a queue, consume it as a stream and
-    resolve every message against the stored objects. The objects' line
-    counts are staged once as a narrow (path, line_count) table, so each
-    micro-batch joins to that rather than to the object contents."""
+    resolve every message against the stored objects. Lines are counted once, of the
+    notified objects only, so the stream joins to a narrow (path, line_count) table."""
     work = scratch_dir(spark, "notified-line-counts")
     queue = FileTopic(spark, f"{work}/queue", QUEUE_SCHEMA)
-    publish_notifications_job(spark, read_table(spark, root, "file_events"), queue)
-    X.object_line_counts(_objects(spark, root)).write.parquet(f"{work}/objects")
+    events = read_table(spark, root, "file_events")
+    publish_notifications_job(spark, events, queue)
+    notified = X.notification_messages(events).select(F.col("message").alias("path"))
+    X.object_line_counts(_objects(spark, root).join(notified, "path", "left_semi")).write.parquet(f"{work}/objects")
     counted = spark.read.parquet(f"{work}/objects")
-    write_notified_counts(queue.subscribe(files_per_trigger=4), counted, f"{work}/counts", f"{work}/checkpoint")
+    write_notified_counts(queue.subscribe(), counted, f"{work}/counts", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/counts").select("event_id", "path", "line_count", "status")
 
 
 def stream_line_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Land the stored objects as arrivals, then count each arriving object
-    on a stream and store one result row per kept object."""
+    """Read the stored objects as a stream of arrivals, count each one's lines and
+    store a result object and a table row for every kept object."""
     work = scratch_dir(spark, "line-reports")
-    landing = FileTopic(spark, f"{work}/landing", ARRIVAL_SCHEMA)
-    landing.publish(_objects(spark, root).select("path", "content", "updated"))
-    write_arrival_reports(landing.subscribe(files_per_trigger=4), f"{work}/results", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/results").select("path", "line_count", "result_path", "message")
-
-
-def stream_line_reports_job(spark: SparkSession, store: str, out_path: str, checkpoint: str) -> DataFrame:
-    """Count lines of the files arriving under ``store`` (``<bucket>/<name>``
-    below it) and append one result row per file, skipping the job's own
-    ``results_`` objects. Files whose names start with '_' or '.' are hidden
-    from Spark's file sources, and empty files yield no row."""
-    from sluice.sources.texts import stream_text_objects
-
-    write_arrival_reports(stream_text_objects(spark, store), out_path, checkpoint)
-    return spark.read.parquet(out_path)
+    # a pattern, as a stream can't start from the path of a single file
+    arrivals = spark.readStream.schema(ARRIVAL_SCHEMA).parquet(f"{root.rstrip('/')}/text_objects.parque[t]")
+    write_arrival_reports(arrivals, f"{work}/store", f"{work}/reports", f"{work}/checkpoint")
+    return read_reports(spark, f"{work}/reports")
+
+
+def stream_line_reports_job(spark: SparkSession, store: str, out_path: str) -> DataFrame:
+    """Report the files that have arrived under ``store`` (``<bucket>/<name>`` below it)
+    since the last run: a result object for each beside it, and a row in the table
+    ``out_path``. The job's own ``results_`` objects are skipped."""
+    batches = [int(name.partition("=")[2]) for name in child_names(spark, out_path) if name.startswith("batch_id=")]
+    seen = read_reports(spark, out_path) if batches else spark.createDataFrame([], REPORT_SCHEMA)
+    arrived = X.arrival_reports(new_text_objects(spark, store, seen))
+    store_reports(arrived, store, out_path, max(batches, default=-1) + 1)
+    return read_reports(spark, out_path)

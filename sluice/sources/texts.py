@@ -1,8 +1,7 @@
 """Stored text objects read from a folder as ``(path, content)`` rows.
 
 ``path`` is the file's location relative to ``root`` (for a bucket folder:
-``<bucket>/<object name>``), decoded from the URI form Spark reports. Each
-file is one row with its whole text; a file with no bytes gives no row.
+``<bucket>/<object name>``), as stored.
 """
 
 from __future__ import annotations
@@ -10,6 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.lines import LINE_END, split_lines
+from sluice.sources.folders import list_files, read_files
+
+#: File names, or folders on the way, that Spark's readers pass over.
+HIDDEN = r"(^|/)[_.]"
+
 
 def _after_root(full, root: str):
     """The part of ``full`` after the first occurrence of the root folder.
@@ -25,35 +30,34 @@ def _relative(root: str):
 
 
 def read_text_objects(spark: SparkSession, root: str) -> DataFrame:
-    return (
-        spark.read.option("recursiveFileLookup", True)
-        .text(root, wholetext=True)
-        .select(_relative(root).alias("path"), F.col("value").alias("content"))
-    )
-
-
-def stream_text_objects(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving files under ``root`` as a stream of ``(path, content)``."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.text(root, wholetext=True).select(_relative(root).alias("path"), F.col("value").alias("content"))
+    """Every file under ``root`` as one row, whatever its name, empty ones included."""
+    return read_files(list_files(spark, root), root).withColumnRenamed("name", "path")
 
 
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stored files under ``root`` as ``(path, line)`` rows; large files are
-    split across tasks. Lines end at LF, CR or CRLF."""
-    return (
+    split across tasks. Lines end at LF, CR or CRLF. Files with names that Spark
+    hides are read whole."""
+    shown = (
         spark.read.option("recursiveFileLookup", True)
         .text(root)
         .select(_relative(root).alias("path"), F.col("value").alias("line"))
     )
+    hidden = read_files(list_files(spark, root).where(F.col("name").rlike(HIDDEN)), root)
+    return shown.unionByName(hidden.select(F.col("name").alias("path"), F.explode(split_lines("content", LINE_END)).alias("line")))
+
+
+def new_text_objects(spark: SparkSession, root: str, seen: DataFrame) -> DataFrame:
+    """The files under ``root`` that are not in ``seen (path)``, as ``(path, content)``."""
+    fresh = list_files(spark, root).join(seen.select(F.col("path").alias("name")), "name", "left_anti")
+    return read_files(fresh, root).withColumnRenamed("name", "path")
 
 
 def stream_file_events(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """One row per file arriving under ``root``: full path, object name
     relative to ``root``, size in bytes and modification time. The file
-    contents are not read (the binary source prunes them)."""
+    contents are not read (the binary source prunes them). Spark's file stream
+    passes over names that start with '_' or '.'; ``new_text_objects`` does not."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")

@@ -3,20 +3,36 @@ objects named by queued storage notifications."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators.texts import arrival_reports, resolve_notifications
+from sluice.sources.folders import write_files
 from sluice.streaming.topics import run_until_drained
 
 
-def write_arrival_reports(arrivals: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Count lines of each arriving object (skipping the job's own results)
-    and append one result row per object to a Parquet table. The file sink
-    and checkpoint make each object appear once across restarts."""
-    reports = arrival_reports(arrivals)
-    return run_until_drained(reports.writeStream.format("parquet").option("path", out_path), checkpoint)
+REPORT_SCHEMA = "path string, line_count long, result_path string, message string"
+
+
+def store_reports(reports: DataFrame, store: str, out_path: str, batch: int) -> None:
+    """Write each report's message to its own object at ``result_path`` under ``store``,
+    and the reports to the table ``out_path``. A batch that runs again replaces both."""
+    done = write_files(reports, store, "result_path", "message")
+    done.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch}")
+
+
+def write_arrival_reports(arrivals: DataFrame, store: str, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Count lines of each arriving object, skipping the job's own results, and store
+    one result object and one table row for each. The checkpoint makes each object
+    appear once across restarts."""
+    writer = arrival_reports(arrivals).writeStream.foreachBatch(lambda df, i: store_reports(df, store, out_path, i))
+    return run_until_drained(writer, checkpoint, arrivals.sparkSession)
+
+
+def read_reports(spark: SparkSession, out_path: str) -> DataFrame:
+    stored = spark.read.schema(REPORT_SCHEMA + ", batch_id long").parquet(out_path)
+    return stored.select("path", "line_count", "result_path", "message")
 
 
 def write_notified_counts(
@@ -28,4 +44,4 @@ def write_notified_counts(
     Committed offsets acknowledge every message, failed ones included."""
     messages = queue.select("event_id", F.col("value").cast("string").alias("path"))
     counted = resolve_notifications(messages, counted)
-    return run_until_drained(counted.writeStream.format("parquet").option("path", out_path), checkpoint)
+    return run_until_drained(counted.writeStream.format("parquet").option("path", out_path), checkpoint, queue.sparkSession)

@@ -6,56 +6,56 @@ every micro-batch's changed windows are written to ``<updates>/batch_id=N``
 (an overwrite of that batch's own folder, so a replayed batch after a
 restart replaces rather than duplicates), and a window's final count is its
 update from the latest batch.
+
+Spark drops a row of a closed window by the watermark that the micro-batch before
+reported. The side output takes those reports from the counting query itself.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.feeds import decode_sales, is_json_object
-from sluice.streaming.topics import FileTopic, run_until_drained, start_with_partitions, state_partitions
+from sluice.streaming.topics import run_until_drained
 
 SALES_MESSAGE = "value string, created_at timestamp"
 DELAY = "10 seconds"
 SIZE = "10 seconds"
 SLIDE = "5 seconds"
+METRICS = (
+    "batch_id long, input_rows long, watermark string, rows_dropped_by_watermark long, undecodable_messages long"
+)
+
 
+class BatchMetrics(NamedTuple):
+    """One micro-batch of a counting query. An event lies in two windows, so it can
+    count twice among the dropped rows."""
 
-@dataclass
-class WindowCountRun:
-    updates: str
-    batches: int
+    batch_id: int
+    input_rows: int
+    watermark: str | None
     rows_dropped_by_watermark: int
     undecodable_messages: int
-    per_batch: list[tuple]
 
 
-def batch_metrics(progress: list[dict]) -> list[tuple]:
-    """(batch_id, input rows, watermark in force, rows dropped by the
-    watermark, undecodable messages) for each micro-batch report."""
-    out = []
-    for p in progress:
+def batch_metrics(query) -> list[BatchMetrics]:
+    """The figures of each micro-batch that ``query`` has reported."""
+    found = []
+    for report in query.recentProgress:
+        p = json.loads(report.json) if hasattr(report, "json") else dict(report)
         dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
-        bad = (p.get("observedMetrics", {}).get("sales_messages") or {}).get("undecodable") or 0
-        out.append((int(p["batchId"]), int(p.get("numInputRows", 0)), p.get("eventTime", {}).get("watermark"), int(dropped), int(bad)))
-    return out
-
-
-def progress_dicts(query) -> list[dict]:
-    """The query's recent progress reports as plain dictionaries."""
-    out = []
-    for p in query.recentProgress:
-        out.append(json.loads(p.json) if hasattr(p, "json") else dict(p))
-    return out
+        bad = (p.get("observedMetrics", {}).get("messages") or {}).get("undecodable") or 0
+        found.append(BatchMetrics(p["batchId"], p.get("numInputRows", 0), p.get("eventTime", {}).get("watermark"), dropped, bad))
+    return found
 
 
-def _progress_sum(query, pick) -> int:
-    return sum(pick(p) or 0 for p in progress_dicts(query))
+def metrics_table(spark: SparkSession, metrics: list[BatchMetrics]) -> DataFrame:
+    """The figures as a table, one row per micro-batch."""
+    return spark.createDataFrame(metrics, METRICS).withColumn("watermark", F.to_timestamp("watermark"))
 
 
 def count_windows(
@@ -72,11 +72,9 @@ def count_windows(
     a watermark and store each micro-batch's changed windows. With ``every``
     (e.g. "5 seconds") the query is started live on a processing-time
     trigger and returned; without it the query drains what the topic holds
-    now, stops, and a WindowCountRun reports its drops."""
+    now and stops, and the metrics of its micro-batches are returned."""
     observed = messages.observe(
-        "sales_messages",
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(~is_json_object(F.col("value"))).alias("undecodable"),
+        "messages", F.count_if(~F.coalesce(is_json_object(F.col("value")), F.lit(False))).alias("undecodable")
     )
     events = decode_sales(observed).filter(F.col("event_time").isNotNull())
     counts = (
@@ -91,74 +89,56 @@ def count_windows(
         ).write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(save)
-    parts = state_partitions(spark)
     if every:
-        live = writer.option("checkpointLocation", checkpoint).trigger(processingTime=every)
-        return start_with_partitions(spark, live, parts)
-    query = run_until_drained(writer, checkpoint, spark, parts)
-    dropped = _progress_sum(
-        query, lambda p: sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
-    )
-    bad = _progress_sum(
-        query, lambda p: (p.get("observedMetrics", {}).get("sales_messages") or {}).get("undecodable")
-    )
-    reports = progress_dicts(query)
-    return WindowCountRun(updates, len(reports), dropped, bad, batch_metrics(reports))
+        return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+    return batch_metrics(run_until_drained(writer, checkpoint, spark))
 
 
 def final_counts(spark: SparkSession, updates: str) -> DataFrame:
     """Each window's count from the latest micro-batch that updated it."""
-    stored = spark.read.parquet(updates)
+    stored = spark.read.schema(
+        "window_start timestamp, window_end timestamp, record_count long, batch_id long"
+    ).parquet(updates)
     return stored.groupBy("window_start", "window_end").agg(
         F.max_by("record_count", "batch_id").alias("record_count")
     )
 
 
-def publish_by_arrival(topic: FileTopic, feed: DataFrame, groups: int = 8, ts: str = "created_at") -> None:
-    """Publish stored messages in arrival order as ``groups`` successive
-    writes, each an equal slice of the arrival-time range."""
-    bounds = feed.agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
-    span = F.unix_micros(F.col("_hi")) - F.unix_micros(F.col("_lo")) + 1
-    # ``bounds`` is one row: broadcasting it is always safe.
-    sliced = feed.crossJoin(F.broadcast(bounds)).withColumn(
-        "_group", F.floor((F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_lo"))) * groups / span)
-    ).drop("_lo", "_hi")
-    topic.publish_in_order(sliced, "_group", range(groups))
-
-
-def late_events(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str, delay_seconds: int = 10, size_seconds: int = 10, slide_seconds: int = 5):
-    """Side output: decoded events that the window count drops, because
-    every window holding them had already closed (window end at or before
-    the watermark) when they arrived.
-
-    Runs beside ``count_windows`` over the same topic with the same trigger
-    limits, so it sees the same micro-batches. The watermark of batch N is
-    the highest event time of batches before N, less the delay. Each batch
-    stores the running highest event time (one row per batch), so batch N
-    reads only batch N-1's row; batch ids run consecutively and a batch
-    replayed after a restart keeps its id.
-    """
-    events = decode_sales(messages).filter(F.col("event_time").isNotNull())
-    marks = f"{out}/_running_max"
+def store_arrivals(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str) -> None:
+    """Store the decoded events of each micro-batch. Run beside ``count_windows`` on the
+    same topic with the same limits, so both see the same messages in each batch."""
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        try:
-            previous = spark.read.parquet(f"{marks}/batch_id={batch_id - 1}")
-        except AnalysisException:
-            previous = spark.createDataFrame([(None,)], "running_max timestamp")
-        horizon = previous.agg(F.max("running_max").alias("m"))
-        watermark = F.col("m") - F.make_interval(secs=F.lit(delay_seconds))
-        # The last window holding an event ends at floor(t / slide) * slide + size.
-        last_end = F.timestamp_seconds(
-            F.floor(F.unix_seconds("event_time") / slide_seconds) * slide_seconds + size_seconds
-        )
-        late = batch.crossJoin(F.broadcast(horizon)).filter(last_end <= watermark)
-        # The folder name carries the batch id as a partition column.
-        late.drop("m").write.mode("overwrite").parquet(f"{out}/events/batch_id={batch_id}")
-        running = batch.agg(F.max("event_time").alias("b")).crossJoin(horizon)
-        running.select(F.greatest("b", "m").alias("running_max")).write.mode("overwrite").parquet(
-            f"{marks}/batch_id={batch_id}"
-        )
-
-    run_until_drained(events.writeStream.foreachBatch(save), checkpoint)
-    return spark.read.parquet(f"{out}/events")
+        batch.write.mode("overwrite").parquet(f"{out}/arrival={batch_id}")
+
+    events = decode_sales(messages).where(F.col("event_time").isNotNull())
+    run_until_drained(events.writeStream.foreachBatch(save), checkpoint, spark)
+
+
+def late_events(
+    spark: SparkSession, arrivals: str, metrics: list[BatchMetrics], size_seconds: int = 10, slide_seconds: int = 5
+) -> DataFrame:
+    """The stored events that lost a window to the watermark, with the counting query's
+    micro-batch and ``lost_windows``, the starts of the windows they are missing from.
+
+    ``metrics`` are the counting query's, from its first micro-batch on. Batches
+    without messages are its own; the others match the stored ones in order.
+    """
+    reported = [None, *(m.watermark for m in metrics)]
+    fed = [(m.batch_id, reported[i]) for i, m in enumerate(metrics) if m.input_rows]
+    horizons = spark.createDataFrame([(i, *x) for i, x in enumerate(fed)], "arrival int, batch_id long, closed string")
+    events = spark.read.schema(
+        "event_time timestamp, user_id int, product_id int, quantity int, price double, created_at timestamp, arrival int"
+    ).parquet(arrivals)
+    last = F.floor(F.unix_seconds("event_time") / slide_seconds) * slide_seconds
+    starts = F.transform(
+        F.sequence(F.lit(size_seconds // slide_seconds - 1), F.lit(0)), lambda i: F.timestamp_seconds(last - i * slide_seconds)
+    )
+    closed = F.to_timestamp("closed") - F.make_interval(secs=F.lit(size_seconds))
+    # one row per micro-batch, so the broadcast side stays small
+    return (
+        events.join(F.broadcast(horizons), "arrival")
+        .withColumn("lost_windows", F.filter(starts, lambda start: start <= closed))
+        .where(F.size("lost_windows") > 0)
+        .drop("arrival", "closed")
+    )

@@ -11,7 +11,8 @@ same batch. The percent change and the flag are the batch job's column
 expressions, applied outside the state function so both paths share them.
 
 All records of one company in one micro-batch go to one task; the work per
-company per batch is bounded by the source's per-trigger limit.
+company per batch is bounded by the size of a replay's slices, or by the source's
+per-trigger limit.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sluice.operators.feeds import decode_ticks
+from sluice.operators.feeds import decode_ticks, has_tick_records
 from sluice.operators.ticks import FEATURE_COLUMNS, HISTORY, price_change_percent, price_flag, volume_flag
-from sluice.streaming.topics import run_until_drained, start_with_partitions, state_partitions
+from sluice.streaming.sales import batch_metrics
+from sluice.streaming.topics import FileTopic, run_until_drained
 
 TICK_MESSAGE = "msg_key string, value string, created_at timestamp"
 
@@ -36,6 +38,7 @@ STEP_SCHEMA = (
     "seq long, company string, timestamp timestamp, close double, volume double, "
     "prev_close double, rolling_avg_volume double, late boolean"
 )
+LATE_COLUMNS = ["seq", "company", "timestamp", "close", "volume"]
 STEP_COLUMNS = ["seq", "company", "timestamp", "close", "volume", "prev_close", "rolling_avg_volume", "late"]
 
 
@@ -110,10 +113,26 @@ def stream_features(records: DataFrame) -> DataFrame:
     )
 
 
-def detect_on_stream(messages: DataFrame, out: str, checkpoint: str, every: str | None = None):
+def detect_on_stream(
+    topic: FileTopic,
+    out: str,
+    checkpoint: str,
+    starting: str = "latest",
+    every: str | None = None,
+    files_per_trigger: int | None = None,
+):
     """Append flagged records to ``<out>/flagged`` and late records to
     ``<out>/late``, one folder per micro-batch (overwritten when a batch is
-    replayed after a restart, so nothing is emitted twice)."""
+    replayed after a restart, so nothing is emitted twice).
+
+    The query reads what is published after its first start, or with
+    ``starting="earliest"`` the whole topic. With ``every`` it is started live on a
+    trigger and returned; without it, it drains the topic and returns the metrics of
+    its micro-batches, undecodable messages among them."""
+    spark = topic.spark
+    messages = topic.subscribe(files_per_trigger, checkpoint if starting == "latest" else None).observe(
+        "messages", F.count_if(~has_tick_records(F.col("value"))).alias("undecodable")
+    )
     featured = stream_features(tick_records(messages))
 
     def save(batch: DataFrame, batch_id: int) -> None:
@@ -122,25 +141,29 @@ def detect_on_stream(messages: DataFrame, out: str, checkpoint: str, every: str
             batch.filter(F.col("anomaly_flag") & ~F.col("late")).select(*FEATURE_COLUMNS).write.mode("overwrite").parquet(
                 f"{out}/flagged/batch_id={batch_id}"
             )
-            batch.filter(F.col("late")).select("seq", "company", "timestamp", "close", "volume").write.mode(
-                "overwrite"
-            ).parquet(f"{out}/late/batch_id={batch_id}")
+            batch.filter(F.col("late")).select(*LATE_COLUMNS).write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
     writer = featured.writeStream.outputMode("append").foreachBatch(save)
-    spark = messages.sparkSession
-    parts = state_partitions(spark)
     if every:
-        live = writer.option("checkpointLocation", checkpoint).trigger(processingTime=every)
-        return start_with_partitions(spark, live, parts)
-    return run_until_drained(writer, checkpoint, spark, parts)
+        return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+    return batch_metrics(run_until_drained(writer, checkpoint, spark))
+
+
+def _stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    types = dict(part.split(" ") for part in STEP_SCHEMA.split(", ")) | {
+        "price_change_percent": "double",
+        "anomaly_flag": "boolean",
+    }
+    schema = ", ".join(f"{c} {types[c]}" for c in columns)
+    return spark.read.schema(schema + ", batch_id long").parquet(path).select(*columns)
 
 
-def flagged(spark, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/flagged").select(*FEATURE_COLUMNS)
+def flagged(spark: SparkSession, out: str) -> DataFrame:
+    return _stored(spark, f"{out}/flagged", FEATURE_COLUMNS)
 
 
-def late(spark, out: str) -> DataFrame:
+def late(spark: SparkSession, out: str) -> DataFrame:
     """Records marked late (at or before their company's last position)."""
-    return spark.read.parquet(f"{out}/late")
+    return _stored(spark, f"{out}/late", LATE_COLUMNS)

@@ -1,10 +1,10 @@
 """Message topics.
 
-``FileTopic`` keeps a topic as Parquet files in one folder. Publishing
-appends files; each ``publish`` call is one write, and a file stream takes
-files in modification order, so messages published by successive calls are
-consumed in that order. Each message has at least a ``value`` column, as a
-Kafka record does.
+``FileTopic`` keeps a topic as Parquet files in one folder, with a numbered
+subfolder for each publication. Each message has at least a ``value`` column, as
+a Kafka record does. A stored feed is replayed slice by slice: one slice is
+published in parallel, its consumers drain the topic, and the next one follows.
+So consumers see the slices in order, whatever times the files carry.
 
 ``kafka_publish`` and ``kafka_subscribe`` are the same operations on Kafka;
 they need the Spark Kafka connector on the classpath.
@@ -12,46 +12,69 @@ they need the Spark Kafka connector on the classpath.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
+
+from sluice.session import scratch_dir
+from sluice.sources.folders import child_names
+
+#: A replay has slices of at most so many messages, and at least so many slices,
+#: so that state passes from one micro-batch to the next. No message is left out.
+SLICE_MESSAGES, LEAST_SLICES = 1_000_000, 4
 
 
 class FileTopic:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
-    def publish(self, messages: DataFrame, files: int | None = None) -> None:
-        """Append one group of messages; ``files`` sets how many files it makes."""
-        out = messages.select(*self.schema.fieldNames())
-        if files is not None:
-            out = out.coalesce(files)
-        out.write.mode("append").parquet(self.path)
-
-    def publish_in_order(self, messages: DataFrame, group_col: str, groups: Sequence) -> None:
-        """Publish each group in turn (one write per group, one file each), so
-        consumers see the groups in this order. The messages are staged once,
-        partitioned by group, so each publish reads only its own group."""
-        staging = f"{self.path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-        messages.write.mode("errorifexists").partitionBy(group_col).parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        for g in groups:
-            self.publish(staged.filter(F.col(group_col) == F.lit(g)), files=1)
-
-    def subscribe(self, files_per_trigger: int | None = None) -> DataFrame:
-        """The topic as a stream from its earliest message."""
-        reader = self.spark.readStream.schema(self.schema)
+    def publications(self) -> int:
+        """How many publications the topic has."""
+        return sum(name.startswith("sent=") for name in child_names(self.spark, self.path))
+
+    def publish(self, messages: DataFrame) -> None:
+        """Append messages as the topic's next publication."""
+        messages.select(*self.schema.fieldNames()).write.parquet(f"{self.path}/sent={self.publications()}")
+
+    def replay(self, messages: DataFrame, place: str, slice_messages: int = SLICE_MESSAGES) -> Iterator[int]:
+        """Publish stored messages in the order of ``place``, a consecutive number,
+        yielding each slice's number once it is out. Messages that share a number
+        are never parted."""
+        low, high, count = messages.agg(F.min(place), F.max(place), F.count("*")).first()
+        slices = max(LEAST_SLICES, -(-count // slice_messages))
+        number = F.expr(f"int((`{place}` - {low or 0}) * {slices} div {(high or 0) - (low or 0) + 1})")
+        staging = scratch_dir(self.spark, "replay")
+        messages.withColumn("_slice", number).write.partitionBy("_slice").parquet(staging)
+        staged = self.spark.read.schema(messages.withColumn("_slice", number).schema).parquet(staging)
+        for at in range(slices):
+            self.publish(staged.where(F.col("_slice") == at))
+            yield at
+
+    def subscribe(self, files_per_trigger: int | None = None, latest_for: str | None = None) -> DataFrame:
+        """The topic as a stream, from its earliest message.
+
+        With ``latest_for``, the checkpoint of the query to come, the stream skips
+        what was published before the query first started. The start point is kept
+        beside the checkpoint, so a restart has the same one.
+        """
+        schema = StructType([*self.schema.fields]).add("sent", IntegerType())
+        reader = self.spark.readStream.schema(schema)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        return reader.parquet(self.path)
+        start = 0
+        if latest_for:
+            kept = f"{latest_for.rstrip('/')}-start"
+            if not child_names(self.spark, kept):
+                self.spark.createDataFrame([(self.publications(),)], "start int").coalesce(1).write.parquet(kept)
+            start = self.spark.read.schema("start int").parquet(kept).first()["start"]
+        return reader.parquet(self.path).where(F.col("sent") >= start).drop("sent")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
 
 
 def kafka_publish(messages: DataFrame, servers: str, topic: str) -> None:
@@ -85,37 +108,18 @@ def kafka_subscribe(
     )
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for the state of a new stateful query: the cluster's task
-    slots (the session's shuffle partition count where that is unknown)."""
-    try:
-        return max(1, spark.sparkContext.defaultParallelism)
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def start_with_partitions(spark: SparkSession, writer, partitions: int | None):
-    """Start ``writer``; a query starting without a checkpoint fixes its
-    state partition count from ``spark.sql.shuffle.partitions`` at start, so
-    the setting is applied for the start only and then restored."""
-    if partitions is None:
-        return writer.start()
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+def run_until_drained(writer, checkpoint: str, spark: SparkSession):
+    """Start a stream writer with the availableNow trigger (everything that is in the
+    source now, in as many micro-batches as the source limits allow) and wait for it
+    to finish. Returns the finished query, with the report of each micro-batch."""
+    reports = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(reports)
+    spark.conf.set(reports, str(2**31 - 1))  # a drain ends, so all its reports can be kept
     try:
-        return writer.start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-
-
-def run_until_drained(query_writer, checkpoint: str, spark: SparkSession | None = None, partitions: int | None = None):
-    """Start a stream writer with the availableNow trigger (everything that
-    is in the source now, in as many micro-batches as the source limits
-    allow) and wait for it to finish. Returns the finished query.
-    ``partitions`` (with ``spark``) sets the state partitions of a new query."""
-    writer = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    query = start_with_partitions(spark, writer, partitions) if spark is not None else writer.start()
-    query.awaitTermination()
+        spark.conf.set(reports, before)
     if query.exception() is not None:
         raise query.exception()
     return query

@@ -1,14 +1,15 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import feeds as M
 from sluice.plans import feeds as plans
-from sluice.plans import feeds
+from sluice.plans import streams
 
 
 def test_sales_round_trip(spark, sf01):
-    feed = plans.publish_sales_feed(spark, sf01)
+    feed = streams.publish_sales_feed(spark, sf01)
     log = spark.read.parquet(f"{sf01}/purchase_log.parquet")
     assert feed.count() == log.count()
     back = feed.select("line_no", F.from_json("value", M.SALES_FIELDS).alias("j")).select("line_no", "j.*")
@@ -29,7 +30,7 @@ def test_sales_order_puts_bad_times_last(spark):
 
 
 def test_tick_feed_round_trip(spark, sf001):
-    feed = plans.publish_tick_feed(spark, sf001)
+    feed = streams.publish_tick_feed(spark, sf001)
     packed = feed.select("batch_no", F.col("value"), F.lit(dt.datetime(2024, 1, 1)).alias("created_at"))
     decoded = M.decode_ticks(packed)
     prepared = plans._prepared(spark, sf001)
@@ -113,14 +114,14 @@ def test_sliding_windows(spark):
 
 
 def test_quarantine_writes_and_counts(spark, sf001, tmp_out):
-    n = feeds.quarantine(feeds.tick_feed_rejects(spark, sf001), f"{tmp_out}/q")
-    assert n == spark.read.parquet(f"{tmp_out}/q").count() == feeds.tick_feed_rejects(spark, sf001).count()
+    n = plans.quarantine(plans.tick_feed_rejects(spark, sf001), f"{tmp_out}/q")
+    assert n == spark.read.parquet(f"{tmp_out}/q").count() == plans.tick_feed_rejects(spark, sf001).count()
 
 
 def test_manifest_matches_published_numbering(spark, sf01):
     from sluice.operators.feeds import batch_manifest
 
-    feed = plans.publish_sales_feed(spark, sf01)
+    feed = streams.publish_sales_feed(spark, sf01)
     audited = sorted(map(tuple, batch_manifest(feed).collect()))
     assert audited == sorted(map(tuple, plans.sales_batch_manifest(spark, sf01).collect()))
     empty = spark.createDataFrame([], "seq bigint")
@@ -141,3 +142,41 @@ def test_packed_ticks_keep_non_ascii_and_nulls(spark):
     assert back == sorted(rows)
     last = packed.filter("batch_no = 2").select(F.json_array_length("value")).collect()[0][0]
     assert last == 3
+
+
+# Made-up messages: whole ones, and ones with something wrong or left over.
+@pytest.mark.parametrize(
+    "value, decoded",
+    [
+        ('{"user_id":1,"price":2.5} ', (1, 2.5)),
+        ('{"user_id":2,"price":"NaN"}', (2, None)),
+        ('{"user_id":2,"price":"Infinity"}', (2, None)),
+        ('{"user_id":1} {"user_id":2}', None),
+        ('{"user_id":1} x}', None),
+        ('{"user_id":1},{"user_id":2}', None),
+        ('{"user_id":1}] [{"user_id":2}', None),
+        ("{'user_id':3}", None),
+        ("", None),
+    ],
+)
+def test_sales_messages_are_one_whole_object(spark, value, decoded):
+    feed = spark.createDataFrame([(value,)], "value string").withColumn("created_at", F.current_timestamp())
+    rows = [(r["user_id"], r["price"]) for r in M.decode_sales(feed).collect()]
+    assert rows == ([decoded] if decoded else [])
+    assert M.sales_rejects(feed).count() == (not decoded)
+
+
+@pytest.mark.parametrize(
+    "value, seqs",
+    [
+        ('[{"seq":1},{"seq":2}]', [1, 2]),
+        ('{"seq":3}', [3]),
+        ('[{"seq":1}] [{"seq":2}]', []),
+        ('{"seq":1} x}', []),
+        ('[{"seq":1}', []),
+    ],
+)
+def test_tick_messages_are_one_whole_value(spark, value, seqs):
+    feed = spark.createDataFrame([(value,)], "value string").withColumn("created_at", F.current_timestamp())
+    assert [r["seq"] for r in M.decode_ticks(feed).collect()] == seqs
+    assert M.tick_rejects(feed).count() == (not seqs)

@@ -16,6 +16,9 @@ def test_folder_aligns_by_header(spark, tmp_out):
     _write(f"{folder}/A B&C.csv", "timestamp,open,high,low,close,volume\n2024-01-02 09:15:00,1,2,0.5,1.5,100\n")
     _write(f"{folder}/X+Y%.csv", "volume,close,timestamp\n200,2.5,2024-01-02 09:16:00\n")
     _write(f"{folder}/ABC.csv.OLD.csv", "timestamp,close,volume\n2024-01-02 09:17:00,3.5,300\n2024-01-02 09:18:00,,\n")
+    _write(f"{folder}/_H [1].csv", "close,timestamp\n4.5,2024-01-02 09:20:00\n")
+    _write(f"{folder}/G{{2}}*.csv", "close,timestamp\n5.5,2024-01-02 09:21:00\n")
+    _write(f"{folder}/empty.csv", "")
     _write(f"{folder}/notes.txt", "not a csv\n")
     _write(f"{folder}/nested/Z.csv", "timestamp,close,volume\n2024-01-02 09:19:00,9,9\n")
     merged = merge_tick_csv_folder(spark, folder, f"{tmp_out}/out")
@@ -26,11 +29,13 @@ def test_folder_aligns_by_header(spark, tmp_out):
             ("ABC.csv.OLD", None, None, None),
             ("ABC.csv.OLD", 3.5, 300.0, None),
             ("X+Y%", 2.5, 200.0, None),
+            ("_H [1]", 4.5, None, None),
+            ("G{2}*", 5.5, None, None),
         ],
         key=repr,
     )
     back = spark.read.option("header", True).csv(f"{tmp_out}/out")
-    assert back.count() == 4
+    assert back.count() == 6
     assert "file_name" in read_csv_folder(spark, folder).columns
 
 
@@ -45,7 +50,7 @@ def test_numbering_is_consecutive_with_skewed_order(spark):
 
 def test_file_arrivals_and_lines(spark, tmp_out):
     from sluice.plans.texts import stream_line_reports_job
-    from sluice.sources.texts import read_text_lines, stream_file_events
+    from sluice.sources.texts import read_text_lines, read_text_objects, stream_file_events
     from sluice.streaming.topics import run_until_drained
 
     store = f"{tmp_out}/store"
@@ -56,14 +61,22 @@ def test_file_arrivals_and_lines(spark, tmp_out):
     lines = sorted((r["path"], r["line"]) for r in read_text_lines(spark, store).collect())
     assert lines[:3] == [("bk/a b.txt", "one"), ("bk/a b.txt", "three"), ("bk/a b.txt", "two")]
     events = stream_file_events(spark, store)
-    run_until_drained(events.writeStream.format("parquet").option("path", f"{tmp_out}/ev"), f"{tmp_out}/ev_ck")
+    run_until_drained(events.writeStream.format("parquet").option("path", f"{tmp_out}/ev"), f"{tmp_out}/ev_ck", spark)
     got = sorted((r["name"], r["length"]) for r in spark.read.parquet(f"{tmp_out}/ev").collect())
     assert got == [("bk/a b.txt", 14), ("bk/results_a.txt", 23), ("bk/sub/results_x.txt", 3)]
-    out = stream_line_reports_job(spark, store, f"{tmp_out}/rep", f"{tmp_out}/rep_ck")
-    assert sorted((r["path"], r["line_count"]) for r in out.collect()) == [("bk/a b.txt", 3), ("bk/sub/results_x.txt", 2)]
+    _write(f"{store}/bk/_h.txt", "hidden\n")
+    _write(f"{store}/bk/e.txt", "")
+    assert ("bk/_h.txt", "hidden") in [tuple(r) for r in read_text_lines(spark, store).collect()]
+    want = {"bk/a b.txt": 3, "bk/sub/results_x.txt": 2, "bk/_h.txt": 1, "bk/e.txt": 0}
+    assert {r["path"] for r in read_text_objects(spark, store).collect()} == {*want, "bk/results_a.txt"}
+    out = stream_line_reports_job(spark, store, f"{tmp_out}/rep")
+    assert {r["path"]: r["line_count"] for r in out.collect()} == want
+    with open(f"{store}/bk/results_a b.txt", encoding="utf-8") as file:
+        assert file.read() == "File a b.txt contains 3 lines"
     _write(f"{store}/bk/new.txt", "n\n")
-    out = stream_line_reports_job(spark, store, f"{tmp_out}/rep", f"{tmp_out}/rep_ck")  # restart
-    assert sorted(r["path"] for r in out.collect()) == ["bk/a b.txt", "bk/new.txt", "bk/sub/results_x.txt"]
+    for _ in range(2):  # the second time nothing has arrived
+        out = stream_line_reports_job(spark, store, f"{tmp_out}/rep")
+        assert {r["path"]: r["line_count"] for r in out.collect()} == want | {"bk/new.txt": 1}
 
 
 def test_paths_keep_repeated_folder_names(spark, tmp_out):
@@ -80,7 +93,7 @@ def test_emit_results_memory_sink(spark, tmp_out):
     from sluice.streaming.topics import FileTopic, emit_results
 
     topic = FileTopic(spark, f"{tmp_out}/topic", "value string")
-    topic.publish(spark.createDataFrame([("a",), ("b",)], "value string"), files=1)
+    topic.publish(spark.createDataFrame([("a",), ("b",)], "value string"))
     query = emit_results(topic.subscribe(), format="memory")
     query.processAllAvailable()
     query.stop()
@@ -98,3 +111,10 @@ def test_csv_with_schema_checks_headers(spark, tmp_out):
     assert [tuple(r) for r in ok] == [(1.5, 10.0)]
     with pytest.raises(Exception):
         read_csv(spark, f"{tmp_out}/a.csv", schema="volume double, close double").collect()
+
+
+def test_inferred_types(spark, tmp_out):
+    from sluice.sources.csv import read_csv_inferred
+
+    _write(f"{tmp_out}/a.csv", "name,n,price\nx,1,2.5\n")
+    assert read_csv_inferred(spark, f"{tmp_out}/a.csv").dtypes == [("name", "string"), ("n", "int"), ("price", "double")]

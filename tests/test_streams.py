@@ -1,8 +1,11 @@
 import datetime as dt
 import json
+import os
 import re
+from time import sleep
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from sluice.operators.feeds import sliding_counts
 from sluice.plans import feeds, streams
 from sluice.streaming import sales as S
 from sluice.streaming import ticks as K
-from sluice.streaming.topics import FileTopic
+from sluice.streaming.topics import FileTopic, run_until_drained
 
 TIME = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}")
 
@@ -83,11 +86,11 @@ def test_tick_stream_restart_neither_loses_nor_repeats(spark, tmp_out):
         ("A", msg([4, 5], [103.0, 103.0]), dt.datetime(2024, 1, 2, 10, 0, 5)),
     ]
     topic = FileTopic(spark, f"{tmp_out}/topic", K.TICK_MESSAGE)
-    topic.publish(spark.createDataFrame(rows1, K.TICK_MESSAGE), files=1)
+    topic.publish(spark.createDataFrame(rows1, K.TICK_MESSAGE))
     out, ck = f"{tmp_out}/out", f"{tmp_out}/ck"
-    K.detect_on_stream(topic.subscribe(files_per_trigger=1), out, ck)
-    topic.publish(spark.createDataFrame(rows2, K.TICK_MESSAGE), files=1)
-    K.detect_on_stream(topic.subscribe(files_per_trigger=1), out, ck)
+    K.detect_on_stream(topic, out, ck, starting="earliest")
+    topic.publish(spark.createDataFrame(rows2, K.TICK_MESSAGE))
+    K.detect_on_stream(topic, out, ck, starting="earliest")
     flagged = sorted(r["seq"] for r in K.flagged(spark, out).collect())
     assert flagged == [2, 4]
     late = sorted(r["seq"] for r in spark.read.parquet(f"{out}/late").collect())
@@ -103,40 +106,125 @@ def test_state_step_matches_window_on_split_batches(spark, tmp_out):
     feed = spark.createDataFrame(msgs, K.TICK_MESSAGE)
     topic = FileTopic(spark, f"{tmp_out}/topic", K.TICK_MESSAGE)
     for i in range(0, len(msgs), 3):
-        topic.publish(spark.createDataFrame(msgs[i : i + 3], K.TICK_MESSAGE), files=1)
-    K.detect_on_stream(topic.subscribe(files_per_trigger=1), f"{tmp_out}/o", f"{tmp_out}/c")
+        topic.publish(spark.createDataFrame(msgs[i : i + 3], K.TICK_MESSAGE).coalesce(1))
+    K.detect_on_stream(topic, f"{tmp_out}/o", f"{tmp_out}/c", starting="earliest", files_per_trigger=1)
     got = sorted(tuple(r) for r in K.flagged(spark, f"{tmp_out}/o").collect())
     assert got == _definition(spark, feed)
 
 
-def test_late_events_listed(spark, tmp_out):
+def _sale(time):
+    # A made-up sales message.
+    sale = {"timestamp": f"2024-01-01 {time}", "user_id": 1, "product_id": 1, "quantity": 1, "price": 1.0}
+    return (json.dumps(sale), dt.datetime(2024, 1, 1))
+
+
+LATE_CASE = ["10:01:00", "10:00:10", "10:00:20", "10:03:00", "10:02:00"]
+
+
+@pytest.mark.parametrize("drained_each_time, dropped", [(False, ["10:00:20"]), (True, ["10:00:10", "10:00:20", "10:02:00"])])
+def test_late_events_follow_the_counting_query(spark, tmp_out, drained_each_time, dropped):
+    """What is late depends on how the feed is drained; the list follows the counts."""
+    topic, metrics = FileTopic(spark, f"{tmp_out}/t", S.SALES_MESSAGE), []
+
+    def drain():
+        messages = topic.subscribe(files_per_trigger=1)
+        metrics.extend(S.count_windows(spark, messages, f"{tmp_out}/u", f"{tmp_out}/c1"))
+        S.store_arrivals(spark, topic.subscribe(files_per_trigger=1), f"{tmp_out}/a", f"{tmp_out}/c2")
+
+    for time in LATE_CASE:
+        topic.publish(spark.createDataFrame([_sale(time)], S.SALES_MESSAGE).coalesce(1))
+        if drained_each_time:
+            drain()
+        else:
+            sleep(0.05)  # so that the files' times differ
+    if not drained_each_time:
+        drain()
+    late = S.late_events(spark, f"{tmp_out}/a", metrics)
+    assert sorted(r["event_time"].strftime("%H:%M:%S") for r in late.collect()) == dropped
+    assert sum(m.rows_dropped_by_watermark for m in metrics) == 2 * len(dropped)
+
+
+def test_late_events_explain_the_missing_counts(spark, sf01, tmp_out):
+    metrics = streams._count_feed(spark, sf01, tmp_out, arrivals=True)
+    late = S.late_events(spark, f"{tmp_out}/arrivals", metrics)
+    missing = {r[0]: r[1] for r in late.select(F.explode("lost_windows").alias("w")).groupBy("w").count().collect()}
+    counted = {r["window_start"]: r["record_count"] for r in S.final_counts(spark, f"{tmp_out}/updates").collect()}
+    for r in feeds.sales_window_counts_batch(spark, sf01).collect():
+        assert counted.get(r["window_start"], 0) + missing.pop(r["window_start"], 0) == r["record_count"]
+    assert not missing
+
+
+def test_metrics_of_many_batches(spark, tmp_out):
+    """More micro-batches than Spark keeps reports of by default, and equal file times."""
     topic = FileTopic(spark, f"{tmp_out}/t", S.SALES_MESSAGE)
-    now = dt.datetime(2024, 1, 1)
+    rows = [_sale(f"10:{i // 60:02d}:{i % 60:02d}") for i in range(104)] + [("broken", dt.datetime(2024, 1, 1))]
+    topic.publish(spark.createDataFrame(spark.sparkContext.parallelize(rows, 105), S.SALES_MESSAGE))
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        metrics = S.count_windows(spark, topic.subscribe(files_per_trigger=1), f"{tmp_out}/u", f"{tmp_out}/c")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert len(metrics) > 100
+    assert sum(m.input_rows for m in metrics) == 105 and sum(m.undecodable_messages for m in metrics) == 1
+
+
+def test_replay_keeps_order_whatever_the_file_times(spark, tmp_out):
+    topic = FileTopic(spark, f"{tmp_out}/t", "place long, value string")
+    messages = spark.range(1, 101).selectExpr("id place", "string(id) value")
+    seen = []
+    for part in topic.replay(messages, "place", slice_messages=20):
+        for folder, _, names in os.walk(f"{tmp_out}/t"):
+            for name in names:
+                os.utime(os.path.join(folder, name), (1, 1))
+        query = topic.subscribe().writeStream.foreachBatch(lambda df, i: seen.append(sorted(r["place"] for r in df.collect())))
+        run_until_drained(query, f"{tmp_out}/c", spark)
+        assert part == len(seen) - 1
+    assert seen == [list(range(i, i + 20)) for i in range(1, 101, 20)]
+
+
+def test_latest_start_is_kept_over_a_restart(spark, tmp_out):
+    def tick(seq):
+        value = {"timestamp": f"2024-01-02 10:00:{seq:02d}", "company": "A", "close": 10.0**seq, "volume": 1.0, "seq": seq}
+        return spark.createDataFrame([("A", json.dumps(value), dt.datetime(2024, 1, 2))], K.TICK_MESSAGE)
+
+    topic, out, checkpoint = FileTopic(spark, f"{tmp_out}/t", K.TICK_MESSAGE), f"{tmp_out}/o", f"{tmp_out}/c"
+    topic.publish(tick(1))
+    K.detect_on_stream(topic, out, checkpoint)
+    topic.publish(tick(2))
+    topic.publish(tick(3))
+    K.detect_on_stream(topic, out, checkpoint)
+    topic.publish(tick(4).withColumn("value", F.lit("ping")))
+    topic.publish(tick(5))
+    metrics = K.detect_on_stream(topic, out, checkpoint)
+    # the first message is skipped, so the second has nothing before it
+    assert sorted((r["seq"], r["prev_close"]) for r in K.flagged(spark, out).collect()) == [(3, 100.0), (5, 1000.0)]
+    assert sum(m.undecodable_messages for m in metrics) == 1
+
 
-    def ev(t):
-        return (json.dumps({"timestamp": t, "user_id": 1, "product_id": 1, "quantity": 1, "price": 1.0}), now)
+def test_published_feeds_have_batches_of_ten_in_order(spark, sf001, tmp_out):
+    purchases = spark.read.parquet(f"{sf001}/purchase_log.parquet")
+    topic = FileTopic(spark, f"{tmp_out}/sales", streams.PUBLISHED_SALES)
+    manifest = streams.publish_sales(purchases, topic).orderBy("batch_no").collect()
+    sent = topic.spark.read.parquet(topic.path).orderBy("sent", "record_no").collect()
+    assert [(r["record_no"], r["batch_no"]) for r in sent] == [(i + 1, i // 10) for i in range(purchases.count())]
+    assert manifest[-1]["running_total"] == manifest[-1]["total_records"] == len(sent)
+    assert {r["record_count"] for r in manifest[:-1]} == {10}
 
-    topic.publish(spark.createDataFrame([ev("2024-01-01 10:00:00"), ev("2024-01-01 10:01:00")], S.SALES_MESSAGE), files=1)
-    topic.publish(spark.createDataFrame([ev("2024-01-01 10:00:50"), ev("2024-01-01 10:00:55")], S.SALES_MESSAGE), files=1)
-    topic.publish(spark.createDataFrame([ev("2024-01-01 10:00:10"), ev("2024-01-01 10:02:00")], S.SALES_MESSAGE), files=1)
-    late = S.late_events(spark, topic.subscribe(files_per_trigger=1), f"{tmp_out}/late", f"{tmp_out}/ck")
-    got = sorted(r["event_time"] for r in late.collect())
-    # Watermark before the third batch: 10:01:00 - 10 s; 10:00:10's windows end by 10:00:20.
-    assert got == [dt.datetime(2024, 1, 1, 10, 0, 10)]
-    run = S.count_windows(spark, topic.subscribe(files_per_trigger=1), f"{tmp_out}/u", f"{tmp_out}/ck2")
-    assert run.rows_dropped_by_watermark == 2
-    final = {r["window_start"]: r["record_count"] for r in S.final_counts(spark, f"{tmp_out}/u").collect()}
-    kept = [(0, 0), (1, 0), (0, 50), (0, 55), (2, 0)]  # every event but the late one
-    batch = {r["window_start"]: r["record_count"] for r in sliding_counts(
-        spark.createDataFrame([(dt.datetime(2024, 1, 1, 10, m, s),) for m, s in kept], "event_time timestamp")
-    ).collect()}
-    assert final == batch
+    ticks = spark.createDataFrame(
+        [(i, "Ünïted", dt.datetime(2024, 1, 2, 10, i), 5.0, 2.0) for i in range(25)],
+        "seq long, company string, timestamp timestamp, close double, volume double",
+    )
+    topic = FileTopic(spark, f"{tmp_out}/ticks", streams.PUBLISHED_TICKS)
+    manifest = streams.publish_ticks(ticks, topic).orderBy("batch_no").collect()
+    assert [(r["record_count"], r["running_total"]) for r in manifest] == [(10, 10), (10, 20), (5, 25)]
 
 
-def test_sales_late_drops_job(spark, sf001):
-    late = streams.sales_late_drops(spark, sf001)
-    decoded = feeds.decode_sales_feed(spark, sf001).count()
-    assert late.count() <= decoded
+@pytest.mark.parametrize("job", ["sales_window_counts", "sales_late_drops", "sales_stream_metrics", "stream_tick_anomalies"])
+def test_empty_feeds(spark, tmp_out, job):
+    for name, schema in (("sales_feed", S.SALES_MESSAGE), ("tick_feed", K.TICK_MESSAGE)):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_out}/{name}.parquet")
+    rows = getattr(streams, job)(spark, tmp_out).collect()
+    assert job == "sales_stream_metrics" or rows == []
 
 
 def test_late_records_are_the_repeats(spark, sf01):
@@ -167,11 +255,11 @@ def test_sales_stream_restart_neither_loses_nor_double_counts(spark, tmp_out):
         (json.dumps({"timestamp": t.strftime("%Y-%m-%d %H:%M:%S"), "user_id": 1, "product_id": 2, "quantity": 1, "price": 2.5}), now)
         for t in events
     ]
-    topic.publish(spark.createDataFrame(rows[:20], S.SALES_MESSAGE), files=1)
+    topic.publish(spark.createDataFrame(rows[:20], S.SALES_MESSAGE))
     updates, ck = f"{tmp_out}/u", f"{tmp_out}/ck"
-    S.count_windows(spark, topic.subscribe(files_per_trigger=1), updates, ck)
-    topic.publish(spark.createDataFrame(rows[20:], S.SALES_MESSAGE), files=1)
-    S.count_windows(spark, topic.subscribe(files_per_trigger=1), updates, ck)
+    S.count_windows(spark, topic.subscribe(), updates, ck)
+    topic.publish(spark.createDataFrame(rows[20:], S.SALES_MESSAGE))
+    S.count_windows(spark, topic.subscribe(), updates, ck)
     final = {r["window_start"]: r["record_count"] for r in S.final_counts(spark, updates).collect()}
     expected = {
         r["window_start"]: r["record_count"]
@@ -188,7 +276,7 @@ def test_live_window_counts_on_a_trigger(spark, tmp_out):
         (json.dumps({"timestamp": f"2024-01-01 10:00:{s:02d}", "user_id": 1, "product_id": 1, "quantity": 1, "price": 1.0}), now)
         for s in (1, 5, 12)
     ]
-    topic.publish(spark.createDataFrame(rows, S.SALES_MESSAGE), files=1)
+    topic.publish(spark.createDataFrame(rows, S.SALES_MESSAGE))
     query = S.count_windows(spark, topic.subscribe(), f"{tmp_out}/u", f"{tmp_out}/ck", every="1 second")
     try:
         query.processAllAvailable()

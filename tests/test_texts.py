@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sluice.functions.lines import WIDE_LINE_END, count_lines, split_lines
 from sluice.operators import texts as X
 from sluice.sources.texts import read_text_objects
-from sluice.streaming.files import write_arrival_reports, write_notified_counts
+from sluice.streaming.files import read_reports, write_arrival_reports, write_notified_counts
 from sluice.streaming.topics import FileTopic
 
 CASES = [
@@ -69,13 +69,16 @@ def test_arrival_reports_skip_own_results(spark):
 def test_arrival_stream_survives_restart(spark, tmp_out):
     landing = FileTopic(spark, f"{tmp_out}/landing", "path string, content string")
     objects = _objects(spark)
-    landing.publish(objects.limit(2), files=1)
-    out, ck = f"{tmp_out}/out", f"{tmp_out}/ck"
-    write_arrival_reports(landing.subscribe(), out, ck)
-    landing.publish(objects.subtract(objects.limit(2)), files=1)
-    write_arrival_reports(landing.subscribe(), out, ck)  # restart from the checkpoint
-    paths = sorted(r["path"] for r in spark.read.parquet(out).collect())
-    assert paths == sorted(r["path"] for r in X.arrival_reports(objects).collect())
+    landing.publish(objects.limit(2))
+    store, out, ck = f"{tmp_out}/store", f"{tmp_out}/out", f"{tmp_out}/ck"
+    write_arrival_reports(landing.subscribe(), store, out, ck)
+    landing.publish(objects.subtract(objects.limit(2)))
+    write_arrival_reports(landing.subscribe(), store, out, ck)  # restart from the checkpoint
+    reports = read_reports(spark, out).collect()
+    assert sorted(r["path"] for r in reports) == sorted(r["path"] for r in X.arrival_reports(objects).collect())
+    for r in reports:
+        with open(f"{store}/{r['result_path']}", encoding="utf-8") as file:
+            assert file.read() == r["message"]
 
 
 def test_notifications_resolve_and_report_missing(spark, tmp_out):
