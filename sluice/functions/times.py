@@ -48,8 +48,9 @@ def strip_space(text: Column | str) -> Column:
 
 
 def parse_click_time(text: Column | str) -> Column:
-    """Click time: surrounding white space ignored, then CLICK_LAYOUTS."""
-    return parse_time_any(strip_space(text), CLICK_LAYOUTS)
+    """Click time: surrounding white space ignored, then CLICK_LAYOUTS. Digits of a
+    fraction beyond the ninth, which no layout has, are dropped."""
+    return parse_time_any(F.regexp_replace(strip_space(text), r"(:\d{2}\.\d{9})\d+$", "$1"), CLICK_LAYOUTS)
 
 
 def parse_tick_time(text: Column | str) -> Column:

@@ -21,3 +21,16 @@ def click_histogram(clicks: DataFrame, ts: str = "timestamp") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy("time_interval")
     )
+
+
+def daily_users(clicks: DataFrame, ts: str = "timestamp") -> DataFrame:
+    """Clicks, distinct users and first-time users per day; unreadable times are left
+    out. A user is new on the first day with a readable click of theirs."""
+    day = F.to_date(parse_click_time(ts)).alias("click_date")
+    visits = clicks.select("id", day).where("click_date is not null").groupBy("click_date", "id").count()
+    first = visits.groupBy("id").agg(F.min("click_date").alias("click_date"))
+    arrivals = first.groupBy("click_date").agg(F.count("*").alias("new_users"))
+    days = visits.groupBy("click_date").agg(F.sum("count").alias("clicks"), F.count("id").alias("users"))
+    return days.join(arrivals, "click_date", "left").select(
+        "click_date", "clicks", "users", F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users")
+    )

@@ -205,3 +205,25 @@ def change_set_issues(changes: DataFrame, set_col: str = "batch_date", key: str
         .select(set_col, F.lit(None).cast("string").alias(key), "changes", F.lit(None).cast("bigint").alias("kept_change_seq"))
     )
     return repeated.unionByName(unnamed)
+
+
+def repair_history(dimension: DataFrame) -> DataFrame:
+    """End each version of a name where the next one starts, if it ends later or never;
+    ``repaired`` tells where that changed an end date.
+
+    Versions follow each other by start date, then ``idx``. Rows without a name or a
+    start date are no versions and stay as they are. The next version is found by its
+    number in one order over all names, so a name with very many versions is spread.
+    """
+    version = F.col("name").isNotNull() & F.col("start_date").isNotNull()
+    placed = number_rows(dimension.where(version), ["name", "start_date", "idx"], "place")
+    following = placed.select(
+        (F.col("place") - 1).alias("place"), F.col("name").alias("next_name"), F.col("start_date").alias("next_start")
+    )
+    cut = (F.col("name") == F.col("next_name")) & (F.col("end_date").isNull() | (F.col("end_date") > F.col("next_start")))
+    repaired = F.coalesce(cut, F.lit(False))
+    versions = placed.join(following, "place", "left").withColumns(
+        {"end_date": F.when(repaired, F.col("next_start")).otherwise(F.col("end_date")), "repaired": repaired}
+    )
+    others = dimension.where(~version).withColumn("repaired", F.lit(False))
+    return versions.select(*DIM_COLUMNS, "repaired").unionByName(others.select(*DIM_COLUMNS, "repaired"))

@@ -30,13 +30,23 @@ def pixel_columns(n: int = PIXELS) -> list[str]:
     return [f"pixel{i}" for i in range(1, n + 1)]
 
 
+def packed_pixels(pixels: DataFrame, n_pixels: int = PIXELS) -> DataFrame:
+    """Images with their pixels packed in order."""
+    return pixels.select(
+        F.col("image_id").cast("bigint").alias("image_id"),
+        F.array(*[F.col(c).cast("int") for c in pixel_columns(n_pixels)]).alias("features"),
+    )
+
+
+def unlabelled(pixels: DataFrame, labels: DataFrame, n_pixels: int = PIXELS) -> DataFrame:
+    """Images without a label, or with a null one, with their pixels packed."""
+    return packed_pixels(pixels, n_pixels).join(labels.where("target is not null").select("image_id"), "image_id", "left_anti")
+
+
 def training_table(pixels: DataFrame, labels: DataFrame, n_pixels: int = PIXELS) -> DataFrame:
     """Images paired with their labels on ``image_id``; rows with a null
     target or any null pixel are left out; pixels packed in order."""
-    packed = pixels.select(
-        F.col("image_id").cast("bigint").alias("image_id"),
-        F.array(*[F.col(c).cast("int") for c in pixel_columns(n_pixels)]).alias("features"),
-    ).filter(F.forall("features", lambda x: x.isNotNull()))
+    packed = packed_pixels(pixels, n_pixels).filter(F.forall("features", lambda x: x.isNotNull()))
     targets = labels.select(F.col("image_id").cast("bigint").alias("image_id"), F.col("target").cast("int").alias("target"))
     return packed.join(targets.filter(F.col("target").isNotNull()), "image_id").select("image_id", "target", "features")
 

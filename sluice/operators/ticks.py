@@ -254,3 +254,21 @@ def date_gaps(prepared: DataFrame, key: str = "company", ts: str = "timestamp")
             (F.datediff("day", "prev_day") - 1).cast("int").alias("missing_days"),
         )
     )
+
+
+def daily_bars(prepared: DataFrame) -> DataFrame:
+    """One price and volume bar per company and day, from ticks with a time. The first
+    and last tick of a day go by time, then ``seq``."""
+    place = F.struct("timestamp", "seq")
+    return (
+        prepared.where("timestamp is not null")
+        .groupBy("company", F.to_date("timestamp").alias("trade_date"))
+        .agg(
+            F.min_by("open", place).alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", place).alias("close"),
+            F.sum("volume").alias("volume"),
+            F.count("*").alias("ticks"),
+        )
+    )

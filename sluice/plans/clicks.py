@@ -1,10 +1,11 @@
-"""Click histogram by six-hour slot of the day."""
+"""Click activity by time of day and by day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators.clicks import click_histogram as histogram
+from sluice.operators.clicks import daily_users
 from sluice.session import use_utc
 from sluice.sources.csv import read_csv, write_tsv_report
 from sluice.sources.tables import read_table
@@ -16,6 +17,12 @@ def click_histogram(spark: SparkSession, root: str) -> DataFrame:
     return histogram(read_table(spark, root, "click_log"))
 
 
+def click_daily_users(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks, users and first-time users per day over the whole click log."""
+    use_utc(spark)
+    return daily_users(read_table(spark, root, "click_log"))
+
+
 def click_histogram_job(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
     """Read the click CSV (header, all text), write the histogram as one
     tab-separated file with a header row in slot order, and return it."""

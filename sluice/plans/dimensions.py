@@ -167,3 +167,11 @@ def _is_complete(spark: SparkSession, path: str) -> bool:
     except AnalysisException:
         return False
     return True
+
+
+def scd2_repair_history(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension with overlapping versions cut, written to a new location."""
+    path = scratch_dir(spark, "repaired-history")
+    repaired = D.repair_history(D.parse_dimension(_dim(spark, root)))
+    repaired.write.parquet(path)
+    return spark.read.schema(repaired.schema).parquet(path)

@@ -3,7 +3,6 @@ depth tuning, the whole training job and the holdout score."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,8 @@ def split_train_test(spark: SparkSession, root: str) -> DataFrame:
 
 def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     table = L.to_vectors(L.with_split(digit_training_table(spark, root)))
-    return table.filter(F.col("split") == "train"), table.filter(F.col("split") == "test")
+    columns = ["image_id", "target", "vector"]
+    return table.filter(F.col("split") == "train").select(*columns), table.filter(F.col("split") == "test").select(*columns)
 
 
 PREDICTIONS = "image_id bigint, target int, prediction int"
@@ -55,20 +55,14 @@ def tune_tree_depth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_classifier_job(spark: SparkSession, root: str, model_path: str):
-    """Pair, split, tune the depth, refit the winner on the whole train side,
+    """Pair, split, tune the depth with the winner refitted on the whole train side,
     save the fitted pipeline (label indexing included) at ``model_path`` and
     return (model, parameter table, test side); the model is None when no
     complete labelled training image exists."""
     train, test = _sides(spark, root)
     if train.isEmpty():
         return None, spark.createDataFrame([], PARAMS), test
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        best = next(d for d, _, is_best in L.depth_scores(L.tune_depth(train)) if is_best)
-        pipeline, _ = L.tree_pipeline(depth=best)
-        model = pipeline.fit(train)
-    finally:
-        train.unpersist()
+    model = L.tune_depth(train).bestModel  # refitted on the whole train side
     model.write().save(model_path)
     params = spark.createDataFrame(L.tree_params(model), PARAMS)
     return model, params, test
@@ -98,3 +92,16 @@ def score_holdout(spark: SparkSession, root: str) -> DataFrame:
     if model is None:
         return spark.createDataFrame([(test.count(), None)], "test_rows bigint, weighted_precision double")
     return score_with_model(model, test)
+
+
+def label_new_images(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted targets of the images without a label, from the tuned model. Images
+    with a missing pixel have none."""
+    pixels, labels = read_table(spark, root, "digit_pixels"), read_table(spark, root, "digit_labels")
+    model, _, _ = train_classifier_job(spark, root, scratch_dir(spark, "digit-model"))
+    new = L.unlabelled(pixels, labels)
+    if model is None:
+        return new.select("image_id", F.lit(None).cast("int").alias("prediction"))
+    whole = F.forall("features", lambda x: x.isNotNull())
+    predicted = L.predict_targets(model, new.where(whole)).select("image_id", "prediction")
+    return predicted.unionByName(new.where(~whole).select("image_id", F.lit(None).cast("int").alias("prediction")))

@@ -43,7 +43,3 @@ def use_utc(spark: SparkSession) -> None:
     """Wall-clock times in the data are UTC; parse and render them in UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

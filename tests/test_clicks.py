@@ -10,6 +10,7 @@ def test_slots_and_invalid_times(spark):
         ("u1", "2024-01-01 05:59:59", None),
         ("u2", "2024-01-01T06:00:00", None),
         ("u3", " 2024-01-01 11:59:59.250 ", None),
+        ("u3", "2024-01-01 11:59:59.123456789012", None),
         ("u4", "2024-01-01", None),  # bare date is midnight
         ("u5", "2024-01-01 12:00:00", None),
         ("u6", "2024-01-01 18:00:00", None),
@@ -25,7 +26,7 @@ def test_slots_and_invalid_times(spark):
     got = [tuple(r) for r in click_histogram(df).collect()]
     assert got == [
         ("00-06", 3),
-        ("06-12", 2),
+        ("06-12", 3),
         ("12-18", 1),
         ("18-24", 2),
         ("Invalid timestamp", 6),
