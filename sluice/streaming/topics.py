@@ -23,7 +23,7 @@ from sluice.sources.folders import child_names
 
 #: A replay has slices of at most so many messages, and at least so many slices,
 #: so that state passes from one micro-batch to the next. No message is left out.
-SLICE_MESSAGES, LEAST_SLICES = 1_000_000, 4
+SLICE_MESSAGES, LEAST_SLICES = 1_000_000, 2
 
 
 class FileTopic:
