@@ -1,14 +1,14 @@
 """Byte-level BPE encoding and decoding with padded numpy matrices.
 
 A split pattern cuts a text into pieces, each encoded on its own. The distinct
-pieces of an Arrow batch are laid out as rows of token ids in matrices, one for
+pieces of a few megabytes of text are laid out as rows of token ids in matrices, one for
 each range of lengths. In every round each row merges its leftmost pair of
 lowest rank, found through a hash table of all mergeable pairs, and closes the
 gap; rows without a mergeable pair are done and leave the matrix. Pieces longer
 than the widest matrix, such as unbroken runs of many thousand letters, go
 through a heap of pairs with the same merge order.
 
-Work and memory follow the distinct pieces of a batch, whatever the table's size.
+Memory follows those pieces, whatever the table's size.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from sluice.llm.gather import Numbering, gather, offsets
+from sluice.llm.gather import Numbering, gather, offsets, slices
 from sluice.llm.texts import whole_text
 from sluice.sources.tables import read_table
 
@@ -206,6 +206,24 @@ def _shared_ranks(spark: SparkSession, rank_file: str):
         return spark.sparkContext.broadcast(file.read())
 
 
+def encode_batch(texts: pa.Array, codec: BytePairCodec, pattern: str = SPLIT_PATTERN) -> pa.ListArray:
+    """The token ids of each text, a few megabytes of text at a time."""
+    split, found = regex.compile(pattern).findall, []
+    for part in slices(texts):
+        numbers = Numbering()
+        rows = [numbers.of(split(text.as_py() or "")) for text in part]
+        ids, starts = codec.encode_pieces([piece.encode() for piece in numbers])
+        found += [gather(ids, starts, row) for row in rows]
+    ends = offsets(np.array([len(x) for x in found], np.int64)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+
+
+def decode_batch(ids: pa.Array, codec: BytePairCodec) -> pa.Array:
+    """The bytes that each row of ids stands for; null ids give no bytes."""
+    rows = (x.values.to_numpy(zero_copy_only=False) if x.is_valid else np.empty(0, np.int32) for x in ids)
+    return pa.array((codec.decode(row) for row in rows), pa.binary())
+
+
 def encoder(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
     """A column function from a text to its token ids (``array<int>``).
 
@@ -216,26 +234,18 @@ def encoder(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        split, numbers = regex.compile(pattern).findall, Numbering()
-        rows = [numbers.of(split(text.as_py() or "")) for text in texts]
-        ids, starts = _codec(ranks.value).encode_pieces([piece.encode() for piece in numbers])
-        found = [gather(ids, starts, row) for row in rows]
-        ends = offsets(np.array([len(x) for x in found], np.int64)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([ids[:0], *found])))
+        return encode_batch(texts, _codec(ranks.value), pattern)
 
     return encode
 
 
 def decoder(spark: SparkSession, rank_file: str):
-    """A column function from token ids to the bytes they stand for; null ids
-    give no bytes."""
+    """A column function from token ids to the bytes they stand for."""
     ranks = _shared_ranks(spark, rank_file)
 
     @arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(ranks.value)
-        rows = (x.values.to_numpy(zero_copy_only=False) if x.is_valid else np.empty(0, np.int32) for x in ids)
-        return pa.array([codec.decode(row) for row in rows], pa.binary())
+        return decode_batch(ids, _codec(ranks.value))
 
     return decode
 
@@ -246,10 +256,19 @@ def ids_digest(ids: Column) -> Column:
 
 
 def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Add ``ids`` and ``decoded``, the bytes decoded from them, to the rows."""
-    spark = docs.sparkSession
-    encode, decode = encoder(spark, rank_file), decoder(spark, rank_file)
-    return docs.withColumn("ids", encode(whole_text(F.col("text")))).withColumn("decoded", decode("ids"))
+    """Add ``ids`` and ``decoded``, the bytes decoded from them, to the rows; columns of
+    those names are replaced. One function makes both, as Spark would encode a text
+    again for a decoder that follows the encoder."""
+    ranks = _shared_ranks(docs.sparkSession, rank_file)
+
+    @arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(ranks.value)
+        ids = encode_batch(texts, codec)
+        return pa.StructArray.from_arrays([ids, decode_batch(ids, codec)], ["ids", "decoded"])
+
+    made = both(whole_text(F.col("text")))
+    return docs.withColumns({"ids": made["ids"], "decoded": made["decoded"]})
 
 
 def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

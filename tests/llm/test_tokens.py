@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sluice.llm.byte_pairs import RANK_FILE, SPLIT_PATTERN, BytePairCodec, parse_ranks, round_trip
+from sluice.llm.byte_pairs import RANK_FILE, SPLIT_PATTERN, BytePairCodec, decoder, encoder, parse_ranks, round_trip
 from sluice.llm.token_counts import TOKENIZER_FILE, count_batch, count_tokens
 
 from .conftest import ODD_ROWS
@@ -51,12 +51,14 @@ def test_long_pieces(codec, library, text):
     assert encoded(codec, text) == library.encode_ordinary(text)
 
 
-def test_round_trip_of_odd_rows(odd_docs, no_docs, library):
+def test_round_trip_of_odd_rows(spark, odd_docs, no_docs, library):
     path = os.path.join(FOLDER, RANK_FILE)
     rows = round_trip(odd_docs, path).collect()
     assert [r.ids for r in rows] == [library.encode_ordinary(text or "") for _, text, _ in ODD_ROWS]
     assert [bytes(r.decoded).decode() for r in rows] == [text or "" for _, text, _ in ODD_ROWS]
     assert round_trip(no_docs, path).count() == 0
+    ids = odd_docs.select(encoder(spark, path)("text").alias("ids"))
+    assert [bytes(r[0]).decode() for r in ids.select(decoder(spark, path)("ids")).collect()] == [t or "" for _, t, _ in ODD_ROWS]
 
 
 @settings(max_examples=300, deadline=None)
