@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from sluice.llm.gather import Numbering, gather, offsets, slices
 from sluice.llm.texts import whole_text
@@ -260,15 +261,19 @@ def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
     those names are replaced. One function makes both, as Spark would encode a text
     again for a decoder that follows the encoder."""
     ranks = _shared_ranks(docs.sparkSession, rank_file)
+    kept = docs.select(*(c for c in docs.columns if c.lower() not in ("ids", "decoded")))
+    place = kept.columns.index("text")
+    schema = StructType([*kept.schema.fields]).add("ids", ArrayType(IntegerType())).add("decoded", BinaryType())
 
-    @arrow_udf("struct<ids: array<int>, decoded: binary>")
-    def both(texts: pa.Array) -> pa.Array:
+    def both(batches):
         codec = _codec(ranks.value)
-        ids = encode_batch(texts, codec)
-        return pa.StructArray.from_arrays([ids, decode_batch(ids, codec)], ["ids", "decoded"])
+        for batch in batches:
+            for part in slices(batch.column(place)):
+                own, batch = batch.slice(0, len(part)), batch.slice(len(part))
+                ids = encode_batch(part, codec)
+                yield pa.RecordBatch.from_arrays([*own.columns, ids, decode_batch(ids, codec)], schema.names)
 
-    made = both(whole_text(F.col("text")))
-    return docs.withColumns({"ids": made["ids"], "decoded": made["decoded"]})
+    return kept.mapInArrow(both, schema)
 
 
 def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
