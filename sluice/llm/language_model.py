@@ -36,6 +36,8 @@ from sluice.sources.tables import read_table
 WORD_BITS = 20
 MAX_WORDS, MAX_PAIRS = (1 << WORD_BITS) - 2, 1 << 20
 MIN_PAIR_COUNT, GOOD_TURING_UPTO = 2, 5
+#: Text that a task works on at a time; its tokens take some thirty times the room.
+SLICE_BYTES = 4 << 20
 #: Words are known by 62 bits of their hash. Above them is the end token, and
 #: above all pairs are the keys of whole texts; rare words have negative keys.
 HASH_MASK, END = (1 << 62) - 1, 1 << 62
@@ -145,7 +147,7 @@ def _counted(texts: DataFrame, keys, name: str) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in keys(part)], ["key", "n"])
 
     return texts.mapInArrow(count, "key long, n long").groupBy(F.col("key").alias(name)).agg(F.sum("n").alias("n"))
@@ -254,7 +256,7 @@ def score_texts(docs: DataFrame, tables: KatzTables, id_col: str = "doc_id", tex
         is_known = np.append(np.ones(model.rare, np.int64), [0, model.counts[model.end] > 0])
         for batch in batches:
             ids = batch.column(0)
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), SLICE_BYTES):
                 hashes, numbers, starts = read_tokens(texts)
                 tokens = model.numbers(hashes)[numbers]
                 pairs = model.pair_keys(tokens)
