@@ -6,14 +6,17 @@ weight that makes the probabilities after each word sum to one. As Katz proposes
 pairs seen once count as unseen. Each text ends with an end token, which also
 stands before the first word.
 
-The model has the most frequent words, up to ``MAX_WORDS``; all rarer ones share
-one class, and each has an equal part of the class's probability. So everything
-kept by word has a fixed bound and can go to every task. Counts by pair have no
-bound: they lie in Parquet tables and are joined. The most frequent pairs, up to
-``MAX_PAIRS``, are scored without a join, so no frequent pair gathers in one task.
-
-A task adds up what each text has without any counted pair. The join then adds,
-for each counted pair, the difference that it makes.
+Every word has its own probability. Words never seen share that of the words seen
+once, split evenly over an estimate of how many there are.
+
+The most frequent words, up to ``MAX_WORDS``, go to every task, and so do the most
+frequent pairs, up to ``MAX_PAIRS``; so no frequent word or pair gathers in one
+task. Rarer words and pairs have no bound: they lie in Parquet tables and are
+joined. Both sizes only decide where a figure is found, not what it is.
+
+A task adds up what each text has if all its rarer words are unseen and no pair is
+counted. The join then adds, for each rarer word and counted pair, the difference
+that it makes.
 """
 
 from __future__ import annotations
@@ -24,7 +27,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -41,6 +45,10 @@ SLICE_BYTES = 4 << 20
 #: Words are known by 62 bits of their hash. Above them is the end token, and
 #: above all pairs are the keys of whole texts; rare words have negative keys.
 HASH_MASK, END = (1 << 62) - 1, 1 << 62
+#: Pairs with a rare word have keys of 61 mixed bits, above those of other pairs.
+RARE_PAIR, MIXER = 1 << 61, 0x1E3779B97F4A7C15
+#: Blocks of 64 bits that tell which rare words may have been seen more than once.
+BLOCKS = 1 << 20
 
 
 def read_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,16 +82,17 @@ def discounts(counts_of_counts: dict[int, int], upto: int = GOOD_TURING_UPTO) ->
 class BackoffModel:
     """What the model keeps by word, and the most frequent pairs.
 
-    A word's number is its place in ``words``, sorted hashes; then come the rare
-    words' class and the end token.
+    A word's number is its place in ``words``, sorted hashes; then come the number
+    of all words that are rare or unseen, and the end token.
     """
 
     words: np.ndarray
     counts: np.ndarray
-    rare_types: int
     total: int
     types: int
     singles: int
+    doubles: int
+    repeated: np.ndarray
     rates: np.ndarray | None = None
     weights: np.ndarray | None = None
     pairs: np.ndarray | None = None
@@ -93,9 +102,12 @@ class BackoffModel:
         self.rare, self.end = len(self.words), len(self.words) + 1
         # the chance of words never seen is that of words seen once
         shares = self.counts.astype(float)
-        shares[self.rare] += self.singles + 1
+        shares[self.rare] = self.singles + 1
         shares[self.end] = max(1, shares[self.end])
-        self.chances = shares / shares.sum()
+        self.mass = self.total - self.counts[self.end] + shares[self.end] + shares[self.rare]
+        self.chances = shares / self.mass
+        # Chao's estimate, but no unseen word is likelier than one seen once
+        self.unseen_types = max(self.singles + 1, self.singles * (self.singles - 1) / (2 * (self.doubles + 1)))
         self.weights = np.zeros(len(shares)) if self.weights is None else self.weights
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
@@ -109,15 +121,31 @@ class BackoffModel:
         before[:1] = self.end
         return before.astype(np.int64) << WORD_BITS | tokens
 
+    def rare_pairs(self, hashes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which pairs of the tokens, numbers of ``hashes``, have a rare word; and the
+        places of those that can have been seen more than once, as their words have;
+        and the keys of the hashes: a rare word's own, or the word's number."""
+        numbers = self.numbers(hashes)
+        rare = numbers == self.rare
+        repeated = ~rare | (self.repeated[(hashes >> 6) % BLOCKS] >> (hashes & 63) & 1 > 0)
+        either = rare[tokens] | rare[np.roll(tokens, 1)]
+        can = either & repeated[tokens] & repeated[np.roll(tokens, 1)]
+        return either, np.flatnonzero(can), np.where(rare, -hashes - 1, numbers)
+
+    def discounted(self, n: np.ndarray) -> np.ndarray:
+        return n * self.rates[np.minimum(n, len(self.rates) - 1)]
+
     def shares(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
         """Discounted shares of pairs among those with the same first word. One is
         added to the first word's count, so that some probability is always left."""
-        return n * self.rates[np.minimum(n, len(self.rates) - 1)] / (self.counts[pairs >> WORD_BITS] + 1)
+        return self.discounted(n) / (self.counts[pairs >> WORD_BITS] + 1)
 
     def backed_off(self, pairs: np.ndarray) -> np.ndarray:
         """log10 of the probability of pairs that count as unseen."""
-        before, word = pairs >> WORD_BITS, pairs & ((1 << WORD_BITS) - 1)
-        return self.weights[before] + np.log10(self.chances)[word]
+        score = self.chances[pairs & ((1 << WORD_BITS) - 1)]
+        np.log10(score, out=score)
+        score += self.weights[pairs >> WORD_BITS]
+        return score
 
     def gain(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
         """What a pair's own count adds to log10 of its backed-off probability."""
@@ -127,6 +155,11 @@ class BackoffModel:
         return np.log10((counts + 0.5) / (self.total + 0.5 * (self.types + 1)))
 
 
+def mixed_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The keys of pairs with a rare word, from the keys of their words."""
+    return (before * np.int64(MIXER) + word) & (RARE_PAIR - 1) | RARE_PAIR
+
+
 def _cutoff(histogram: list[tuple[int, int]], most: int) -> int:
     """The smallest count such that at most ``most`` keys have it or more."""
     kept, cut = 0, 1 << 62
@@ -142,38 +175,91 @@ def _histogram(table: DataFrame) -> list[tuple[int, int]]:
     return [tuple(row) for row in table.groupBy("n").count().collect()]
 
 
-def _counted(texts: DataFrame, keys, name: str) -> DataFrame:
+def _counted(texts: DataFrame, keys, *names: str) -> DataFrame:
     """Sum the counts that ``keys`` finds in a few texts at a time."""
 
     def count(batches):
         for batch in batches:
             for part in slices(batch.column(0), SLICE_BYTES):
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in keys(part)], ["key", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in keys(part)], [*names, "n"])
+
+    schema = ", ".join(f"{name} long" for name in (*names, "n"))
+    return texts.mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
-    return texts.mapInArrow(count, "key long, n long").groupBy(F.col("key").alias(name)).agg(F.sum("n").alias("n"))
 
+def _repeated(rare: DataFrame) -> np.ndarray:
+    """A bit for each rare word seen more than once. Words can share a bit."""
+    bit = F.expr("shiftleft(1L, cast(word & 63 as int))")
+    block = F.shiftright("word", 6) % BLOCKS
+    rows = rare.where("n > 1").groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(BLOCKS, np.int64)
+    bits[rows["block"].to_numpy()] = rows["bits"].to_numpy()
+    return bits
 
-def _weigh(model: BackoffModel, pairs: DataFrame) -> np.ndarray:
+
+def _weigh(shared: Broadcast, pairs: DataFrame, rare_pairs: DataFrame) -> np.ndarray:
     """log10 of the back-off weight after each word: the probability that its counted
     pairs leave, over what their second words have by themselves."""
-    shared = pairs.sparkSession.sparkContext.broadcast(model)
+    model = shared.value
 
     def held(batches):
         own = shared.value
         for batch in batches:
             pair, n = (batch.column(i).to_numpy() for i in (0, 1))
             before, at = np.unique(pair >> WORD_BITS, return_inverse=True)
-            sums = np.bincount(at, own.shares(pair, n)), np.bincount(at, own.chances[pair & ((1 << WORD_BITS) - 1)])
+            sums = np.bincount(at, own.discounted(n)), np.bincount(at, own.chances[pair & ((1 << WORD_BITS) - 1)])
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before, *sums)], ["before", "held", "backed"])
 
-    sums = pairs.select("pair", "n").mapInArrow(held, "before long, held double, backed double").groupBy("before")
+    sums = pairs.select("pair", "n").mapInArrow(held, "before long, held double, backed double")
+    sums = sums.union(rare_pairs.where("before >= 0").select("before", "held", "chance")).groupBy("before")
     rows = sums.agg(F.sum("held").alias("held"), F.sum("backed").alias("backed")).toArrow()
-    weights = np.zeros(len(model.counts))
+    before, weights = rows["before"].to_numpy(), np.zeros(len(model.counts))
     left = np.maximum(1 - rows["backed"].to_numpy(), 1e-12)
-    weights[rows["before"].to_numpy()] = np.log10((1 - rows["held"].to_numpy()) / left)
+    weights[before] = np.log10((1 - rows["held"].to_numpy() / (model.counts[before] + 1)) / left)
     return weights
 
 
+def _with_chances(shared: Broadcast, pairs: DataFrame, rare: DataFrame) -> DataFrame:
+    """Counted pairs with a rare word: ``key, before, held, chance``, the discounted
+    count and the second word's own probability."""
+
+    def weighed(batches):
+        own = shared.value
+        for batch in batches:
+            before, word, n, seen = (batch.column(i).to_numpy() for i in range(4))
+            chance = np.where(word < 0, seen / own.mass, own.chances[np.maximum(word, 0)])
+            columns = mixed_keys(before, word), before, own.discounted(n), chance
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "before", "held", "chance"])
+
+    # frequent words are not looked up: their pairs are spread by keys that no rare word has
+    spread = F.xxhash64("pair", "word").bitwiseAND(F.lit(HASH_MASK))
+    sought = pairs.withColumn("sought", F.when(F.col("word") < 0, F.col("word")).otherwise(spread))
+    seen = rare.where("n > 1").select((-F.col("word") - 1).alias("sought"), F.col("n").alias("seen"))
+    joined = sought.join(seen, "sought", "left").select("pair", "word", "n", F.coalesce("seen", F.lit(0).cast("long")))
+    return joined.mapInArrow(weighed, "key long, before long, held double, chance double")
+
+
+def _rare_rows(model: BackoffModel, rare: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What each rare word adds to a text, and each counted pair that starts with one."""
+    after = pairs.where("before < 0").groupBy((-F.col("before") - 1).alias("word"))
+    after = after.agg(
+        F.sum("held").alias("held"), F.sum("chance").alias("backed"), F.collect_list(F.struct("key", "held", "chance")).alias("pairs")
+    )
+    left = (1 - F.col("held") / (F.col("n") + 1)) / F.greatest(1 - F.col("backed"), F.lit(1e-12))
+    words = rare.join(after, "word", "left").withColumn("weight", F.coalesce(F.log10(left), F.lit(0.0)))
+    unseen = float(model.chances[model.rare] / model.unseen_types)
+
+    def row(key: Column, known: int, base: Column, gain: Column) -> Column:
+        return F.struct(key.alias("key"), F.lit(known).alias("known"), base.alias("base"), gain.alias("gain"))
+
+    own = row(-F.col("word") - 1, 1, F.log10(2 * F.col("n") + 1), F.log10(F.col("n") / F.lit(float(model.mass)) / F.lit(unseen)) + F.col("weight"))
+    counted = F.transform(
+        F.coalesce("pairs", F.array()),
+        lambda p: row(p["key"], 0, F.lit(0.0), F.log10(p["held"] / (F.col("n") + 1) / p["chance"]) - F.col("weight")),
+    )
+    return words.select(F.inline(F.concat(F.array(own), counted)))
+
+
 @dataclass
 class KatzTables:
     """The model, and a table of what each word or pair that it does not hold adds to
@@ -186,7 +272,7 @@ class KatzTables:
 def learn_language(texts: DataFrame, max_words: int = MAX_WORDS, max_pairs: int = MAX_PAIRS) -> KatzTables:
     """Count words and pairs over all rows of ``texts (text binary)``.
 
-    ``max_pairs`` only decides which pairs are scored without a join.
+    ``max_words`` and ``max_pairs`` only decide what is scored without a join.
     """
     sc = texts.sparkSession.sparkContext
 
@@ -198,29 +284,42 @@ def learn_language(texts: DataFrame, max_words: int = MAX_WORDS, max_pairs: int
     histogram = _histogram(counted.where(F.col("word") != END))
     cut = _cutoff(histogram, max_words)
     kept = counted.where((F.col("n") >= cut) | (F.col("word") == END)).toArrow().sort_by("word")
+    rare = counted.where((F.col("n") < cut) & (F.col("word") != END))
     hashes, counts = kept["word"].to_numpy(), kept["n"].to_numpy()
-    rare = [(n, keys) for n, keys in histogram if n < cut]
     ends = int(counts[hashes == END].sum())
     model = BackoffModel(
         words=hashes[hashes != END],
-        counts=np.concatenate([counts[hashes != END], [sum(n * keys for n, keys in rare), ends]]),
-        rare_types=sum(keys for _, keys in rare),
+        counts=np.concatenate([counts[hashes != END], [0, ends]]),
         total=sum(n * keys for n, keys in histogram) + ends,
         types=sum(keys for _, keys in histogram) + (ends > 0),
         singles=dict(histogram).get(1, 0),
+        doubles=dict(histogram).get(2, 0),
+        repeated=_repeated(rare),
     )
-    shared = sc.broadcast(model)
+    counting = sc.broadcast(model)
 
     def pair_counts(part: pa.Array):
+        """Pairs of frequent words by one key, and 0; others by the keys of both words,
+        at least one of them negative."""
         hashes, tokens, _ = read_tokens(part)
-        return np.unique(shared.value.pair_keys(shared.value.numbers(hashes)[tokens]), return_counts=True)
-
-    pairs = staged(_counted(texts, pair_counts, "pair").where(F.col("n") >= MIN_PAIR_COUNT), "pair-counts")
+        own = counting.value
+        either, can, keys = own.rare_pairs(hashes, tokens)
+        pairs, n = np.unique(own.pair_keys(own.numbers(hashes)[tokens])[~either], return_counts=True)
+        others, m = np.unique(np.roll(tokens, 1)[can].astype(np.int64) << 32 | tokens[can], return_counts=True)
+        before, word = keys[others >> 32], keys[others & 0xFFFFFFFF]
+        return np.append(pairs, before), np.append(np.zeros_like(pairs), word), np.append(n, m)
+
+    pairs = staged(_counted(texts, pair_counts, "pair", "word").where(F.col("n") >= MIN_PAIR_COUNT), "pair-counts")
     histogram = _histogram(pairs)
     once = model.total - sum(n * keys for n, keys in histogram)
     model.rates = discounts(dict(histogram) | {1: once})
-    model.weights = _weigh(model, pairs)
-    pair_cut = _cutoff(histogram, max_pairs)
+    counting.unpersist()
+    has_rare = (F.col("pair") < 0) | (F.col("word") < 0)
+    shared = sc.broadcast(model)
+    rare_pairs = staged(_with_chances(shared, pairs.where(has_rare), rare), "rare-pairs")
+    pairs = pairs.where(~has_rare)
+    model.weights = _weigh(shared, pairs, rare_pairs)
+    pair_cut = _cutoff(_histogram(pairs), max_pairs)
     frequent = pairs.where(F.col("n") >= pair_cut).toArrow().sort_by("pair")
     model.pairs = frequent["pair"].to_numpy()
     model.gains = model.gain(model.pairs, frequent["n"].to_numpy())
@@ -230,13 +329,17 @@ def learn_language(texts: DataFrame, max_words: int = MAX_WORDS, max_pairs: int
     def gain(pair: pa.Array, n: pa.Array) -> pa.Array:
         return pa.array(ready.value.gain(pair.to_numpy(), n.to_numpy()))
 
-    rare_words = counted.where((F.col("n") < cut) & (F.col("word") != END)).select(
-        (-F.col("word") - 1).alias("key"), F.lit(1).alias("known"), F.log10(2 * F.col("n") + 1).alias("base"), F.lit(0.0).alias("gain")
-    )
-    rare_pairs = pairs.where(F.col("n") < pair_cut).select(
-        F.col("pair").alias("key"), F.lit(0).alias("known"), F.lit(0.0).alias("base"), gain("pair", "n").alias("gain")
-    )
-    return KatzTables(model, rare_words.union(rare_pairs))
+    @arrow_udf("double")
+    def rare_gain(before: pa.Array, held: pa.Array, chance: pa.Array) -> pa.Array:
+        own, at = ready.value, before.to_numpy()
+        return pa.array(np.log10(held.to_numpy() / (own.counts[at] + 1) / chance.to_numpy()) - own.weights[at])
+
+    def rows(pairs: DataFrame, key: str, gain: Column) -> DataFrame:
+        return pairs.select(F.col(key).alias("key"), F.lit(0).alias("known"), F.lit(0.0).alias("base"), gain.alias("gain"))
+
+    rest = rows(pairs.where(F.col("n") < pair_cut), "pair", gain("pair", "n"))
+    rest = rest.union(rows(rare_pairs.where("before >= 0"), "key", rare_gain("before", "held", "chance")))
+    return KatzTables(model, rest.union(_rare_rows(model, rare, rare_pairs)))
 
 
 _PARTS = "row long, id long, key long, n int, known long, base double, score double"
@@ -252,8 +355,6 @@ def score_texts(docs: DataFrame, tables: KatzTables, id_col: str = "doc_id", tex
 
     def parts(batches):
         model, row = shared.value, TaskContext.get().partitionId() << 33
-        of_word = np.append(model.base(model.counts[: model.rare]), [model.base(0), model.base(model.counts[model.end])])
-        is_known = np.append(np.ones(model.rare, np.int64), [0, model.counts[model.end] > 0])
         for batch in batches:
             ids = batch.column(0)
             for texts in slices(batch.column(1), SLICE_BYTES):
@@ -261,7 +362,7 @@ def score_texts(docs: DataFrame, tables: KatzTables, id_col: str = "doc_id", tex
                 tokens = model.numbers(hashes)[numbers]
                 pairs = model.pair_keys(tokens)
                 rare = tokens == model.rare
-                score = model.backed_off(pairs) - rare * np.log10(model.rare_types + 1)
+                score = model.backed_off(pairs) - rare * np.log10(model.unseen_types)
                 text = np.repeat(np.arange(len(texts)), np.diff(starts))
                 found = np.zeros(len(pairs), bool)
                 if len(model.pairs):
@@ -269,11 +370,16 @@ def score_texts(docs: DataFrame, tables: KatzTables, id_col: str = "doc_id", tex
                     found = model.pairs[at] == pairs
                     score += found * model.gains[at]
                 rows = row + np.arange(len(texts))
-                sums = [np.add.reduceat(x, starts[:-1]) for x in (is_known[tokens], of_word[tokens], score)]
+                seen = model.counts[tokens]
+                sums = [np.add.reduceat(x, starts[:-1]) for x in ((seen > 0).astype(np.int64), model.base(seen), score)]
                 yield _rows(rows, ids.slice(0, len(texts)), END + rows, np.diff(starts), *sums)
                 # each text's other pairs, and its words that the model does not hold
+                either, can, keys = model.rare_pairs(hashes, numbers)
+                found |= either
                 held, n = np.unique(text[~found] << (2 * WORD_BITS) | pairs[~found], return_counts=True)
                 yield _rows(rows[held >> (2 * WORD_BITS)], None, held & ((1 << (2 * WORD_BITS)) - 1), n)
+                mixed = mixed_keys(keys[np.roll(numbers, 1)[can]], keys[numbers[can]])
+                yield _rows(rows[text[can]], None, mixed, np.ones(len(can)))
                 held, n = np.unique(text[rare] << 32 | numbers[rare], return_counts=True)
                 yield _rows(rows[held >> 32], None, -hashes[held & 0xFFFFFFFF] - 1, n)
                 ids, row = ids.slice(len(texts)), row + len(texts)

@@ -37,14 +37,24 @@ def test_probabilities_after_each_word_sum_to_one(docs):
 
 
 def test_sizes_of_what_is_held_do_not_change_scores(docs):
-    """The same scores whether pairs are held by the model or joined."""
+    """The same scores whether words and pairs are held by the model or joined."""
 
     def scores(**sizes):
         return {r.id: (r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in score_texts(docs, learned(docs, **sizes)).collect()}
 
     assert scores() == scores(max_pairs=20) == scores(max_pairs=0)
-    # with fewer words of its own the model differs, counts and base score do not
-    assert {i: s[:3] for i, s in scores(max_words=12).items()} == {i: s[:3] for i, s in scores().items()}
+    assert scores() == scores(max_words=12) == scores(max_words=12, max_pairs=20) == scores(max_words=0)
+
+
+@pytest.mark.parametrize("max_words", [0, 1000])
+def test_words_keep_their_own_probability_and_unseen_ones_have_less(spark, max_words):
+    """Six texts have one word in common and two each of their own, so no pair counts."""
+    train = spark.createDataFrame([(i, f"a{i} common b{i}") for i in range(6)], "doc_id long, text string")
+    rows = spark.createDataFrame([(1, "common"), (2, "a3"), (3, "new")], "doc_id long, text string")
+    score = {r.id: r.score for r in score_texts(rows, learned(train, max_words=max_words)).collect()}
+    assert math.isclose(score[1] - score[2], math.log10(6))
+    # 12 words seen once and none seen twice: some 12 * 11 / 2 are unseen
+    assert math.isclose(score[3] - score[2], math.log10(13 / 66))
 
 
 def test_base_score(docs):
