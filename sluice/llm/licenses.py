@@ -4,7 +4,9 @@ The automaton holds every run of words of all notice templates. Streaming a text
 through it gives, at each word, the longest run ending there that some template
 contains. Matches that cannot be made longer are chained, in order and with small
 gaps, into spans that cover a template; a span that covers enough of it carries
-the template's label, unless an overlapping span covers more of another one.
+the template's label, unless an overlapping span covers more of another one. The
+words that tell variants and versions of a licence apart are never skipped: a span
+has exactly those of its template.
 
 Fixed phrases are read off the same states: a phrase ends at a word if it is a
 suffix of the run matched there.
@@ -12,6 +14,7 @@ suffix of the run matched there.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -62,6 +65,46 @@ TEMPLATES = [
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 
+_CC_VARIANTS = ["", "-ShareAlike", "-NonCommercial", "-NoDerivatives", "-NonCommercial-ShareAlike", "-NonCommercial-NoDerivatives"]
+_CC_CODES = ["BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"]
+_CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "1.0": "Generic"}
+_GNU_VERSIONS = [
+    ("gpl-3.0", "", "3"),
+    ("gpl-2.0", "", "2"),
+    ("gpl-1.0", "", "1"),
+    ("lgpl-3.0", "Lesser ", "3"),
+    ("lgpl-2.1", "Lesser ", "2.1"),
+    ("lgpl-2.0", "Library ", "2"),
+    ("agpl-3.0", "Affero ", "3"),
+]
+
+
+def _variants():
+    """Notices of the licences that come in several variants and versions."""
+    for version, region in _CC_VERSIONS.items():
+        for code, variant in zip(_CC_CODES, _CC_VARIANTS):
+            label = f"cc-{code.lower()}-{version}"
+            yield label, f"This work is licensed under a Creative Commons Attribution{variant} {version} {region} License."
+            yield label, f"Licensed under CC {code} {version}."
+    for label, variant, version in _GNU_VERSIONS:
+        name = f"GNU {variant}General Public License"
+        yield label, f"This work is licensed under the {name}, version {version}."
+        yield label, f"This work is licensed under the {name} v{version}."
+        yield label, (
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published "
+            f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+        )
+    for version in ("1.0", "1.1"):
+        yield f"apache-{version}", f"Licensed under the Apache License, Version {version}."
+        yield f"mpl-{version}", f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}."
+
+
+TEMPLATES += [x for x in _variants() if x not in TEMPLATES]
+
+#: Words that tell variants of a licence apart, and those that tell versions apart.
+_VARIANT = rb"non ?commercial|no ?deriv|share ?alike|(?<=by |nc )(?:nc|nd|sa)(?![^ ])|lesser|affero|library(?= general)"
+_VERSION = rb"v?[1-9][0-9]?(?![^ ])"
+
 LONG_MATCH, MAX_GAP, MIN_COVERED = 3, 6, 0.8
 
 #: ASCII letters in lower case, digits and all bytes outside ASCII make words.
@@ -104,6 +147,12 @@ class NoticeAutomaton:
         for sequence in sequences:
             self.pairs[sequence[:-1], sequence[1:]] = True
         self.templates = [(label, len(words)) for label, words in sources]
+        self.wording = [words for _, words in sources]
+        #: by template: what finds its distinguishing words; versions only count if it names one
+        self.marks = [re.compile(rb"(?<![^ ])(?:%s)" % _VARIANT) for _ in sources]
+        for template, words in enumerate(self.wording):
+            if re.search(rb"(?<![^ ])" + _VERSION, b" ".join(words)):
+                self.marks[template] = re.compile(rb"(?<![^ ])(?:%s|%s)" % (_VARIANT, _VERSION))
         #: by state: (template, position) of each place where its runs end
         self.places: list[list[tuple[int, int]]] = [[] for _ in self.next]
         #: by state: (label, length) of the phrases that its runs end with
@@ -182,10 +231,17 @@ class NoticeAutomaton:
                 matches.append(open_)
             open_ = (at, state, length)
         matches += [open_] if open_ else []
-        return len(words), phrases, self.chain([m for m in matches if m[2] >= LONG_MATCH])
+        return len(words), phrases, self.chain([m for m in matches if m[2] >= LONG_MATCH], words)
+
+    def same_marks(self, template: int, ours: list[bytes], theirs: list[bytes]) -> bool:
+        """Whether two runs of words have the same distinguishing words."""
+        if ours == theirs:
+            return True
+        ours, theirs = (self.marks[template].findall(b" ".join(words)) for words in (ours, theirs))
+        return [x.replace(b" ", b"").lstrip(b"v") for x in ours] == [x.replace(b" ", b"").lstrip(b"v") for x in theirs]
 
-    def chain(self, matches: list[tuple[int, int, int]]) -> list[Span]:
-        """Spans of the templates that are covered well enough."""
+    def chain(self, matches: list[tuple[int, int, int]], words: list[bytes]) -> list[Span]:
+        """Spans of the templates that are covered well enough by matches in ``words``."""
         chains: dict[int, list[tuple[int, int, int, int]]] = {}
         for at, state, length in matches:
             for template, position in self.places[state]:
@@ -194,7 +250,10 @@ class NoticeAutomaton:
                     if last < at - length - MAX_GAP - self.templates[template][1]:
                         break
                     fresh = min(length, at - last, position - reached)
-                    if fresh > 0 and at - length - last <= MAX_GAP and covered + fresh > best[3]:
+                    if fresh <= 0 or at - length - last > MAX_GAP or covered + fresh <= best[3]:
+                        continue
+                    skipped = self.wording[template][reached + 1 : position - fresh + 1]
+                    if self.same_marks(template, words[last + 1 : at - fresh + 1], skipped):
                         best = (first, at, position, covered + fresh)
                 chains.setdefault(template, []).append(best)
         spans = [
@@ -202,6 +261,7 @@ class NoticeAutomaton:
             for template, found in chains.items()
             for first, last, _, covered in found
             if covered >= MIN_COVERED * self.templates[template][1]
+            and self.same_marks(template, words[first : last + 1], self.wording[template])
         ]
         kept: list[Span] = []
         for span in sorted(spans, key=lambda s: (s.first, -s.covered, s.last)):
