@@ -26,7 +26,15 @@ from sluice.sources.tables import read_table
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IPV4 = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"
-PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+#: Country codes whose numbers have a fixed count of further digits. Other numbers
+#: have 15 digits at most, and no group that starts an address.
+_FIXED = {10: "1|7|44|91", 9: "33|34", 11: "86"}
+PHONE = (
+    r"(?<![\w+])\+(?:(?:"
+    + "|".join(rf"(?:{codes})(?:[ .()-]{{0,2}}\d){{{n}}}" for n, codes in _FIXED.items())
+    + r")(?!\d)|\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}"
+    + rf"(?:[ .-]?(?!{IPV4})\d{{2,4}}){{1,4}}(?!\d)(?<!{r'\d[ .()-]{0,2}' * 15}\d))"
+)
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w)"
 ACCESS_KEY = r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)"
 #: Titles in several languages, by the gender they tell.
