@@ -1,7 +1,7 @@
 """Personal data replaced by consistent surrogates.
 
-Patterns find e-mail addresses, IPv4 addresses, phone and card numbers, access
-keys, and names after a title. Each distinct value gets one surrogate, drawn from
+Patterns find e-mail and IP addresses, phone, card and bank account numbers, access
+keys, and names after a title, with their other mentions in the same text. Each distinct value gets one surrogate, drawn from
 a keyed hash of the value, so the same person or account stays recognisable as
 one across the corpus while nobody without the key can lead it back. A surrogate
 has the type and format of what it replaces: card numbers keep their issuer's
@@ -35,20 +35,38 @@ PHONE = (
     + r")(?!\d)|\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}"
     + rf"(?:[ .-]?(?!{IPV4})\d{{2,4}}){{1,4}}(?!\d)(?<!{r'\d[ .()-]{0,2}' * 15}\d))"
 )
+#: Numbers written without country code: three, three and four digits, or a leading 0.
+NATIONAL = (
+    r"(?<![\w.+-])(?:(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+    r"|0(?=(?: ?\d){8,10}(?!\d))\d{1,4}(?: \d{2,4}){2,4}|0(?=(?:-?\d){8,10}(?!\d))\d{1,4}(?:-\d{2,4}){2,4})(?![\w-]|\.\d)"
+)
+IPV6 = (
+    r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?=[0-9A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])"
+)
+IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?:" + "|".join(
+    rf"(?<=(?:{countries})\d\d)(?: ?[A-Z0-9]){{{n - 4}}}"
+    for n, countries in {
+        15: "NO", 16: "BE", 18: "DK|FI|NL", 20: "AT|EE|LT|LU", 21: "CH|HR|LI|LV", 22: "BG|DE|GB|IE", 23: "AE|GI|IL",
+        24: "CZ|ES|RO|SA|SE|SK", 25: "PT", 26: "IS|TR", 27: "FR|GR|IT|MC|SM", 28: "CY|HU|PL", 29: "BR|UA", 31: "MT",
+    }.items()
+) + r")(?!\w)"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w)"
 ACCESS_KEY = r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)"
 #: Titles in several languages, by the gender they tell.
-MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Господин"]
-FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"]
-NAME = rf"(?<!\w)(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?"
-PERSONAL = "|".join([EMAIL, IPV4, PHONE, CARD, ACCESS_KEY, NAME])
+MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Господин", "Sir", "Lord", "Mister"]
+FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа", "Madam", "Lady", "Dame"]
+OTHER_TITLES = ["Dr", "Prof", "Doctor", "Professor", "Доктор", "Профессор"]
+TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.?"
+NAME = rf"(?<!\w){TITLE}(?: {TITLE}(?= ))* \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?"
+PERSONAL = "|".join([EMAIL, IPV4, IPV6, IBAN, PHONE, NATIONAL, CARD, ACCESS_KEY, NAME])
 
 #: Syllables of made-up names, by script, and endings that tell the gender.
 SYLLABLES = {
     "latin": "ba be da do fe ga ha jo ka la le ma me na no pa ra ro sa ta te va we za".split(),
     "cyrillic": "ба бе да до фе га ха жо ка ла ле ма ме на но па ра ро са та те ва ве за".split(),
 }
-ENDINGS = {"latin": {"male": "n", "female": "lia", "surname": "s"}, "cyrillic": {"male": "н", "female": "лия", "surname": "с"}}
+ENDINGS = {"latin": {"male": "n", "female": "lia", "given": "r", "surname": "s"}, "cyrillic": {"male": "н", "female": "лия", "given": "р", "surname": "с"}}
 MAX_DRAWS = 60
 
 
@@ -67,13 +85,26 @@ def _weighted_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), value), F.lit(0), lambda a, b: a + b)
 
 
+def _remainder(account: Column) -> Column:
+    """A bank account number modulo 97, its first four characters last; 1 if it is valid."""
+
+    def step(left: Column, char: Column) -> Column:
+        digit = char.try_cast("int")
+        return F.when(digit.isNotNull(), left * 10 + digit).otherwise(left * 100 + F.ascii(char) - 55) % 97
+
+    moved = F.concat(F.substring(account, 5, 40), F.substring(account, 1, 4))
+    return F.aggregate(F.split(moved, ""), F.lit(0), step)
+
+
 def kind_of(match: Column) -> Column:
     """What a match is; null for numbers that only look like cards or addresses."""
     parts = F.transform(F.split(match, r"\."), lambda x: x.cast("int") <= 255)
     return (
         F.when(match.contains("@"), "email")
         .when(match.rlike(f"^{IPV4}$"), F.when(F.forall(parts, lambda ok: ok), "ip"))
-        .when(match.startswith("+"), "phone")
+        .when(match.rlike(f"^(?:{IPV6})$"), "ip6")
+        .when(match.rlike(f"^(?:{IBAN})$"), F.when(_remainder(F.replace(match, F.lit(" "), F.lit(""))) == 1, "iban"))
+        .when(match.startswith("+") | match.rlike(f"^(?:{NATIONAL})$"), "phone")
         .when(match.rlike(f"^{ACCESS_KEY}$") & ~match.rlike(r"^\d+$"), "key")
         .when(match.rlike(r"^\d"), F.when(_weighted_sum(_digits(match)) % 10 == 0, "card"))
         .otherwise("name")
@@ -84,10 +115,10 @@ def _pieces(match: Column, kind: Column) -> Column:
     """The parts of a match that have surrogates of their own: a name's words, each
     with its role; anything else is one part. A title has no role and stays."""
     words = F.split(match, " ")
-    gender = F.when(match.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b"), "female").otherwise("male")
+    gender = F.when(match.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b"), "female").when(match.rlike(rf"^(?:{'|'.join(MALE_TITLES)})\b"), "male").otherwise("given")
 
     def part(word: Column, i: Column) -> Column:
-        role = F.when(i == F.size(words) - 1, "surname").when(i > 0, gender)
+        role = F.when(i == F.size(words) - 1, "surname").when(~word.rlike(f"^{TITLE}$"), gender)
         return F.struct(i.alias("part"), role.alias("kind"), word.alias("value"))
 
     named = F.transform(words, part)
@@ -97,7 +128,8 @@ def _pieces(match: Column, kind: Column) -> Column:
 
 def _canonical(kind: Column, value: Column) -> Column:
     """One spelling for all ways to write a value."""
-    return F.when(kind.isin("phone", "card"), _digits(value)).when(kind.isin("key", "ip"), value).otherwise(F.lower(value))
+    joined = F.when(kind == "iban", F.replace(value, F.lit(" "), F.lit(""))).when(kind.isin("phone", "card"), _digits(value))
+    return joined.when(kind.isin("key", "ip"), value).otherwise(F.lower(value))
 
 
 def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
@@ -127,6 +159,11 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
     body = like(F.expr("left(value, length(value) - 1)"), all_, 1)
     check = (10 - _weighted_sum(F.concat(body, F.lit("0"))) % 10) % 10
 
+    account = like(F.substring(value, 5, 40), all_)
+    country = F.substring(value, 1, 2)
+    checked = F.lpad((98 - _remainder(F.concat(country, F.lit("00"), account))).cast("string"), 2, "0")
+    groups = [F.lower(F.conv(F.substr(seed, F.lit(4 * i + 1), F.lit(4)), 16, 16)) for i in range(6)]
+
     def name(script: str) -> Column:
         syllables = F.array(*map(F.lit, SYLLABLES[script]))
         drawn = [F.element_at(syllables, number(F.lit(i)) % len(SYLLABLES[script]) + 1) for i in range(4 + attempt // 4)]
@@ -136,6 +173,8 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
     return (
         F.when(kind == "email", F.concat(like(mailbox, all_), F.lit(more + "@"), like(host, all_, skip=29), F.lit(".example.com")))
         .when(kind == "ip", F.concat_ws(".", (number(F.lit(9)) % 15 + 240).cast("string"), *octets))
+        .when(kind == "ip6", F.concat_ws(":", F.lit("2001:db8"), *groups))
+        .when(kind == "iban", F.concat(country, checked, account))
         .when(kind == "phone", like(value, all_, 1))
         .when(kind == "card", F.concat(body, check.cast("string")))
         .when(kind == "key", F.when(value.startswith("AKIA"), like(value, all_, 4)).otherwise(like(value, hex_)))
@@ -173,7 +212,16 @@ def _written_like(value: Column, kind: Column, surrogate: Column) -> Column:
         ),
         "",
     )
-    return F.when(kind.isin("phone", "card"), spaced).when(kind.isin("male", "female", "surname"), F.initcap(surrogate)).otherwise(surrogate)
+    grouped = F.array_join(
+        F.transform(
+            F.split(value, ""),
+            lambda char, i: F.when(
+                char != " ", F.substr(surrogate, F.length(F.replace(F.substr(value, F.lit(1), i + 1), F.lit(" "), F.lit(""))), F.lit(1))
+            ).otherwise(char),
+        ),
+        "",
+    )
+    return F.when(kind.isin("phone", "card"), spaced).when(kind == "iban", grouped).when(kind.isin(*ENDINGS["latin"]), F.initcap(surrogate)).otherwise(surrogate)
 
 
 def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -195,11 +243,12 @@ def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     values = staged(mentions.where("kind is not null").select("kind", "value").distinct(), "values")
     known = assign_surrogates(values, key)
     new = F.coalesce(_written_like(F.col("written"), F.col("kind"), F.col("surrogate")), F.col("written"))
+    named = F.when(F.col("kind").isin(*ENDINGS["latin"]), F.struct("written", new.alias("new")))
     in_order = F.sort_array(F.collect_list(F.struct("part", new.alias("new"))))
     by_place = (
         mentions.join(known, ["kind", "value"], "left")
         .groupBy("row_id", "row_hash", "place")
-        .agg(F.array_join(in_order["new"], " ").alias("new"), F.max(F.col("surrogate").isNotNull()).alias("changed"))
+        .agg(F.array_join(in_order["new"], " ").alias("new"), F.max(F.col("surrogate").isNotNull()).alias("changed"), F.collect_set(named).alias("names"))
     )
     # one row for each text, with as many entries as the text has matches
     by_text = (
@@ -207,6 +256,7 @@ def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "new")))["new"].alias("new"),
             F.count_if("changed").alias("n_changed"),
+            F.array_distinct(F.flatten(F.collect_list("names"))).alias("names"),
         )
         .select(F.struct("*").alias("_found"))
     )
@@ -221,7 +271,16 @@ def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     same = row_id.eqNullSafe(by_text["_found"]["row_id"]) & (row_hash == by_text["_found"]["row_hash"])
     others = [c for c in docs.columns if c != text_col and c.lower() != "n_replaced"]
     hit = docs.where(found).join(by_text, same)
-    hit = hit.select(*others, new_text.alias(text_col), by_text["_found"]["n_changed"].alias("n_replaced"))
+    start = F.struct(new_text.alias("text"), by_text["_found"]["n_changed"].alias("n"))
+
+    def without(done: Column, name: Column) -> Column:
+        """The text with a name's mentions without title replaced as well."""
+        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}_])\Q"), name["written"], F.lit(r"\E(?![\p{L}\p{N}_])"))
+        more = F.regexp_count(done["text"], alone).cast("long")
+        return F.struct(F.regexp_replace(done["text"], alone, name["new"]).alias("text"), (done["n"] + more).alias("n"))
+
+    done = F.aggregate(by_text["_found"]["names"], start, without)
+    hit = hit.select(*others, F.inline(F.array(done)).alias(text_col, "n_replaced"))
     return docs.where(~found).select(*others, text_col, F.lit(0).cast("long").alias("n_replaced")).unionByName(hit)
 
 
