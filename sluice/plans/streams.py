@@ -1,6 +1,6 @@
-"""Streaming jobs over message topics kept under the checkpoint directory: a stored
-feed is published slice by slice, in arrival or replay order, and a streaming query
-drains the topic after each slice. Each job returns the final contents of its sink."""
+"""Streaming jobs over feeds kept under the checkpoint directory: a feed is stored once,
+numbered in arrival or replay order, and one streaming query reads it from number to
+number. Each job returns the final contents of its sink."""
 
 from __future__ import annotations
 
@@ -14,10 +14,12 @@ from sluice.operators.numbering import number_rows
 from sluice.operators.ticks import clean_ticks, merge_tick_rows
 from sluice.session import scratch_dir, use_utc
 from sluice.sources.csv import write_csv
+from sluice.sources.numbered import batch_size, store_feed, stream_feed
 from sluice.sources.tables import read_table
 from sluice.streaming import sales as S
 from sluice.streaming import ticks as K
-from sluice.streaming.topics import SLICE_MESSAGES, FileTopic
+from sluice.streaming.sales import batch_metrics
+from sluice.streaming.topics import FileTopic, run_through
 
 log = logging.getLogger(__name__)
 
@@ -25,18 +27,20 @@ PUBLISHED_SALES = "record_no long, batch_no long, line_no long, value string, cr
 PUBLISHED_TICKS = "batch_no long, value string, msg_key string, created_at timestamp"
 
 
-def _by_arrival(feed: DataFrame) -> DataFrame:
-    return number_rows(feed, ["created_at", "value"], "place")
+def _store_by_arrival(spark: SparkSession, root: str, name: str, path: str) -> None:
+    """Store a feed's messages, numbered in the order in which they arrived."""
+    store_feed(number_rows(read_table(spark, root, name), ["created_at", "value"], "place"), "place", path)
 
 
-def _count_replay(spark: SparkSession, topic: FileTopic, messages: DataFrame, place: str, work: str, arrivals: bool = False):
-    """Replay messages through the window counts; the metrics of all micro-batches.
+def _count_replay(spark: SparkSession, feed: str, number: str, work: str, arrivals: bool = False):
+    """Replay a stored feed through the window counts; the metrics of all micro-batches.
     With ``arrivals``, the events of each are stored as well."""
-    metrics: list[S.BatchMetrics] = []
-    for _ in topic.replay(messages, place):
-        metrics += S.count_windows(spark, topic.subscribe(), f"{work}/updates", f"{work}/checkpoint")
-        if arrivals:
-            S.store_arrivals(spark, topic.subscribe(), f"{work}/arrivals", f"{work}/arrivals-checkpoint")
+    size = batch_size(spark, feed)
+    messages = stream_feed(spark, feed, S.SALES_MESSAGE, number, size)
+    metrics = S.count_windows(spark, messages, f"{work}/updates", f"{work}/checkpoint", run=run_through)
+    if arrivals:
+        again = stream_feed(spark, feed, S.SALES_MESSAGE, number, size)
+        S.store_arrivals(spark, again, f"{work}/arrivals", f"{work}/arrivals-checkpoint", run=run_through)
     log.info(
         "sales stream: %d micro-batches, %d window rows dropped by the watermark, %d undecodable messages",
         len(metrics),
@@ -48,8 +52,8 @@ def _count_replay(spark: SparkSession, topic: FileTopic, messages: DataFrame, pl
 
 def _count_feed(spark: SparkSession, root: str, work: str, arrivals: bool = False):
     use_utc(spark)
-    topic = FileTopic(spark, f"{work}/topic", S.SALES_MESSAGE)
-    return _count_replay(spark, topic, _by_arrival(read_table(spark, root, "sales_feed")), "place", work, arrivals)
+    _store_by_arrival(spark, root, "sales_feed", f"{work}/feed")
+    return _count_replay(spark, f"{work}/feed", "place", work, arrivals)
 
 
 def sales_window_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +82,7 @@ def publish_sales(purchases: DataFrame, topic: FileTopic) -> DataFrame:
     """Publish the purchase export as sales messages, batch after batch, and report
     each batch's size and the running total sent."""
     messages = sales_messages(purchases).withColumn("created_at", F.current_timestamp())
-    for part in topic.replay(messages, "batch_no"):
-        log.info("published slice %d of the sales messages", part)
+    topic.publish(messages)
     return batch_manifest(topic.read())
 
 
@@ -96,27 +99,24 @@ def replay_sales_window_counts(spark: SparkSession, root: str) -> DataFrame:
     of ten, in batch order) and count them per window on the stream."""
     use_utc(spark)
     work = scratch_dir(spark, "sales-replay")
-    topic = FileTopic(spark, f"{work}/topic", PUBLISHED_SALES)
     messages = sales_messages(read_table(spark, root, "purchase_log")).withColumn("created_at", F.current_timestamp())
-    _count_replay(spark, topic, messages, "batch_no", work)
+    store_feed(messages, "record_no", f"{work}/topic")
+    _count_replay(spark, f"{work}/topic", "record_no", work)
     return S.final_counts(spark, f"{work}/updates")
 
 
-def _detect_replay(topic: FileTopic, messages: DataFrame, place: str, work: str, slice_messages: int = SLICE_MESSAGES) -> None:
-    """Replay messages through the anomaly stream, from the topic's first message."""
-    bad = 0
-    for _ in topic.replay(messages, place, slice_messages):
-        metrics = K.detect_on_stream(topic, f"{work}/out", f"{work}/checkpoint", starting="earliest")
-        bad += sum(m.undecodable_messages for m in metrics)
-    late = K.late(topic.spark, f"{work}/out").count()
-    log.info("tick stream: %d undecodable messages, %d records at or before their company's last position", bad, late)
+def _detect_replay(spark: SparkSession, feed: str, number: str, work: str) -> None:
+    """Replay a stored feed of tick messages through the anomaly stream."""
+    messages = stream_feed(spark, feed, K.TICK_MESSAGE, number, batch_size(spark, feed))
+    metrics = batch_metrics(run_through(K.anomaly_writer(messages, f"{work}/out"), f"{work}/checkpoint", spark))
+    log.info("tick stream: %d undecodable messages", sum(m.undecodable_messages for m in metrics))
 
 
 def _detect_feed(spark: SparkSession, root: str) -> str:
     use_utc(spark)
     work = scratch_dir(spark, "tick-stream")
-    topic = FileTopic(spark, f"{work}/topic", K.TICK_MESSAGE)
-    _detect_replay(topic, _by_arrival(read_table(spark, root, "tick_feed")), "place", work)
+    _store_by_arrival(spark, root, "tick_feed", f"{work}/feed")
+    _detect_replay(spark, f"{work}/feed", "place", work)
     return f"{work}/out"
 
 
@@ -141,8 +141,7 @@ def tick_messages(prepared: DataFrame) -> DataFrame:
 def publish_ticks(prepared: DataFrame, topic: FileTopic) -> DataFrame:
     """Publish prepared ticks, one message per batch of ten in time order, and report
     each batch's size and the running total sent."""
-    for part in topic.replay(tick_messages(prepared), "batch_no"):
-        log.info("published slice %d of the tick messages", part)
+    topic.publish(tick_messages(prepared))
     records = topic.read().select("batch_no", F.explode(F.from_json("value", "array<struct<seq: long>>")))
     return batch_manifest(records)
 
@@ -169,6 +168,6 @@ def replay_tick_anomalies(spark: SparkSession, root: str) -> DataFrame:
         ),
         f"{work}/cleaned",
     )
-    topic = FileTopic(spark, f"{work}/topic", PUBLISHED_TICKS)
-    _detect_replay(topic, tick_messages(prepared), "batch_no", work)
+    store_feed(tick_messages(prepared).withColumn("place", F.col("batch_no") + 1), "place", f"{work}/topic")
+    _detect_replay(spark, f"{work}/topic", "place", work)
     return K.flagged(spark, f"{work}/out")

@@ -25,6 +25,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has made in this run."""
+    system, path = _file_system(spark, folder)
+    system.delete(path, True)
+
+
 def list_files(spark: SparkSession, folder: str, nested: bool = True) -> DataFrame:
     """``(name, length, modified)`` of every file under ``folder``, or directly in it.
     Names are relative to the folder, as stored."""

@@ -67,12 +67,14 @@ def count_windows(
     size: str = SIZE,
     slide: str = SLIDE,
     every: str | None = None,
+    run=run_until_drained,
 ):
     """Decode streaming sales messages, count events per sliding window with
     a watermark and store each micro-batch's changed windows. With ``every``
     (e.g. "5 seconds") the query is started live on a processing-time
     trigger and returned; without it the query drains what the topic holds
-    now and stops, and the metrics of its micro-batches are returned."""
+    now and stops, and the metrics of its micro-batches are returned; ``run``
+    says how to drain it."""
     observed = messages.observe(
         "messages", F.count_if(~F.coalesce(is_json_object(F.col("value")), F.lit(False))).alias("undecodable")
     )
@@ -91,7 +93,7 @@ def count_windows(
     writer = counts.writeStream.outputMode("update").foreachBatch(save)
     if every:
         return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
-    return batch_metrics(run_until_drained(writer, checkpoint, spark))
+    return batch_metrics(run(writer, checkpoint, spark))
 
 
 def final_counts(spark: SparkSession, updates: str) -> DataFrame:
@@ -104,7 +106,7 @@ def final_counts(spark: SparkSession, updates: str) -> DataFrame:
     )
 
 
-def store_arrivals(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str) -> None:
+def store_arrivals(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str, run=run_until_drained) -> None:
     """Store the decoded events of each micro-batch. Run beside ``count_windows`` on the
     same topic with the same limits, so both see the same messages in each batch."""
 
@@ -112,7 +114,7 @@ def store_arrivals(spark: SparkSession, messages: DataFrame, out: str, checkpoin
         batch.write.mode("overwrite").parquet(f"{out}/arrival={batch_id}")
 
     events = decode_sales(messages).where(F.col("event_time").isNotNull())
-    run_until_drained(events.writeStream.foreachBatch(save), checkpoint, spark)
+    run(events.writeStream.foreachBatch(save), checkpoint, spark)
 
 
 def late_events(

@@ -1,101 +1,91 @@
-"""Tick anomaly stream with per-company state.
-
-Row-based windows are not allowed on streams, so the trailing features are
-kept as state per company: the previous close, the last ten volumes (a null
-volume keeps its slot) and the last processed (timestamp, seq) position.
-Each micro-batch's records for a company are sorted; records at or before
-the stored position are marked late (so is a repeat of a record already
-seen, in this batch or an earlier one) and leave the state alone; the others
-get their features from the state followed by the earlier records of the
-same batch. The percent change and the flag are the batch job's column
-expressions, applied outside the state function so both paths share them.
-
-All records of one company in one micro-batch go to one task; the work per
-company per batch is bounded by the size of a replay's slices, or by the source's
-per-trigger limit.
+"""Tick anomaly stream with the batch job's windows.
+
+Row-based windows are not allowed on streams. So the stream keeps a small versioned
+table: the last ten records of every company. Each micro-batch is put behind these
+records and runs through the same block windows as the batch job; the companies' last
+ten records then make the table's next version. A company with half of all records
+spreads over as many tasks as it has blocks.
+
+A record at or before its company's last position is late, as is a repeat of a record
+already seen, in this batch or an earlier one. Late records change nothing and are
+kept apart.
+
+A micro-batch reads the version before it and replaces its own output, so running it
+again after a restart neither repeats nor loses records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.operators.feeds import decode_ticks, has_tick_records
-from sluice.operators.ticks import FEATURE_COLUMNS, HISTORY, price_change_percent, price_flag, volume_flag
+from sluice.operators.numbering import number_rows
+from sluice.operators.ticks import FEATURE_COLUMNS, HISTORY, blocked_windows, price_change_percent, price_flag, volume_flag
+from sluice.session import scratch_dir
+from sluice.sources.folders import child_names, remove_folder
 from sluice.streaming.sales import batch_metrics
 from sluice.streaming.topics import FileTopic, run_until_drained
 
 TICK_MESSAGE = "msg_key string, value string, created_at timestamp"
-
-STATE_SCHEMA = "last_us long, last_seq long, prev_close double, has_prev boolean, volumes array<double>"
-STEP_SCHEMA = (
-    "seq long, company string, timestamp timestamp, close double, volume double, "
-    "prev_close double, rolling_avg_volume double, late boolean"
-)
-LATE_COLUMNS = ["seq", "company", "timestamp", "close", "volume"]
-STEP_COLUMNS = ["seq", "company", "timestamp", "close", "volume", "prev_close", "rolling_avg_volume", "late"]
-
-
-def trailing_means(history: list[float], fresh: np.ndarray, n: int) -> np.ndarray:
-    """For each fresh value, the mean of the non-null values among the n
-    values before it (history first, then earlier fresh values); NaN when
-    there is none."""
-    values = np.concatenate([np.asarray(history, dtype="float64"), fresh.astype("float64")])
-    padded = np.concatenate([np.full(n, np.nan), values])
-    windows = sliding_window_view(padded, n)[len(history) : len(history) + len(fresh)]
-    present = ~np.isnan(windows)
-    counts = present.sum(axis=1)
-    sums = np.where(present, windows, 0.0).sum(axis=1)
-    return np.where(counts > 0, sums / np.maximum(counts, 1), np.nan)
-
-
-def _micros(ts: pd.Series) -> np.ndarray:
-    return pd.to_datetime(ts).astype("datetime64[us]").astype("int64").to_numpy()
-
-
-def tick_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, history: int = HISTORY) -> Iterator[pd.DataFrame]:
-    """Advance one company's state over its records in this micro-batch."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["timestamp", "seq"], kind="mergesort").reset_index(drop=True)
-    repeated = rows.duplicated("seq", keep="first").to_numpy()
-    if state.exists:
-        last_us, last_seq, prev_close, has_prev, volumes = state.get
-        volumes = [np.nan if v is None else float(v) for v in (volumes or [])]
-    else:
-        last_us, last_seq, prev_close, has_prev, volumes = None, None, None, False, []
-    us = _micros(rows["timestamp"])
-    seqs = rows["seq"].to_numpy()
-    if last_us is None:
-        late = repeated.copy()
-    else:
-        late = repeated | (us < last_us) | ((us == last_us) & (seqs <= last_seq))
-    fresh = rows[~late]
-    closes = fresh["close"].to_numpy(dtype="float64")
-    first_prev = prev_close if (has_prev and prev_close is not None) else np.nan
-    prev = np.concatenate([[first_prev], closes[:-1]]) if len(fresh) else closes
-    means = trailing_means(volumes, fresh["volume"].to_numpy(dtype="float64"), history)
-    out_fresh = fresh.assign(prev_close=prev, rolling_avg_volume=means, late=False)
-    out_late = rows[late].assign(prev_close=np.nan, rolling_avg_volume=np.nan, late=True)
-    if len(fresh):
-        all_volumes = volumes + fresh["volume"].astype("float64").tolist()
-        kept = [None if pd.isna(v) else float(v) for v in all_volumes[-history:]]
-        last_close = closes[-1]
-        state.update(
-            (
-                int(_micros(fresh["timestamp"])[-1]),
-                int(fresh["seq"].iloc[-1]),
-                None if np.isnan(last_close) else float(last_close),
-                True,
-                kept,
-            )
+RECORD = "seq long, company string, timestamp timestamp, close double, volume double"
+FLAGGED = f"{RECORD}, prev_close double, rolling_avg_volume double, price_change_percent double, anomaly_flag boolean"
+RECORD_COLUMNS = ["seq", "company", "timestamp", "close", "volume"]
+
+#: Records in a block of a micro-batch's windows.
+BATCH_BLOCK_ROWS = 1 << 17
+
+
+def mark_late(records: DataFrame, tails: DataFrame) -> DataFrame:
+    """Add ``late``: whether a record repeats another one of the batch, or is at or
+    before its company's last position in ``tails``."""
+    last = tails.groupBy("company").agg(F.max(F.struct("timestamp", "seq")).alias("last"))
+    again = F.row_number().over(Window.partitionBy("company", "seq").orderBy("timestamp")) > 1
+    time, seq = F.col("last.timestamp"), F.col("last.seq")
+    passed = (F.col("timestamp") < time) | ((F.col("timestamp") == time) & (F.col("seq") <= seq))
+    marked = records.select(*RECORD_COLUMNS, again.alias("again")).join(last, "company", "left")
+    return marked.select(*RECORD_COLUMNS, (F.col("again") | F.coalesce(passed, F.lit(False))).alias("late"))
+
+
+def last_records(numbered: DataFrame, history: int = HISTORY) -> DataFrame:
+    """The last ``history`` records of each company. Tasks drop all but their own last
+    ones before the shuffle."""
+    back = Window.partitionBy("company").orderBy(F.col("row_no").desc())
+    return numbered.withColumn("back", F.row_number().over(back)).where(F.col("back") <= history).select(*RECORD_COLUMNS)
+
+
+def _tails_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    versions = [int(name.split("=")[1]) for name in child_names(spark, f"{out}/tails")]
+    before = [version for version in versions if version < batch_id]
+    if not before:
+        return spark.createDataFrame([], RECORD)
+    return spark.read.schema(RECORD).parquet(f"{out}/tails/version={max(before)}")
+
+
+def advance(records: DataFrame, out: str, batch_id: int, block_rows: int = BATCH_BLOCK_ROWS) -> None:
+    """Write one micro-batch's flagged and late records and the next version of the
+    companies' last records under ``out``."""
+    spark = records.sparkSession
+    tails = _tails_before(spark, out, batch_id)
+    marked = mark_late(records, tails)
+    marked.where("late").select(*RECORD_COLUMNS).write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
+    fresh = marked.where("not late").select(*RECORD_COLUMNS, F.lit(False).alias("carried"))
+    staging = scratch_dir(spark, "tick-batch")
+    try:
+        numbered = number_rows(
+            fresh.unionByName(tails.withColumn("carried", F.lit(True))), ["company", "timestamp", "seq"], stage=staging
+        )
+        featured = (
+            blocked_windows(numbered, block_rows=block_rows)
+            .where("not carried")
+            .withColumn("price_change_percent", price_change_percent())
+            .withColumn("anomaly_flag", price_flag() | volume_flag())
         )
-    yield pd.concat([out_fresh[STEP_COLUMNS], out_late[STEP_COLUMNS]], ignore_index=True)
+        flags = featured.where("anomaly_flag").select(*FEATURE_COLUMNS)
+        flags.write.mode("overwrite").parquet(f"{out}/flagged/batch_id={batch_id}")
+        last_records(numbered).write.mode("overwrite").parquet(f"{out}/tails/version={batch_id}")
+    finally:
+        remove_folder(spark, staging)
 
 
 def tick_records(messages: DataFrame) -> DataFrame:
@@ -103,14 +93,19 @@ def tick_records(messages: DataFrame) -> DataFrame:
     return decode_ticks(messages).filter(F.col("company").isNotNull() & F.col("timestamp").isNotNull())
 
 
-def stream_features(records: DataFrame) -> DataFrame:
-    """Per-company stateful features, then the shared change and flag."""
-    stepped = records.select("seq", "company", "timestamp", "close", "volume").groupBy("company").applyInPandasWithState(
-        tick_step, STEP_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return stepped.withColumn("price_change_percent", F.when(~F.col("late"), price_change_percent())).withColumn(
-        "anomaly_flag", F.when(~F.col("late"), price_flag() | volume_flag())
-    )
+def anomaly_writer(messages: DataFrame, out: str, block_rows: int = BATCH_BLOCK_ROWS):
+    """A stream writer that detects anomalies in streaming tick messages: flagged records
+    go to ``<out>/flagged`` and late ones to ``<out>/late``, one folder per micro-batch."""
+    observed = messages.observe("messages", F.count_if(~has_tick_records(F.col("value"))).alias("undecodable"))
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            advance(batch, out, batch_id, block_rows)
+        finally:
+            batch.unpersist()
+
+    return tick_records(observed).writeStream.outputMode("append").foreachBatch(save)
 
 
 def detect_on_stream(
@@ -121,49 +116,22 @@ def detect_on_stream(
     every: str | None = None,
     files_per_trigger: int | None = None,
 ):
-    """Append flagged records to ``<out>/flagged`` and late records to
-    ``<out>/late``, one folder per micro-batch (overwritten when a batch is
-    replayed after a restart, so nothing is emitted twice).
+    """Detect anomalies in a topic's messages; see ``anomaly_writer``.
 
     The query reads what is published after its first start, or with
     ``starting="earliest"`` the whole topic. With ``every`` it is started live on a
     trigger and returned; without it, it drains the topic and returns the metrics of
     its micro-batches, undecodable messages among them."""
-    spark = topic.spark
-    messages = topic.subscribe(files_per_trigger, checkpoint if starting == "latest" else None).observe(
-        "messages", F.count_if(~has_tick_records(F.col("value"))).alias("undecodable")
-    )
-    featured = stream_features(tick_records(messages))
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.filter(F.col("anomaly_flag") & ~F.col("late")).select(*FEATURE_COLUMNS).write.mode("overwrite").parquet(
-                f"{out}/flagged/batch_id={batch_id}"
-            )
-            batch.filter(F.col("late")).select(*LATE_COLUMNS).write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = featured.writeStream.outputMode("append").foreachBatch(save)
+    writer = anomaly_writer(topic.subscribe(files_per_trigger, checkpoint if starting == "latest" else None), out)
     if every:
         return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
-    return batch_metrics(run_until_drained(writer, checkpoint, spark))
-
-
-def _stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    types = dict(part.split(" ") for part in STEP_SCHEMA.split(", ")) | {
-        "price_change_percent": "double",
-        "anomaly_flag": "boolean",
-    }
-    schema = ", ".join(f"{c} {types[c]}" for c in columns)
-    return spark.read.schema(schema + ", batch_id long").parquet(path).select(*columns)
+    return batch_metrics(run_until_drained(writer, checkpoint, topic.spark))
 
 
 def flagged(spark: SparkSession, out: str) -> DataFrame:
-    return _stored(spark, f"{out}/flagged", FEATURE_COLUMNS)
+    return spark.read.schema(f"{FLAGGED}, batch_id long").parquet(f"{out}/flagged").select(*FEATURE_COLUMNS)
 
 
 def late(spark: SparkSession, out: str) -> DataFrame:
     """Records marked late (at or before their company's last position)."""
-    return _stored(spark, f"{out}/late", LATE_COLUMNS)
+    return spark.read.schema(f"{RECORD}, batch_id long").parquet(f"{out}/late").select(*RECORD_COLUMNS)

@@ -2,9 +2,8 @@
 
 ``FileTopic`` keeps a topic as Parquet files in one folder, with a numbered
 subfolder for each publication. Each message has at least a ``value`` column, as
-a Kafka record does. A stored feed is replayed slice by slice: one slice is
-published in parallel, its consumers drain the topic, and the next one follows.
-So consumers see the slices in order, whatever times the files carry.
+a Kafka record does. Messages of one publication have no order among each other;
+``sources.numbered`` replays stored feeds in order.
 
 ``kafka_publish`` and ``kafka_subscribe`` are the same operations on Kafka;
 they need the Spark Kafka connector on the classpath.
@@ -13,18 +12,14 @@ they need the Spark Kafka connector on the classpath.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from sluice.session import scratch_dir
 from sluice.sources.folders import child_names
 
-#: A replay has slices of at most so many messages, and at least so many slices,
-#: so that state passes from one micro-batch to the next. No message is left out.
-SLICE_MESSAGES, LEAST_SLICES = 1_000_000, 2
-
 
 class FileTopic:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -40,20 +35,6 @@ class FileTopic:
         """Append messages as the topic's next publication."""
         messages.select(*self.schema.fieldNames()).write.parquet(f"{self.path}/sent={self.publications()}")
 
-    def replay(self, messages: DataFrame, place: str, slice_messages: int = SLICE_MESSAGES) -> Iterator[int]:
-        """Publish stored messages in the order of ``place``, a consecutive number,
-        yielding each slice's number once it is out. Messages that share a number
-        are never parted."""
-        low, high, count = messages.agg(F.min(place), F.max(place), F.count("*")).first()
-        slices = max(LEAST_SLICES, -(-count // slice_messages))
-        number = F.expr(f"int((`{place}` - {low or 0}) * {slices} div {(high or 0) - (low or 0) + 1})")
-        staging = scratch_dir(self.spark, "replay")
-        messages.withColumn("_slice", number).write.partitionBy("_slice").parquet(staging)
-        staged = self.spark.read.schema(messages.withColumn("_slice", number).schema).parquet(staging)
-        for at in range(slices):
-            self.publish(staged.where(F.col("_slice") == at))
-            yield at
-
     def subscribe(self, files_per_trigger: int | None = None, latest_for: str | None = None) -> DataFrame:
         """The topic as a stream, from its earliest message.
 
@@ -108,23 +89,43 @@ def kafka_subscribe(
     )
 
 
+@contextmanager
+def all_reports(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep the report of every micro-batch. They end, so the
+    reports have a bound."""
+    reports = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(reports)
+    spark.conf.set(reports, str(2**31 - 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(reports, before)
+
+
 def run_until_drained(writer, checkpoint: str, spark: SparkSession):
     """Start a stream writer with the availableNow trigger (everything that is in the
     source now, in as many micro-batches as the source limits allow) and wait for it
     to finish. Returns the finished query, with the report of each micro-batch."""
-    reports = "spark.sql.streaming.numRecentProgressUpdates"
-    before = spark.conf.get(reports)
-    spark.conf.set(reports, str(2**31 - 1))  # a drain ends, so all its reports can be kept
-    try:
+    with all_reports(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         query.awaitTermination()
-    finally:
-        spark.conf.set(reports, before)
     if query.exception() is not None:
         raise query.exception()
     return query
 
 
+def run_through(writer, checkpoint: str, spark: SparkSession):
+    """Like ``run_until_drained``, for sources that set the size of a micro-batch
+    themselves: batch follows batch until the source has no more."""
+    with all_reports(spark):
+        query = writer.option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return query
+
+
 def emit_results(
     df: DataFrame, format: str = "console", rows: int = 20, every: str | None = None, mode: str = "append"
 ):

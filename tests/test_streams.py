@@ -1,6 +1,5 @@
 import datetime as dt
 import json
-import os
 import re
 from time import sleep
 
@@ -14,7 +13,7 @@ from sluice.operators.feeds import sliding_counts
 from sluice.plans import feeds, streams
 from sluice.streaming import sales as S
 from sluice.streaming import ticks as K
-from sluice.streaming.topics import FileTopic, run_until_drained
+from sluice.streaming.topics import FileTopic
 
 TIME = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}")
 
@@ -168,20 +167,6 @@ def test_metrics_of_many_batches(spark, tmp_out):
     assert sum(m.input_rows for m in metrics) == 105 and sum(m.undecodable_messages for m in metrics) == 1
 
 
-def test_replay_keeps_order_whatever_the_file_times(spark, tmp_out):
-    topic = FileTopic(spark, f"{tmp_out}/t", "place long, value string")
-    messages = spark.range(1, 101).selectExpr("id place", "string(id) value")
-    seen = []
-    for part in topic.replay(messages, "place", slice_messages=20):
-        for folder, _, names in os.walk(f"{tmp_out}/t"):
-            for name in names:
-                os.utime(os.path.join(folder, name), (1, 1))
-        query = topic.subscribe().writeStream.foreachBatch(lambda df, i: seen.append(sorted(r["place"] for r in df.collect())))
-        run_until_drained(query, f"{tmp_out}/c", spark)
-        assert part == len(seen) - 1
-    assert seen == [list(range(i, i + 20)) for i in range(1, 101, 20)]
-
-
 def test_latest_start_is_kept_over_a_restart(spark, tmp_out):
     def tick(seq):
         value = {"timestamp": f"2024-01-02 10:00:{seq:02d}", "company": "A", "close": 10.0**seq, "volume": 1.0, "seq": seq}
@@ -284,3 +269,19 @@ def test_live_window_counts_on_a_trigger(spark, tmp_out):
         query.stop()
     got = sorted((r["window_start"].second, r["record_count"]) for r in S.final_counts(spark, f"{tmp_out}/u").collect())
     assert got == sorted([(55, 1), (0, 2), (5, 2), (10, 1)])
+
+
+def test_batches_in_small_blocks_equal_the_batch_job(spark, tmp_out):
+    """A made-up company with half of all records, in blocks far smaller than its share;
+    the second batch runs twice, as after a lost executor."""
+    start = dt.datetime(2024, 1, 2)
+    rows = [
+        (i, "HOT" if i % 2 else f"c{i % 12}", start + dt.timedelta(seconds=i), 50.0 + (i * 7) % 5, None if i % 9 == 0 else float(i % 31))
+        for i in range(1, 301)
+    ]
+    batches = [rows[:100], rows[90:220], rows[220:]]
+    for batch_id in (0, 1, 1, 2):
+        K.advance(spark.createDataFrame(batches[batch_id], K.RECORD), tmp_out, batch_id, block_rows=16)
+    want = T.anomalies(T.tick_features(spark.createDataFrame(rows, K.RECORD)))
+    assert sorted(map(tuple, K.flagged(spark, tmp_out).collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(row.seq for row in K.late(spark, tmp_out).collect()) == list(range(91, 101))
