@@ -12,13 +12,14 @@ from sluice.operators import texts as X
 from sluice.session import scratch_dir
 from sluice.sources.folders import child_names
 from sluice.sources.tables import read_table
-from sluice.sources.texts import new_text_objects
+from sluice.sources.texts import named_text_objects, new_text_objects
 from sluice.streaming.files import REPORT_SCHEMA, read_reports, store_reports, write_arrival_reports, write_notified_counts
 from sluice.streaming.topics import FileTopic
 
 log = logging.getLogger(__name__)
 
 QUEUE_SCHEMA = "event_id string, value binary"
+COUNT_SCHEMA = "event_id string, path string, line_count long, status string"
 ARRIVAL_SCHEMA = "path string, content string, updated timestamp"
 
 
@@ -51,18 +52,24 @@ def publish_notifications_job(spark: SparkSession, events: DataFrame, queue: Fil
 
 
 def notified_line_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the notifications to a queue, consume it as a stream and
-    resolve every message against the stored objects. Lines are counted once, of the
-    notified objects only, so the stream joins to a narrow (path, line_count) table."""
+    """Publish the notifications to a queue and consume it as a stream. Each micro-batch
+    looks up the objects that its messages name, in the table as it is then."""
     work = scratch_dir(spark, "notified-line-counts")
     queue = FileTopic(spark, f"{work}/queue", QUEUE_SCHEMA)
-    events = read_table(spark, root, "file_events")
-    publish_notifications_job(spark, events, queue)
-    notified = X.notification_messages(events).select(F.col("message").alias("path"))
-    X.object_line_counts(_objects(spark, root).join(notified, "path", "left_semi")).write.parquet(f"{work}/objects")
-    counted = spark.read.parquet(f"{work}/objects")
-    write_notified_counts(queue.subscribe(), counted, f"{work}/counts", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/counts").select("event_id", "path", "line_count", "status")
+    publish_notifications_job(spark, read_table(spark, root, "file_events"), queue)
+
+    def look_up(paths: DataFrame) -> DataFrame:
+        return _objects(spark, root).join(paths, "path", "left_semi")
+
+    write_notified_counts(queue.subscribe(), look_up, f"{work}/counts", f"{work}/checkpoint")
+    return spark.read.schema(COUNT_SCHEMA).parquet(f"{work}/counts")
+
+
+def notified_line_counts_job(queue: FileTopic, store: str, out_path: str, checkpoint: str) -> DataFrame:
+    """Resolve the notifications queued since the last run against the files under
+    ``store``; the counts of all runs so far."""
+    write_notified_counts(queue.subscribe(), lambda paths: named_text_objects(paths, store), out_path, checkpoint)
+    return queue.spark.read.schema(COUNT_SCHEMA).parquet(out_path)
 
 
 def stream_line_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -49,13 +49,16 @@ def arrow_folder(folder: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(re.sub("^file:/+", "/", folder).rstrip("/"))
 
 
-def read_files(files: DataFrame, folder: str) -> DataFrame:
-    """``(name, content)`` of the files named in ``files (name)``, each as one text."""
+def read_files(files: DataFrame, folder: str, skip_missing: bool = False) -> DataFrame:
+    """``(name, content)`` of the files named in ``files (name)``, each as one text. A name
+    without a file is an error, or is left out with ``skip_missing``."""
 
     def read(batches):
         system, base = arrow_folder(folder)
         for batch in batches:
             for name in batch.column(0).to_pylist():
+                if skip_missing and system.get_file_info(f"{base}/{name}").type != pafs.FileType.File:
+                    continue
                 with system.open_input_stream(f"{base}/{name}", compression=None) as file:
                     content = file.read().decode("utf-8", "replace")
                 yield pa.RecordBatch.from_pydict({"name": [name], "content": [content]})

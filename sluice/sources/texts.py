@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.lines import LINE_END, split_lines
+from sluice.session import scratch_dir
+from sluice.sources.arrivals import stream_arrivals
 from sluice.sources.folders import list_files, read_files
 
 #: File names, or folders on the way, that Spark's readers pass over.
@@ -47,28 +49,21 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     return shown.unionByName(hidden.select(F.col("name").alias("path"), F.explode(split_lines("content", LINE_END)).alias("line")))
 
 
+def named_text_objects(paths: DataFrame, root: str) -> DataFrame:
+    """``(path, content)`` of those of the files in ``paths (path)`` that lie under
+    ``root`` now. Only these files are opened."""
+    names = paths.select(F.col("path").alias("name")).distinct()
+    return read_files(names, root, skip_missing=True).withColumnRenamed("name", "path")
+
+
 def new_text_objects(spark: SparkSession, root: str, seen: DataFrame) -> DataFrame:
     """The files under ``root`` that are not in ``seen (path)``, as ``(path, content)``."""
     fresh = list_files(spark, root).join(seen.select(F.col("path").alias("name")), "name", "left_anti")
     return read_files(fresh, root).withColumnRenamed("name", "path")
 
 
-def stream_file_events(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
-    """One row per file arriving under ``root``: full path, object name
-    relative to ``root``, size in bytes and modification time. The file
-    contents are not read (the binary source prunes them). Spark's file stream
-    passes over names that start with '_' or '.'; ``new_text_objects`` does not."""
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .option("recursiveFileLookup", True)
-    )
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.load(root)
-    return files.select(
-        F.col("path"),
-        _after_root(F.col("path"), root).alias("name"),
-        F.col("length"),
-        F.col("modificationTime").alias("modified"),
-    )
+def stream_file_events(spark: SparkSession, root: str, log: str | None = None, files_per_trigger: int = 10_000) -> DataFrame:
+    """One row per file arriving under ``root``: full path, object name relative to
+    ``root``, size in bytes and modification time; contents are not read. A query that is
+    to go on after a restart names the same ``log`` folder again."""
+    return stream_arrivals(spark, root, log or scratch_dir(spark, "arrivals"), files_per_trigger)

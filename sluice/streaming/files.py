@@ -3,11 +3,13 @@ objects named by queued storage notifications."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.operators.texts import arrival_reports, resolve_notifications
+from sluice.operators.texts import arrival_reports, object_line_counts, resolve_notifications
 from sluice.sources.folders import write_files
 from sluice.streaming.topics import run_until_drained
 
@@ -36,12 +38,22 @@ def read_reports(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def write_notified_counts(
-    queue: DataFrame, counted: DataFrame, out_path: str, checkpoint: str
+    queue: DataFrame, look_up: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str
 ) -> StreamingQuery:
-    """Resolve each queued message (UTF-8 path bytes, keyed by event id)
-    against the ``(path, line_count)`` table of stored objects; messages
-    naming no object are reported as missing and processing goes on.
-    Committed offsets acknowledge every message, failed ones included."""
-    messages = queue.select("event_id", F.col("value").cast("string").alias("path"))
-    counted = resolve_notifications(messages, counted)
-    return run_until_drained(counted.writeStream.format("parquet").option("path", out_path), checkpoint, queue.sparkSession)
+    """Count the lines of the objects that queued messages name (UTF-8 path bytes, keyed
+    by event id).
+
+    ``look_up`` gets the distinct paths of a micro-batch and returns ``(path, content)`` of
+    those that exist at that moment, so an object stored after the query started is found.
+    A message naming no object is reported as missing and processing goes on. Committed
+    offsets acknowledge every message, failed ones included."""
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        messages = batch.select("event_id", F.col("value").cast("string").alias("path")).persist()
+        try:
+            counted = object_line_counts(look_up(messages.select("path").distinct()))
+            resolve_notifications(messages, counted).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        finally:
+            messages.unpersist()
+
+    return run_until_drained(queue.writeStream.foreachBatch(save), checkpoint, queue.sparkSession)

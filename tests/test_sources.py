@@ -51,7 +51,7 @@ def test_numbering_is_consecutive_with_skewed_order(spark):
 def test_file_arrivals_and_lines(spark, tmp_out):
     from sluice.plans.texts import stream_line_reports_job
     from sluice.sources.texts import read_text_lines, read_text_objects, stream_file_events
-    from sluice.streaming.topics import run_until_drained
+    from sluice.streaming.topics import run_through
 
     store = f"{tmp_out}/store"
     os.makedirs(f"{store}/bk/sub")
@@ -60,12 +60,17 @@ def test_file_arrivals_and_lines(spark, tmp_out):
     _write(f"{store}/bk/sub/results_x.txt", "x\fy")
     lines = sorted((r["path"], r["line"]) for r in read_text_lines(spark, store).collect())
     assert lines[:3] == [("bk/a b.txt", "one"), ("bk/a b.txt", "three"), ("bk/a b.txt", "two")]
-    events = stream_file_events(spark, store)
-    run_until_drained(events.writeStream.format("parquet").option("path", f"{tmp_out}/ev"), f"{tmp_out}/ev_ck", spark)
-    got = sorted((r["name"], r["length"]) for r in spark.read.parquet(f"{tmp_out}/ev").collect())
-    assert got == [("bk/a b.txt", 14), ("bk/results_a.txt", 23), ("bk/sub/results_x.txt", 3)]
+
+    def arrived():
+        events = stream_file_events(spark, store, f"{tmp_out}/ev_log", files_per_trigger=2)
+        run_through(events.writeStream.format("parquet").option("path", f"{tmp_out}/ev"), f"{tmp_out}/ev_ck", spark)
+        return sorted((r["name"], r["length"]) for r in spark.read.parquet(f"{tmp_out}/ev").collect())
+
+    first = [("bk/a b.txt", 14), ("bk/results_a.txt", 23), ("bk/sub/results_x.txt", 3)]
+    assert arrived() == first
     _write(f"{store}/bk/_h.txt", "hidden\n")
     _write(f"{store}/bk/e.txt", "")
+    assert arrived() == arrived() == sorted([*first, ("bk/_h.txt", 7), ("bk/e.txt", 0)])
     assert ("bk/_h.txt", "hidden") in [tuple(r) for r in read_text_lines(spark, store).collect()]
     want = {"bk/a b.txt": 3, "bk/sub/results_x.txt": 2, "bk/_h.txt": 1, "bk/e.txt": 0}
     assert {r["path"] for r in read_text_objects(spark, store).collect()} == {*want, "bk/results_a.txt"}

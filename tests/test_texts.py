@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.lines import WIDE_LINE_END, count_lines, split_lines
 from sluice.operators import texts as X
+from sluice.plans.texts import notified_line_counts_job
 from sluice.sources.texts import read_text_objects
 from sluice.streaming.files import read_reports, write_arrival_reports, write_notified_counts
 from sluice.streaming.topics import FileTopic
@@ -88,7 +89,8 @@ def test_notifications_resolve_and_report_missing(spark, tmp_out):
         "event_id string, path string",
     ).select("event_id", F.encode("path", "UTF-8").alias("value"))
     queue.publish(msgs)
-    write_notified_counts(queue.subscribe(files_per_trigger=1), X.object_line_counts(_objects(spark)), f"{tmp_out}/o", f"{tmp_out}/c")
+    look_up = lambda paths: _objects(spark).join(paths, "path", "left_semi")
+    write_notified_counts(queue.subscribe(files_per_trigger=1), look_up, f"{tmp_out}/o", f"{tmp_out}/c")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_out}/o").select("event_id", "path", "line_count", "status").collect())
     assert got == [
         ("1", "bk/a b+c%20d.txt", 2, "ok"),
@@ -98,6 +100,22 @@ def test_notifications_resolve_and_report_missing(spark, tmp_out):
     ]
 
 
+def test_notified_objects_may_come_late(spark, tmp_out):
+    """An object stored between two runs is found; one that is gone is reported."""
+    queue, store = FileTopic(spark, f"{tmp_out}/queue", "event_id string, value binary"), f"{tmp_out}/store"
+
+    def notify(event, path):
+        queue.publish(spark.createDataFrame([(event, path.encode())], "event_id string, value binary"))
+        rows = notified_line_counts_job(queue, store, f"{tmp_out}/o", f"{tmp_out}/c").collect()
+        return {row.event_id: (row.line_count, row.status) for row in rows}
+
+    os.makedirs(f"{store}/bk")
+    assert notify("1", "bk/_a b.txt") == {"1": (None, "missing")}
+    with open(f"{store}/bk/_a b.txt", "w", encoding="utf-8") as file:
+        file.write("x\ny")
+    assert notify("2", "bk/_a b.txt") == {"1": (None, "missing"), "2": (2, "ok")}
+
+
 def test_read_stored_files(spark, tmp_out):
     root = f"{tmp_out}/store"
     os.makedirs(f"{root}/bk/sub")
