@@ -4,7 +4,7 @@ The raw table is the union of per-company CSV files, one row per line, with
 ``file_name`` naming the file. Reports are single aggregations (one pass, no
 shuffle of rows); cleaning is a pair of filters and a parse; features are
 per-company trailing windows computed on bounded blocks (see
-``trailing_features``) so a company holding a large share of the rows is
+``blocked_windows``) so a company holding a large share of the rows is
 still spread over many tasks.
 """
 
@@ -60,17 +60,20 @@ def is_missing(df: DataFrame, column: str) -> Column:
     return c.isNull()
 
 
-def missing_counts(merged: DataFrame) -> DataFrame:
-    """One row: total rows and the missing count of each profiled column."""
-    return merged.agg(
+def quality_counts(merged: DataFrame) -> list[Column]:
+    """What the quality reports count: all rows, the missing values of each profiled
+    column, complete rows, and complete ones with non-positive close or volume."""
+    full = complete(merged)
+    return [
         F.count(F.lit(1)).alias("total_rows"),
         *[F.count_if(is_missing(merged, c)).alias(c) for c in PROFILED],
-    )
+        F.count_if(full).alias("rows_complete"),
+        F.count_if(full & ~positive()).alias("rows_removed_nonpositive"),
+    ]
 
 
-def missing_profile(merged: DataFrame) -> DataFrame:
+def profile_report(counts: DataFrame) -> DataFrame:
     """Profiled columns with something missing, most missing first."""
-    counts = missing_counts(merged)
     long = counts.unpivot(["total_rows"], list(PROFILED), "column_name", "missing_count")
     return (
         long.filter(F.col("missing_count") > 0)
@@ -83,13 +86,16 @@ def missing_profile(merged: DataFrame) -> DataFrame:
     )
 
 
+def missing_profile(merged: DataFrame) -> DataFrame:
+    return profile_report(merged.agg(*quality_counts(merged)))
+
+
 # Sentence of the shape summary (the space before the comma is part of it).
 SHAPE_SUMMARY = "The dataset consists of %d columns , out of which %d have missing values."
 
 
-def missing_summary(merged: DataFrame) -> DataFrame:
+def summary_report(counts: DataFrame) -> DataFrame:
     """Number of profiled columns, how many hold missing values, and rows."""
-    counts = missing_counts(merged)
     with_missing = sum(F.when(F.col(c) > 0, 1).otherwise(0) for c in PROFILED)
     return counts.select(
         F.lit(len(PROFILED)).cast("int").alias("total_columns"),
@@ -101,6 +107,10 @@ def missing_summary(merged: DataFrame) -> DataFrame:
     )
 
 
+def missing_summary(merged: DataFrame) -> DataFrame:
+    return summary_report(merged.agg(*quality_counts(merged)))
+
+
 def complete(merged: DataFrame) -> Column:
     return ~F.greatest(*[is_missing(merged, c) for c in PROFILED])
 
@@ -109,16 +119,19 @@ def positive(close: str = "close", volume: str = "volume") -> Column:
     return (F.col(close) > 0) & (F.col(volume) > 0)
 
 
-def removed_rows(merged: DataFrame) -> DataFrame:
-    """Rows in, complete rows, complete rows with non-positive close or
-    volume, and rows out, in one aggregation."""
-    full = complete(merged)
-    counts = merged.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(full).alias("rows_complete"),
-        F.count_if(full & ~positive()).alias("rows_removed_nonpositive"),
+def removed_report(counts: DataFrame) -> DataFrame:
+    """Rows in, complete rows, complete rows with non-positive close or volume, and
+    rows out."""
+    return counts.select(
+        F.col("total_rows").alias("rows_in"),
+        "rows_complete",
+        "rows_removed_nonpositive",
+        (F.col("rows_complete") - F.col("rows_removed_nonpositive")).alias("rows_out"),
     )
-    return counts.withColumn("rows_out", F.col("rows_complete") - F.col("rows_removed_nonpositive"))
+
+
+def removed_rows(merged: DataFrame) -> DataFrame:
+    return removed_report(merged.agg(*quality_counts(merged)))
 
 
 def clean_ticks(merged: DataFrame) -> DataFrame:
@@ -132,25 +145,6 @@ def time_order(ts: str = "timestamp", tie: str = "seq") -> list[Column]:
     return [F.col(ts).asc_nulls_last(), F.col(tie).asc()]
 
 
-def trailing_features(
-    rows: DataFrame,
-    key: str = "company",
-    order: tuple[str, ...] = ("timestamp", "seq"),
-    history: int = HISTORY,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Add ``prev_close`` (close of the key's previous row) and
-    ``rolling_avg_volume`` (mean volume of up to ``history`` previous rows of
-    the key, current row excluded) in (key, *order) order.
-
-    Rows are numbered 1..N in (key, *order) order, so each key's rows carry
-    consecutive numbers; ``blocked_windows`` then bounds every window
-    partition whatever the key distribution.
-    """
-    numbered = number_rows(rows, [key, *order], "row_no")
-    return blocked_windows(numbered, key, history, block_rows)
-
-
 def blocked_windows(
     numbered: DataFrame, key: str = "company", history: int = HISTORY, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

@@ -1,11 +1,11 @@
 """Sales stream: watermarked sliding-window counts over the sales topic, and
 the side output of events the watermark drops.
 
-The counting query runs Spark's stateful window aggregation in update mode;
-every micro-batch's changed windows are written to ``<updates>/batch_id=N``
-(an overwrite of that batch's own folder, so a replayed batch after a
-restart replaces rather than duplicates), and a window's final count is its
-update from the latest batch.
+The counting query runs Spark's stateful window aggregation in update mode.
+Each micro-batch stores its changed windows, and every ``COMPACT_EVERY``th one
+merges all changes so far into a table with one row per window. Reading takes
+that table and the few changes after it, however many batches have run. A batch
+replaces its own folders, so running it again after a restart changes nothing.
 
 Spark drops a row of a closed window by the watermark that the micro-batch before
 reported. The side output takes those reports from the counting query itself.
@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.feeds import decode_sales, is_json_object
+from sluice.sources.folders import child_names
 from sluice.streaming.topics import run_until_drained
 
 SALES_MESSAGE = "value string, created_at timestamp"
 DELAY = "10 seconds"
 SIZE = "10 seconds"
 SLIDE = "5 seconds"
+COUNTS = "window_start timestamp, window_end timestamp, record_count long"
+#: Micro-batches between two merges of the stored changes.
+COMPACT_EVERY = 20
 METRICS = (
     "batch_id long, input_rows long, watermark string, rows_dropped_by_watermark long, undecodable_messages long"
 )
@@ -86,9 +90,8 @@ def count_windows(
     )
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "record_count"
-        ).write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        window = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+        store_updates(batch.select(*window, "record_count"), updates, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(save)
     if every:
@@ -96,14 +99,27 @@ def count_windows(
     return batch_metrics(run(writer, checkpoint, spark))
 
 
-def final_counts(spark: SparkSession, updates: str) -> DataFrame:
-    """Each window's count from the latest micro-batch that updated it."""
-    stored = spark.read.schema(
-        "window_start timestamp, window_end timestamp, record_count long, batch_id long"
-    ).parquet(updates)
-    return stored.groupBy("window_start", "window_end").agg(
-        F.max_by("record_count", "batch_id").alias("record_count")
-    )
+def store_updates(changed: DataFrame, updates: str, batch_id: int, every: int = COMPACT_EVERY) -> None:
+    """Store one micro-batch's changed windows under ``updates``, and the merged table if
+    this is an ``every``th batch."""
+    changed.write.mode("overwrite").parquet(f"{updates}/changes/batch_id={batch_id}")
+    if batch_id % every == every - 1:
+        merged = final_counts(changed.sparkSession, updates, batch_id)
+        merged.write.mode("overwrite").parquet(f"{updates}/merged/upto={batch_id}")
+
+
+def final_counts(spark: SparkSession, updates: str, upto: int | None = None) -> DataFrame:
+    """Each window's latest count, or its count after micro-batch ``upto``."""
+    last = float("inf") if upto is None else upto
+    merged = [int(name.split("=")[1]) for name in child_names(spark, f"{updates}/merged") if name.startswith("upto=")]
+    base = max((batch for batch in merged if batch < last), default=-1)
+    changes = spark.read.schema(f"{COUNTS}, batch_id long").parquet(f"{updates}/changes").where(F.col("batch_id") > base)
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    if base >= 0:
+        known = spark.read.schema(COUNTS).parquet(f"{updates}/merged/upto={base}")
+        changes = changes.unionByName(known.withColumn("batch_id", F.lit(base).cast("long")))
+    return changes.groupBy("window_start", "window_end").agg(F.max_by("record_count", "batch_id").alias("record_count"))
 
 
 def store_arrivals(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str, run=run_until_drained) -> None:

@@ -285,3 +285,16 @@ def test_batches_in_small_blocks_equal_the_batch_job(spark, tmp_out):
     want = T.anomalies(T.tick_features(spark.createDataFrame(rows, K.RECORD)))
     assert sorted(map(tuple, K.flagged(spark, tmp_out).collect())) == sorted(map(tuple, want.collect()))
     assert sorted(row.seq for row in K.late(spark, tmp_out).collect()) == list(range(91, 101))
+
+
+def test_merged_updates_have_one_row_per_window(spark, tmp_out):
+    """Made-up counts of four windows; the batch that merges runs twice."""
+    at = lambda window, seconds=0: dt.datetime(2024, 1, 1, 0, window, seconds)
+    latest = {}
+    for batch_id in (0, 1, 2, 2, 3, 4, 5, 6):
+        changed = [(at(w), at(w, 10), 10 * batch_id + w) for w in range(4) if (batch_id + w) % 3]
+        S.store_updates(spark.createDataFrame(changed, S.COUNTS), tmp_out, batch_id, every=3)
+        latest |= {row[0]: row[2] for row in changed}
+        found = S.final_counts(spark, tmp_out).collect()
+        assert {row.window_start: row.record_count for row in found} == latest and len(found) == len(latest)
+    assert spark.read.parquet(f"{tmp_out}/merged/upto=5").count() == 4

@@ -144,5 +144,8 @@ def test_prepare_job_writes_reports_and_ordered_csv(spark, sf001, tmp_out):
     times = [r.split(",")[2] if r.count(",") == 7 else None for r in rows]
     known = [t for t in times if t]
     assert known == sorted(known)
-    assert spark.read.parquet(f"{out}/missing_profile").count() >= 1
-    assert spark.read.parquet(f"{out}/removed_rows").collect()[0]["rows_out"] == n
+    for report in ("missing_profile", "missing_summary", "removed_rows"):
+        want = getattr(plans, f"tick_{report}")(spark, sf001)
+        stored = spark.read.parquet(f"{out}/{report}")
+        assert stored.columns == want.columns and stored.collect() == want.collect()
+    assert stored.first()["rows_out"] == n
