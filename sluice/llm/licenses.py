@@ -77,6 +77,12 @@ _GNU_VERSIONS = [
     ("lgpl-2.0", "Library ", "2"),
     ("agpl-3.0", "Affero ", "3"),
 ]
+_NAMED = [
+    ("mpl", "Mozilla Public License", ["2.0"]),
+    ("epl", "Eclipse Public License", ["1.0", "2.0"]),
+    ("ecl", "Educational Community License", ["1.0", "2.0"]),
+    ("afl", "Academic Free License", ["2.1", "3.0"]),
+]
 
 
 def _variants():
@@ -94,6 +100,15 @@ def _variants():
             f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published "
             f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
         )
+    for code, name, versions in _NAMED:
+        for version in versions:
+            yield f"{code}-{version}", f"Licensed under the {name}, Version {version}."
+            yield f"{code}-{version}", f"This Source Code Form is subject to the terms of the {name}, v. {version}."
+    for version in ("1.1", "1.2", "1.3"):
+        yield f"gfdl-{version}", (
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+            f"Documentation License, Version {version} or any later version published by the Free Software Foundation"
+        )
     for version in ("1.0", "1.1"):
         yield f"apache-{version}", f"Licensed under the Apache License, Version {version}."
         yield f"mpl-{version}", f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}."
@@ -101,8 +116,9 @@ def _variants():
 
 TEMPLATES += [x for x in _variants() if x not in TEMPLATES]
 
-#: Words that tell variants of a licence apart, and those that tell versions apart.
-_VARIANT = rb"non ?commercial|no ?deriv|share ?alike|(?<=by |nc )(?:nc|nd|sa)(?![^ ])|lesser|affero|library(?= general)"
+#: Words that tell licences and their variants apart, and those that tell versions apart.
+_NAME = rb"(?:apache|mit|mozilla|eclipse|educational community|academic free|documentation)(?![^ ])"
+_VARIANT = _NAME + rb"|non ?commercial|no ?deriv|share ?alike|(?<=by |nc )(?:nc|nd|sa)(?![^ ])|lesser|affero|library(?= general)"
 _VERSION = rb"v?[1-9][0-9]?(?![^ ])"
 
 LONG_MATCH, MAX_GAP, MIN_COVERED = 3, 6, 0.8
