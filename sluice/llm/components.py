@@ -13,7 +13,9 @@ def _stars(edges: DataFrame, both_ways: bool) -> DataFrame:
     nodes if ``both_ways``, else each node with its smaller ones."""
     if both_ways:
         edges = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    # Written out, the small side of the join is dealt anew, and a node with very many
+    # neighbours can be split over tasks.
+    least = staged(edges.groupBy("high").agg(F.min("low").alias("least")), "least")
     hung = edges.join(least, "high")
     if both_ways:
         hung = hung.where("low > high").select(F.col("low").alias("high"), F.least("high", "least").alias("low"))

@@ -143,7 +143,8 @@ def group_near_copies(
     rooted = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    best = rooted.groupBy("root").agg(F.min("first").alias("best"))
+    rooted = staged(rooted, "rooted")  # read twice; and the join below can then split a large component
+    best = staged(rooted.groupBy("root").agg(F.min("first").alias("best")), "best")
     chosen = rooted.join(best, "root").select("fingerprint", "best")
     return rows.join(chosen, "fingerprint").select(
         "row_id",
