@@ -1,9 +1,10 @@
 """Personal data replaced by consistent surrogates.
 
 Patterns find e-mail and IP addresses, phone, card and bank account numbers, access
-keys, and names after a title, with their other mentions in the same text. Each distinct value gets one surrogate, drawn from
-a keyed hash of the value, so the same person or account stays recognisable as
-one across the corpus while nobody without the key can lead it back. A surrogate
+keys, and names: after a title, or a common given name with a surname. Each distinct
+value gets one surrogate, drawn from a keyed hash of the value, so the same person or
+account stays recognisable as one across the corpus while nobody without the key can
+lead it back. A surrogate
 has the type and format of what it replaces: card numbers keep their issuer's
 digit and pass the check-digit test, names keep gender and script, and numbers
 their separators.
@@ -11,17 +12,25 @@ their separators.
 Draws are checked: a surrogate that two values would share, or that stands in the
 corpus as a real value, is drawn anew for all but one, until all differ.
 
-Only built-in functions are used. Texts without personal data are never shuffled.
+A name found in a text is also replaced where it stands there again without title: the
+full name anywhere, a single word of it only where it can't be an ordinary word. That
+is, it isn't followed by another capitalised word ("Brown University"), isn't a
+function word, and doesn't stand in the same text in lower case.
+
+Only built-in functions are used. The patterns pass over each text once. Texts without
+personal data are never shuffled.
 """
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.texts import row_key, staged, whole_text
+from sluice.llm.text_rules import STOP_WORDS
+from sluice.llm.texts import free_name, staged
 from sluice.sources.tables import read_table
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
@@ -58,15 +67,36 @@ MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Господин", "Sir", "L
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа", "Madam", "Lady", "Dame"]
 OTHER_TITLES = ["Dr", "Prof", "Doctor", "Professor", "Доктор", "Профессор"]
 TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.?"
-NAME = rf"(?<!\w){TITLE}(?: {TITLE}(?= ))* \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?"
+#: Common given names, which tell a person without title when a surname follows.
+MALE_NAMES = (
+    "James John Robert Michael William David Richard Thomas Daniel Matthew Peter Hans Jürgen Klaus Wolfgang "
+    "Pierre Jacques François Carlos José Juan Miguel Иван Сергей Дмитрий Александр Γιώργος Γιάννης Νίκος"
+).split()
+FEMALE_NAMES = (
+    "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Anna Emma Laura Ursula Sabine Monika "
+    "Marie Françoise Carmen Pilar Lucía Ольга Наталья Елена Мария Анна Ελένη Μαρία Κατερίνα"
+).split()
+#: Words that make a place or an institution of the name before them.
+PLACES = "Street Road Avenue Square Bridge River Island Park County University College School Church Hospital Prize".split()
+NAME = (
+    rf"(?<!\w){TITLE}(?: {TITLE}(?= ))* \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?"
+    rf"|(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(MALE_NAMES + FEMALE_NAMES)}) (?!(?:{'|'.join(PLACES)})\b)\p{{Lu}}[\p{{L}}'-]++(?! \p{{Lu}})"
+)
 PERSONAL = "|".join([EMAIL, IPV4, IPV6, IBAN, PHONE, NATIONAL, CARD, ACCESS_KEY, NAME])
 
 #: Syllables of made-up names, by script, and endings that tell the gender.
 SYLLABLES = {
     "latin": "ba be da do fe ga ha jo ka la le ma me na no pa ra ro sa ta te va we za".split(),
     "cyrillic": "ба бе да до фе га ха жо ка ла ле ма ме на но па ра ро са та те ва ве за".split(),
+    "greek": "βα βε δα δο φε γα χα ζο κα λα λε μα με να νο πα ρα ρο σα τα τε θα θε ξα".split(),
+}
+ENDINGS = {
+    "latin": {"male": "n", "female": "lia", "given": "r", "surname": "s"},
+    "cyrillic": {"male": "н", "female": "лия", "given": "р", "surname": "с"},
+    "greek": {"male": "ν", "female": "λια", "given": "ρ", "surname": "ς"},
 }
-ENDINGS = {"latin": {"male": "n", "female": "lia", "given": "r", "surname": "s"}, "cyrillic": {"male": "н", "female": "лия", "given": "р", "surname": "с"}}
+#: The session setting that holds the key.
+KEY_SETTING = "spark.sluice.surrogates.key"
 MAX_DRAWS = 60
 
 
@@ -115,7 +145,11 @@ def _pieces(match: Column, kind: Column) -> Column:
     """The parts of a match that have surrogates of their own: a name's words, each
     with its role; anything else is one part. A title has no role and stays."""
     words = F.split(match, " ")
-    gender = F.when(match.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b"), "female").when(match.rlike(rf"^(?:{'|'.join(MALE_TITLES)})\b"), "male").otherwise("given")
+
+    def tells(titles: list[str], names: list[str]) -> Column:
+        return match.rlike(rf"^(?:{'|'.join(titles)})[. ]|^(?:{TITLE} )*(?:{'|'.join(names)}) ")
+
+    gender = F.when(tells(FEMALE_TITLES, FEMALE_NAMES), "female").when(tells(MALE_TITLES, MALE_NAMES), "male").otherwise("given")
 
     def part(word: Column, i: Column) -> Column:
         role = F.when(i == F.size(words) - 1, "surname").when(~word.rlike(f"^{TITLE}$"), gender)
@@ -179,6 +213,7 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
         .when(kind == "card", F.concat(body, check.cast("string")))
         .when(kind == "key", F.when(value.startswith("AKIA"), like(value, all_, 4)).otherwise(like(value, hex_)))
         .when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic"))
+        .when(value.rlike(r"\p{IsGreek}"), name("greek"))
         .otherwise(name("latin"))
     )
 
@@ -224,18 +259,44 @@ def _written_like(value: Column, kind: Column, surrogate: Column) -> Column:
     return F.when(kind.isin("phone", "card"), spaced).when(kind == "iban", grouped).when(kind.isin(*ENDINGS["latin"]), F.initcap(surrogate)).otherwise(surrogate)
 
 
-def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _in_pieces(text: Column) -> Column:
+    """The text cut at its personal data: what stands before the first match, the match,
+    what follows it, the next match, and so on. The cuts are marked with a hash of the
+    text, which no text holds."""
+    mark = F.concat(F.lit("\ue000"), F.hex(F.xxhash64(text)), F.lit("\ue000"))
+    return F.split(F.regexp_replace(text, F.lit(PERSONAL), F.concat(mark, F.lit("$0"), mark)), mark, -1)
+
+
+def _without(done: Column, name: Column) -> Column:
+    """``done (text, n)`` with the name replaced where it stands without title."""
+    text, written = done["text"], name["written"]
+
+    def standing(word: Column) -> Column:
+        return F.concat(F.lit(r"(?<![\p{L}\p{N}_])\Q"), word, F.lit(r"\E(?![\p{L}\p{N}_])"))
+
+    full, small = written.contains(" "), F.lower(written)
+    ordinary = small.isin(STOP_WORDS) | (text.contains(small) & F.rlike(text, standing(small)))
+    sought = F.concat(standing(written), F.when(full, "").otherwise(r"(?! \p{Lu})"))
+    more = F.regexp_count(text, sought).cast("long")
+    changed = F.struct(F.regexp_replace(text, sought, name["new"]).alias("text"), (done["n"] + more).alias("n"))
+    return F.when(text.contains(written) & (full | ~ordinary), changed).otherwise(done)
+
+
+def replace_personal(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """The rows with personal data in the text replaced, and ``n_replaced``, the number
-    of replacements. Null texts stay null. Other columns are kept as they are."""
-    text = F.col(text_col)
-    found = whole_text(text).rlike(PERSONAL)
-    matches = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
+    of replacements; a full name is one. Null texts stay null. Other columns are kept as
+    they are."""
+    row, pieces = free_name(docs, "row"), free_name(docs, "pieces")
+    others = [c for c in docs.columns if c != text_col and c.lower() != "n_replaced"]
+    cut = docs.select(*others, F.monotonically_increasing_id().alias(row), _in_pieces(F.col(text_col)).alias(pieces))
+    cut = staged(cut, "texts-in-pieces")
+    found = F.coalesce(F.size(pieces) > 1, F.lit(False))
+    matches = F.filter(pieces, lambda piece, i: i % 2 == 1)
     mentions = (
-        docs.where(found)
-        .select(*row_key(id_col, text_col), F.posexplode(matches).alias("place", "match"))
-        .distinct()
+        cut.where(found)
+        .select(F.col(row).alias("row"), F.posexplode(matches).alias("place", "match"))
         .withColumn("kind", kind_of(F.col("match")))
-        .select("row_id", "row_hash", "place", F.inline(_pieces(F.col("match"), F.col("kind"))))
+        .select("row", "place", F.inline(_pieces(F.col("match"), F.col("kind"))))
         .withColumn("written", F.col("value"))
         .withColumn("value", _canonical(F.col("kind"), F.col("value")))
     )
@@ -243,48 +304,45 @@ def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     values = staged(mentions.where("kind is not null").select("kind", "value").distinct(), "values")
     known = assign_surrogates(values, key)
     new = F.coalesce(_written_like(F.col("written"), F.col("kind"), F.col("surrogate")), F.col("written"))
-    named = F.when(F.col("kind").isin(*ENDINGS["latin"]), F.struct("written", new.alias("new")))
-    in_order = F.sort_array(F.collect_list(F.struct("part", new.alias("new"))))
+    named = F.coalesce(F.col("kind").isin(*ENDINGS["latin"]), F.lit(False))
     by_place = (
         mentions.join(known, ["kind", "value"], "left")
-        .groupBy("row_id", "row_hash", "place")
-        .agg(F.array_join(in_order["new"], " ").alias("new"), F.max(F.col("surrogate").isNotNull()).alias("changed"), F.collect_set(named).alias("names"))
-    )
-    # one row for each text, with as many entries as the text has matches
-    by_text = (
-        by_place.groupBy("row_id", "row_hash")
+        .groupBy("row", "place")
         .agg(
-            F.sort_array(F.collect_list(F.struct("place", "new")))["new"].alias("new"),
-            F.count_if("changed").alias("n_changed"),
-            F.array_distinct(F.flatten(F.collect_list("names"))).alias("names"),
+            F.sort_array(F.collect_list(F.struct("part", "written", new.alias("new"), named.alias("named")))).alias("parts"),
+            F.max(F.col("surrogate").isNotNull()).alias("changed"),
         )
-        .select(F.struct("*").alias("_found"))
+        .withColumn("name", F.filter("parts", lambda part: part["named"]))
     )
-    new_text = F.array_join(
-        F.transform(
-            F.split(text, PERSONAL, -1),
-            lambda kept, i: F.concat(kept, F.coalesce(F.get(by_text["_found"]["new"], i), F.lit(""))),
-        ),
-        "",
-    )
-    row_id, row_hash = row_key(id_col, text_col)
-    same = row_id.eqNullSafe(by_text["_found"]["row_id"]) & (row_hash == by_text["_found"]["row_hash"])
-    others = [c for c in docs.columns if c != text_col and c.lower() != "n_replaced"]
-    hit = docs.where(found).join(by_text, same)
-    start = F.struct(new_text.alias("text"), by_text["_found"]["n_changed"].alias("n"))
 
-    def without(done: Column, name: Column) -> Column:
-        """The text with a name's mentions without title replaced as well."""
-        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}_])\Q"), name["written"], F.lit(r"\E(?![\p{L}\p{N}_])"))
-        more = F.regexp_count(done["text"], alone).cast("long")
-        return F.struct(F.regexp_replace(done["text"], alone, name["new"]).alias("text"), (done["n"] + more).alias("n"))
+    def entry(written: Column, new: Column) -> Column:
+        return F.struct((-F.length(written)).alias("order"), written.alias("written"), new.alias("new"))
 
-    done = F.aggregate(by_text["_found"]["names"], start, without)
+    whole = F.array(entry(F.array_join("name.written", " "), F.array_join("name.new", " ")))
+    words = F.transform("name", lambda part: entry(part["written"], part["new"]))
+    # one row for each text, with as many entries as the text has matches
+    by_text = by_place.groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("place", F.array_join("parts.new", " ").alias("new"))))["new"].alias("new"),
+        F.count_if("changed").alias("n_changed"),
+        F.flatten(F.collect_list(F.when(F.size("name") > 0, F.concat(whole, words)))).alias("names"),
+    )
+    # longer names first, so that a full name is replaced as one
+    by_text = by_text.select("row", F.struct("new", "n_changed", F.sort_array(F.array_distinct("names")).alias("names")).alias("_found"))
+    filled = F.transform(pieces, lambda piece, i: F.when(i % 2 == 1, F.get("_found.new", F.floor(i / 2).cast("int"))).otherwise(piece))
+    start = F.struct(F.array_join(filled, "").alias("text"), F.col("_found.n_changed").alias("n"))
+    done = F.aggregate("_found.names", start, _without)
+    hit = cut.where(found).join(by_text.withColumnRenamed("row", row), row)
     hit = hit.select(*others, F.inline(F.array(done)).alias(text_col, "n_replaced"))
-    return docs.where(~found).select(*others, text_col, F.lit(0).cast("long").alias("n_replaced")).unionByName(hit)
+    clean = cut.where(~found).select(*others, F.get(pieces, F.lit(0)).alias(text_col), F.lit(0).cast("long").alias("n_replaced"))
+    return clean.unionByName(hit)
+
 
+def private_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text with surrogates in place of personal data.
 
-def private_documents(spark: SparkSession, root: str, key: str = "sluice") -> DataFrame:
-    """Every document's text with surrogates in place of personal data."""
+    The key is read from the session setting ``KEY_SETTING``. Without one, a random key
+    is drawn, so surrogates differ from run to run.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return replace_personal(docs, key).select("doc_id", "text", "n_replaced")
