@@ -1,8 +1,8 @@
-"""Click activity by time of day."""
+"""Click activity by time of day, by day and by visit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.times import parse_click_time, time_of_day_slot
@@ -34,3 +34,27 @@ def daily_users(clicks: DataFrame, ts: str = "timestamp") -> DataFrame:
     return days.join(arrivals, "click_date", "left").select(
         "click_date", "clicks", "users", F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users")
     )
+
+
+def sessions(clicks: DataFrame, ts: str = "timestamp", gap: int = 1800) -> DataFrame:
+    """Each user's visits: clicks less than ``gap`` seconds apart belong together.
+    Unreadable times are left out.
+
+    Clicks in the same stretch of ``gap`` seconds always share a visit, so they are
+    counted before the shuffle. A user then has one row for each such stretch, however
+    many clicks it holds.
+    """
+    timed = clicks.select("id", parse_click_time(ts).alias("at")).where("at is not null")
+    micros = F.unix_micros("at")
+    stretches = timed.groupBy("id", F.floor(micros / F.lit(gap * 1_000_000)).alias("stretch")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("n")
+    )
+    in_order = Window.partitionBy("id").orderBy("stretch")
+    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    begins = stretches.withColumn("begins", F.when(idle < gap * 1_000_000, 0).otherwise(1))
+    return (
+        begins.withColumn("visit", F.sum("begins").over(in_order))
+        .groupBy("id", "visit")
+        .agg(F.min("first").alias("visit_start"), F.max("last").alias("visit_end"), F.sum("n").alias("clicks"))
+        .drop("visit")
+    )

@@ -227,3 +227,41 @@ def repair_history(dimension: DataFrame) -> DataFrame:
     )
     others = dimension.where(~version).withColumn("repaired", F.lit(False))
     return versions.select(*DIM_COLUMNS, "repaired").unionByName(others.select(*DIM_COLUMNS, "repaired"))
+
+
+def compact_history(repaired: DataFrame) -> DataFrame:
+    """Join successive versions of a name that carry no change; ``versions`` tells how
+    many a row stands for.
+
+    A version continues the one before it if it starts where that one ends, with the
+    same ``dob``, and ends no earlier than it starts. Rows without a name or a start date
+    stay as they are. Versions are numbered in one order over all names: a joined row
+    reaches from one that continues nothing to the one before the next such row, so a
+    name with very many versions is spread.
+    """
+    version = F.col("name").isNotNull() & F.col("start_date").isNotNull()
+    placed = number_rows(repaired.select(*DIM_COLUMNS).where(version), ["name", "start_date", "idx"], "place")
+    before = placed.select(
+        (F.col("place") + 1).alias("place"),
+        F.struct("name", "dob", "end_date").alias("before"),
+    )
+    continues = (
+        (F.col("name") == F.col("before.name"))
+        & (F.col("start_date") == F.col("before.end_date"))
+        & F.col("dob").eqNullSafe(F.col("before.dob"))
+        & (F.col("end_date") >= F.col("start_date"))
+    )
+    firsts = placed.join(before, "place", "left").where(~F.coalesce(continues, F.lit(False))).drop("before", "end_date")
+    firsts = number_rows(firsts, ["place"], "row_no")
+    following = firsts.select((F.col("row_no") - 1).alias("row_no"), (F.col("place") - 1).alias("last_place"))
+    total = placed.agg(F.max("place").alias("total"))
+    ends = placed.select(F.col("place").alias("last_place"), "end_date")
+    joined = (
+        firsts.join(following, "row_no", "left")
+        .crossJoin(F.broadcast(total))  # one row
+        .withColumn("last_place", F.coalesce("last_place", "total"))
+        .join(ends, "last_place")
+        .select(*DIM_COLUMNS, (F.col("last_place") - F.col("place") + 1).alias("versions"))
+    )
+    others = repaired.where(~version).select(*DIM_COLUMNS, F.lit(1).cast("long").alias("versions"))
+    return joined.unionByName(others)

@@ -244,19 +244,28 @@ def watermark_loss(events: DataFrame, delays: Sequence[int], size: int = 10, sli
     """What each watermark delay, in seconds, would lose from the window counts.
 
     An event's front is the highest event time among events created before it. It is
-    found minute by minute: the highest of all earlier minutes, one row for each, and
-    the highest within the event's own.
+    found for each moment of creation: the highest of all earlier minutes, one row for
+    each, and the highest of earlier moments in the same minute. Events are counted by
+    moment and last window first, so a feed created all at once is no single task's work.
     """
-    made = F.unix_micros("created_at")
-    timed = events.where("event_time is not null").select("event_time", made.alias("made"), F.floor(made / 60_000_000).alias("minute"))
-    minutes = timed.groupBy("minute").agg(F.max("event_time").alias("highest"))
-    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = minutes.select("minute", F.max("highest").over(before).alias("earlier"))
-    within = Window.partitionBy("minute").orderBy("made").rangeBetween(Window.unboundedPreceding, -1)
-    own = timed.withColumn("own", F.max("event_time").over(within))
-    front = F.unix_micros(F.greatest("own", "earlier"))
     last_end = F.floor(F.unix_seconds("event_time") / slide) * slide + size
-    lag = own.join(minutes, "minute").select(F.floor((front - last_end * 1_000_000) / 1_000_000).alias("lag"))
+    timed = events.where("event_time is not null").select(
+        "event_time", F.unix_micros("created_at").alias("made"), last_end.alias("last_end")
+    )
+    moments = timed.groupBy("made").agg(F.max("event_time").alias("highest"))
+    moments = moments.withColumn("minute", F.floor(F.col("made") / 60_000_000))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    minutes = moments.groupBy("minute").agg(F.max("highest").alias("highest"))
+    minutes = minutes.select("minute", F.max("highest").over(earlier.orderBy("minute")).alias("earlier"))
+    own = F.max("highest").over(earlier.partitionBy("minute").orderBy("made"))
+    fronts = moments.withColumn("own", own).join(minutes, "minute")
+    fronts = fronts.select("made", F.unix_micros(F.greatest("own", "earlier")).alias("front"))
+    counted = timed.groupBy("made", "last_end").agg(F.count("*").alias("n"))
+    behind = F.floor((F.col("front") - F.col("last_end") * 1_000_000) / 1_000_000)
+    lag = counted.join(fronts, "made").select("n", behind.alias("lag"))
+
+    def total(n: Column) -> Column:
+        return F.coalesce(F.sum(n), F.lit(0).cast("long"))
 
     def lost(delay: int) -> Column:
         """Windows that close, with the delay, at or before the front."""
@@ -266,9 +275,9 @@ def watermark_loss(events: DataFrame, delays: Sequence[int], size: int = 10, sli
     rows = [
         F.struct(
             F.lit(delay).cast("long").alias("delay_seconds"),
-            F.count("*").alias("events"),
-            F.count_if(F.col("lag") >= delay).alias("late_events"),
-            F.coalesce(F.sum(lost(delay)), F.lit(0)).alias("lost_counts"),
+            total(F.col("n")).alias("events"),
+            total(F.when(F.col("lag") >= delay, F.col("n"))).alias("late_events"),
+            total(lost(delay) * F.col("n")).alias("lost_counts"),
         )
         for delay in delays
     ]

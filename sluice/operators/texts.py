@@ -89,3 +89,25 @@ def resolve_notifications(messages: DataFrame, counted: DataFrame) -> DataFrame:
         F.when(hit, F.col("line_count")).alias("line_count"),
         F.when(hit, "ok").otherwise("missing").alias("status"),
     )
+
+
+def audit_notifications(events: DataFrame, objects: DataFrame) -> DataFrame:
+    """Paths whose stored object and notifications disagree, with the time of the last one:
+    ``unannounced`` if the object is newer than all of them, ``undeleted`` if the last
+    one deleted it, ``missing`` if nothing is stored and nothing was deleted.
+
+    Both sides have one row for each path when they are joined.
+    """
+    deletion = F.when(F.col("event_type") == "object.delete", F.col("updated"))
+    announced = events.groupBy(F.concat_ws("/", "bucket", "name").alias("path")).agg(
+        F.max("updated").alias("last_event"), F.max(deletion).alias("last_deletion")
+    )
+    both = announced.join(objects.select("path", F.col("updated").alias("stored")), "path", "full")
+    deleted = F.coalesce(F.col("last_deletion") == F.col("last_event"), F.lit(False))
+    stored = F.col("stored").isNotNull()
+    status = (
+        F.when(stored & (F.col("last_event").isNull() | (F.col("last_event") < F.col("stored"))), "unannounced")
+        .when(stored & deleted, "undeleted")
+        .when(~stored & ~deleted, "missing")
+    )
+    return both.select("path", status.alias("status"), "last_event").where("status is not null")

@@ -266,3 +266,40 @@ def daily_bars(prepared: DataFrame) -> DataFrame:
             F.count("*").alias("ticks"),
         )
     )
+
+
+def anomaly_thresholds(features: DataFrame, one_in: int = 100) -> DataFrame:
+    """Per company, the lowest price change and volume ratio that at most one tick in
+    ``one_in`` exceeds, and the ticks that exceed either.
+
+    ``features`` is read several times, so pass stored rows. The values of all companies
+    are put in one order over many tasks and each threshold is read at its place there, so
+    no task holds all values of a company.
+    """
+    ratio = F.col("volume") / F.col("rolling_avg_volume")
+    rows = features.select("company", F.col("price_change_percent").alias("price"), ratio.alias("volume"))
+    values = rows.select("company", F.explode(F.create_map(F.lit("price"), "price", F.lit("volume"), "volume")).alias("measure", "value"))
+    placed = number_rows(values.where("value is not null and not isnan(value)"), ["measure", "company", "value"], "place")
+    spans = placed.groupBy("measure", "company").agg(F.max("place").alias("last"), F.count("*").alias("n"))
+    sought = spans.select((F.col("last") - F.floor(F.col("n") / one_in)).alias("place"))
+
+    def threshold(measure: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col("value")))
+
+    found = placed.join(sought, "place", "left_semi").groupBy("company")
+    found = found.agg(threshold("price").alias("price_threshold"), threshold("volume").alias("volume_factor"))
+
+    def exceeds(measure: str, limit: str) -> Column:
+        return F.coalesce((F.col(measure) > F.col(limit)) & ~F.isnan(measure), F.lit(False))
+
+    alert = exceeds("price", "price_threshold") | exceeds("volume", "volume_factor")
+    return (
+        rows.join(found, "company", "left")
+        .groupBy("company")
+        .agg(
+            F.count("*").alias("ticks"),
+            F.first("price_threshold").alias("price_threshold"),
+            F.first("volume_factor").alias("volume_factor"),
+            F.count_if(alert).alias("alerts"),
+        )
+    )

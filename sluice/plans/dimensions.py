@@ -175,3 +175,11 @@ def scd2_repair_history(spark: SparkSession, root: str) -> DataFrame:
     repaired = D.repair_history(D.parse_dimension(_dim(spark, root)))
     repaired.write.parquet(path)
     return spark.read.schema(repaired.schema).parquet(path)
+
+
+def scd2_compact_history(spark: SparkSession, root: str) -> DataFrame:
+    """The repaired history without versions that carry no change, written to a new location."""
+    path = scratch_dir(spark, "compacted-history")
+    compacted = D.compact_history(scd2_repair_history(spark, root))
+    compacted.write.parquet(path)
+    return spark.read.schema(compacted.schema).parquet(path)

@@ -91,3 +91,8 @@ def stream_line_reports_job(spark: SparkSession, store: str, out_path: str) -> D
     arrived = X.arrival_reports(new_text_objects(spark, store, seen))
     store_reports(arrived, store, out_path, max(batches, default=-1) + 1)
     return read_reports(spark, out_path)
+
+
+def storage_event_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored objects never announced, announced ones missing, deleted ones still stored."""
+    return X.audit_notifications(read_table(spark, root, "file_events"), _objects(spark, root))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import feeds as M
-from sluice.operators.dimensions import DIM_COLUMNS, parse_dimension, repair_history
+from sluice.operators.dimensions import DIM_COLUMNS, compact_history, parse_dimension, repair_history
 from sluice.plans import clicks, dimensions, feeds, learning, ticks
 
 
@@ -113,6 +113,40 @@ def test_overlapping_versions_are_cut(spark):
     assert repair_history(repaired.select(*DIM_COLUMNS)).where("repaired").count() == 0
 
 
+def compacted(rows):
+    """The rows joined one after another."""
+    done = []
+    for r in sorted((r for r in rows if r[1] is not None and r[3] is not None), key=lambda r: (r[1], r[3], r[0])):
+        last = done[-1] if done else None
+        if last and (last[1], last[2], last[4]) == (r[1], r[2], r[3]) and r[4] is not None and r[4] >= r[3]:
+            last[4:] = r[4], last[5] + 1
+        else:
+            done.append([*r, 1])
+    return {*map(tuple, done), *((*r, 1) for r in rows if r[1] is None or r[3] is None)}
+
+
+def test_compacted_history(spark, sf01):
+    before = [tuple(r) for r in dimensions.scd2_repair_history(spark, sf01).select(*DIM_COLUMNS).collect()]
+    assert {tuple(r) for r in dimensions.scd2_compact_history(spark, sf01).collect()} == compacted(before)
+
+
+def test_versions_without_change_are_joined(spark):
+    """Invented versions: chains, a gap, another dob, open and backward ends, missing names."""
+    day = [dt.date(2024, 1, d + 1) for d in range(20)]
+    rows = [
+        (1, "a", None, day[0], day[2]), (2, "a", None, day[2], day[4]), (3, "a", None, day[4], day[4]), (4, "a", None, day[4], None),
+        (5, "b", day[0], day[0], day[2]), (6, "b", day[1], day[2], day[4]), (7, "b", day[1], day[4], day[6]), (8, "b", day[1], day[7], day[9]),
+        (9, "b", day[1], day[9], day[8]), (10, None, None, day[0], day[2]), (11, None, None, day[2], day[4]), (12, "c", None, None, day[4]),
+        (13, "B", day[1], day[6], day[7]),
+    ]
+    table = spark.createDataFrame(rows, "idx long, name string, dob date, start_date date, end_date date")
+    done = compact_history(table)
+    assert {tuple(r) for r in done.collect()} == compacted(rows)
+    assert {r.idx: r.versions for r in done.collect() if r.versions > 1} == {1: 3, 6: 2}
+    assert compact_history(done).where("versions > 1").count() == 0
+    assert compact_history(table.limit(0)).count() == 0
+
+
 def test_labels_of_new_images(spark, sf001):
     labels = {r.image_id: r.target for r in spark.read.parquet(f"{sf001}/digit_labels.parquet").collect()}
     images = {r.image_id for r in spark.read.parquet(f"{sf001}/digit_pixels.parquet").select("image_id").collect()}
