@@ -39,6 +39,25 @@ def test_folder_aligns_by_header(spark, tmp_out):
     assert "file_name" in read_csv_folder(spark, folder).columns
 
 
+def test_many_headers_take_one_scan(spark, tmp_out):
+    """Files with their columns in other orders, under other names and in other letters."""
+    os.makedirs(f"{tmp_out}/many")
+    want = set()
+    for i in range(40):
+        columns = ["Key" if i % 2 else "key", f"only {i}", "b,c"]
+        columns = columns[i % 3 :] + columns[: i % 3]
+        row = {columns[j]: f"{i}-{columns[j].lower()}" for j in range(3)}
+        text = ",".join(f'"{c}"' for c in columns) + "\n" + ",".join(f'"{row[c]}"' for c in columns) + "\n"
+        _write(f"{tmp_out}/many/{i}.csv", text)
+        want.add((f"{i}.csv", f"{i}-key", f"{i}-b,c", f"{i}-only {i}"))
+    table = read_csv_folder(spark, f"{tmp_out}/many")
+    own = [c for c in table.columns if c.startswith("only")]
+    assert len(table.columns) == 43 and len(own) == 40
+    rows = table.collect()
+    assert {(r["file_name"], r["key"] if "key" in table.columns else r["Key"], r["b,c"], *(r[c] for c in own if r[c])) for r in rows} == want
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("csv") == 1
+
+
 def test_numbering_is_consecutive_with_skewed_order(spark):
     # One key holds most rows; ties on the first column are broken by a unique id.
     df = spark.range(0, 5000).selectExpr("id", "case when id % 10 < 7 then 'hot' else concat('k', id % 13) end as key")
