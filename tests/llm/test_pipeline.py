@@ -3,7 +3,10 @@
 import os
 import random
 
+import tiktoken
+
 import corpus_pipeline
+from sluice.llm.byte_pairs import RANK_FILE, SPLIT_PATTERN, parse_ranks
 
 LAWFUL = "the council met on monday to hear about the new bridge over the river and its cost"
 
@@ -27,7 +30,9 @@ def test_each_stage_takes_effect(spark, tmp_out):
     assert done.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"]
     rows = {r.doc_id: r for r in done.collect()}
     assert set(rows) == {*range(40, 80), 81, 84}
-    assert all(r.decoded == (r.text or "") and len(r.ids) == len(set(enumerate(r.ids))) for r in rows.values())
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
+        library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(file.read()), special_tokens={})
+    assert all(r.decoded == (r.text or "") and r.ids == library.encode_ordinary(r.text or "") for r in rows.values())
 
 
 def test_empty_tables(spark, tmp_out):
