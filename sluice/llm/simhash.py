@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from sluice.llm.components import components
-from sluice.llm.texts import keep_marked, row_key, staged, whole_text
+from sluice.llm.texts import keep_marked, row_key, spread, staged, whole_text
 from sluice.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -103,7 +103,7 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         )
     )
     shared = near.groupBy("shift", "half").count().where("count > 1").select("shift", "half")
-    met = near.join(shared, ["shift", "half"]).select("fingerprint", "shift", "flip")
+    met = near.join(spread(shared), ["shift", "half"]).select("fingerprint", "shift", "flip")
     rest = F.lit([[_signed(m << (HALF - s)) for m in flips(HALF, radius - used)] for s in (0, HALF) for used in range(reach + 1)])
     case = F.when(shift == 0, 0).otherwise(reach + 1) + F.bit_count("flip") + 1
     middles = met.select("fingerprint", "flip", F.explode(F.element_at(rest, case.cast("int"))).alias("other")).select(

@@ -36,6 +36,14 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """The side of a join that grows with the corpus: both sides are dealt over the
+    tasks, however small this one is thought to be. Spark's estimate leaves out the
+    rows that a generator adds, and on its word would pass millions of rows through
+    the driver."""
+    return df.hint("merge")
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """The name, lengthened until no column of the frame has it."""
     taken = {c.lower() for c in df.columns}

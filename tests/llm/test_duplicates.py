@@ -89,6 +89,15 @@ def test_links_of_fingerprints(spark):
     assert {x: found.get(x, x) for x in signed} == reached(links, signed)
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_values_of_fingerprints_do_not_pass_through_the_driver(spark, tmp_out):
+    spark.range(1000).selectExpr("xxhash64(id) fingerprint").write.parquet(f"{tmp_out}/prints")
+    assert "Broadcast" not in plan_of(near_pairs(spark.read.parquet(f"{tmp_out}/prints")))
+
+
 def test_odd_distance_is_refused(spark):
     with pytest.raises(ValueError):
         near_pairs(spark.createDataFrame([(1,)], "fingerprint long"), 3)
