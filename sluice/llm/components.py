@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.texts import staged
+from sluice.llm.texts import spread, staged
 
 
 def _stars(edges: DataFrame, both_ways: bool) -> DataFrame:
@@ -16,7 +16,7 @@ def _stars(edges: DataFrame, both_ways: bool) -> DataFrame:
     # Written out, the small side of the join is dealt anew, and a node with very many
     # neighbours can be split over tasks.
     least = staged(edges.groupBy("high").agg(F.min("low").alias("least")), "least")
-    hung = edges.join(least, "high")
+    hung = edges.join(spread(least), "high")
     if both_ways:
         hung = hung.where("low > high").select(F.col("low").alias("high"), F.least("high", "least").alias("low"))
     else:

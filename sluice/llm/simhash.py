@@ -140,13 +140,13 @@ def group_near_copies(
     first = F.struct(F.col("row_id").isNull().alias("no_id"), "row_id", "fingerprint")
     prints = rows.groupBy("fingerprint").agg(F.min(first).alias("first"))
     roots = components(near_pairs(prints.select("fingerprint"), max_bits))
-    rooted = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
+    rooted = prints.join(spread(roots), prints["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     rooted = staged(rooted, "rooted")  # read twice; and the join below can then split a large component
     best = staged(rooted.groupBy("root").agg(F.min("first").alias("best")), "best")
-    chosen = rooted.join(best, "root").select("fingerprint", "best")
-    return rows.join(chosen, "fingerprint").select(
+    chosen = rooted.join(spread(best), "root").select("fingerprint", "best")
+    return rows.join(spread(chosen), "fingerprint").select(
         "row_id",
         "row_hash",
         "fingerprint",

@@ -9,7 +9,7 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sluice.llm.components import components
+from sluice.llm.components import _stars, components
 from sluice.llm.exact_dedup import drop_copies, mark_copies, merge_runs
 from sluice.llm.simhash import drop_near_copies, flips, group_near_copies, near_pairs, simhash
 
@@ -109,6 +109,12 @@ def test_components_of_a_long_chain(spark):
     assert {(r.node, r.root) for r in components(edges).collect()} == {(i, 0) for i in range(1, 200)}
 
 
+def test_components_do_not_pass_through_the_driver(spark, odd_docs):
+    edges = spark.range(1, 200).selectExpr("id high", "id - 1 low")
+    assert all("Broadcast" not in plan_of(_stars(edges, both_ways)) for both_ways in (True, False))
+    assert "Broadcast" not in plan_of(group_near_copies(odd_docs))
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     rows = group_near_copies(odd_docs).collect()
     prints = {i: plain_simhash(text or "") for i, text, _ in ODD_ROWS}
