@@ -186,15 +186,29 @@ def _tick_records(value: Column) -> Column:
     return F.when(shaped & _is_one_value(value), F.filter(typed, lambda r: r["seq"].isNotNull()))
 
 
+def has_records(records: Column) -> Column:
+    return F.coalesce(F.size(records) > 0, F.lit(False))
+
+
 def has_tick_records(value: Column) -> Column:
     """Whether a tick message yields any record."""
-    return F.coalesce(F.size(_tick_records(value)) > 0, F.lit(False))
+    return has_records(_tick_records(value))
+
+
+def parse_ticks(feed: DataFrame) -> DataFrame:
+    """``records``, the typed records of each tick message, and ``created_at``."""
+    return feed.select(_tick_records(F.col("value")).alias("records"), "created_at")
 
 
 def decode_ticks(feed: DataFrame) -> DataFrame:
     """One typed row per record with a seq, from packed arrays and bare
     objects alike; ``company`` comes from the key 'company' only."""
-    records = feed.select(F.explode(_tick_records(F.col("value"))).alias("r"), F.col("created_at").alias("msg_created_at"))
+    return tick_rows(parse_ticks(feed))
+
+
+def tick_rows(parsed: DataFrame) -> DataFrame:
+    """One row per record of the messages that ``parse_ticks`` has read."""
+    records = parsed.select(F.explode("records").alias("r"), F.col("created_at").alias("msg_created_at"))
     return records.select(
         F.col("r.seq").alias("seq"),
         F.col("r.company").alias("company"),

@@ -5,8 +5,10 @@ has record numbers as offsets: each micro-batch takes the next ``per_batch`` num
 whatever files they lie in and whatever times these carry. So one query replays the
 whole feed in order, and a restarted one goes on after the last record it finished.
 
-Beside the rows lies an index of the lowest and highest number in each file. Tasks read
-the files through Arrow's file systems (local, HDFS, S3, GCS), row group by row group.
+Each file holds one stretch of numbers, so a micro-batch opens only the files of its own
+records, however long the feed is. Beside the rows lies an index of the lowest and highest
+number in each file. Tasks read the files through Arrow's file systems (local, HDFS, S3,
+GCS), row group by row group.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 FORMAT = "numbered_feed"
 #: Small row groups let a task skip most of a file.
 ROW_GROUP_BYTES = 8 << 20
-#: Numbers in one task's share of a micro-batch.
-TASK_NUMBERS = 100_000
+#: Numbers in one file, and in one task's share of a micro-batch at most.
+TASK_NUMBERS = 20_000
 
 
 class Share(InputPartition):
@@ -94,10 +96,13 @@ class NumberedFeed(DataSource):
         return NumberedReader(schema, self.options)
 
 
-def store_feed(records: DataFrame, number: str, path: str) -> None:
+def store_feed(records: DataFrame, number: str, path: str, per_file: int = TASK_NUMBERS) -> None:
     """Write records with their consecutive numbers, from 1, and the index of files."""
     rows = f"{path}/rows"
-    records.sortWithinPartitions(number).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(rows)
+    # A task gets whole stretches of ``per_file`` numbers, so cutting its sorted rows
+    # after every ``per_file``th one gives a file for each stretch.
+    dealt = records.repartition(F.floor((F.col(number) - 1) / per_file)).sortWithinPartitions(number)
+    dealt.write.options(**{"parquet.block.size": ROW_GROUP_BYTES, "maxRecordsPerFile": per_file}).parquet(rows)
     stored = records.sparkSession.read.schema(records.schema).parquet(rows)
     files = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min(number).alias("low"), F.max(number).alias("high"))
     files.write.parquet(f"{path}/index")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.feeds import decode_ticks, has_tick_records
+from sluice.operators.feeds import has_records, parse_ticks, tick_rows
 from sluice.operators.numbering import number_rows
 from sluice.operators.ticks import FEATURE_COLUMNS, HISTORY, blocked_windows, price_change_percent, price_flag, volume_flag
 from sluice.session import scratch_dir
@@ -90,13 +90,18 @@ def advance(records: DataFrame, out: str, batch_id: int, block_rows: int = BATCH
 
 def tick_records(messages: DataFrame) -> DataFrame:
     """Decoded records with a company and a time (records without are dropped)."""
-    return decode_ticks(messages).filter(F.col("company").isNotNull() & F.col("timestamp").isNotNull())
+    return _placed(parse_ticks(messages))
+
+
+def _placed(parsed: DataFrame) -> DataFrame:
+    return tick_rows(parsed).filter(F.col("company").isNotNull() & F.col("timestamp").isNotNull())
 
 
 def anomaly_writer(messages: DataFrame, out: str, block_rows: int = BATCH_BLOCK_ROWS):
     """A stream writer that detects anomalies in streaming tick messages: flagged records
     go to ``<out>/flagged`` and late ones to ``<out>/late``, one folder per micro-batch."""
-    observed = messages.observe("messages", F.count_if(~has_tick_records(F.col("value"))).alias("undecodable"))
+    # each message is parsed once, for its records and for the count of those without
+    observed = parse_ticks(messages).observe("messages", F.count_if(~has_records(F.col("records"))).alias("undecodable"))
 
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -105,7 +110,7 @@ def anomaly_writer(messages: DataFrame, out: str, block_rows: int = BATCH_BLOCK_
         finally:
             batch.unpersist()
 
-    return tick_records(observed).writeStream.outputMode("append").foreachBatch(save)
+    return _placed(observed).writeStream.outputMode("append").foreachBatch(save)
 
 
 def detect_on_stream(

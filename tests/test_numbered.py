@@ -28,6 +28,14 @@ def test_one_query_replays_in_order(spark, tmp_out):
     assert sorted(row for rows in seen.values() for row in rows) == sorted(records.collect())
 
 
+def test_each_file_holds_one_stretch(spark, tmp_out):
+    """However the records lie before, so that a micro-batch needs few files."""
+    records = spark.range(1, 96).selectExpr("id place").repartition(5)
+    store_feed(records, "place", f"{tmp_out}/f", per_file=10)
+    files = spark.read.parquet(f"{tmp_out}/f/index").orderBy("low").collect()
+    assert [(f.low, f.high) for f in files] == [(i, min(i + 9, 95)) for i in range(1, 96, 10)]
+
+
 def test_a_restart_goes_on_after_the_last_batch(spark, tmp_out):
     feed(spark, f"{tmp_out}/f", 60)
     done = []
