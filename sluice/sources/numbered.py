@@ -8,7 +8,7 @@ whole feed in order, and a restarted one goes on after the last record it finish
 Each file holds one stretch of numbers, so a micro-batch opens only the files of its own
 records, however long the feed is. Beside the rows lies an index of the lowest and highest
 number in each file. Tasks read the files through Arrow's file systems (local, HDFS, S3,
-GCS), row group by row group.
+GCS), a few thousand records at a time.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ FORMAT = "numbered_feed"
 ROW_GROUP_BYTES = 8 << 20
 #: Numbers in one file, and in one task's share of a micro-batch at most.
 TASK_NUMBERS = 20_000
+#: Records that a task holds at a time.
+READ_ROWS = 4096
 
 
 class Share(InputPartition):
@@ -80,7 +82,7 @@ class NumberedReader(DataSourceStreamReader):
                 if known is None or not known.has_min_max or (known.min <= partition.upto and known.max > partition.after):
                     groups.append(group)
             columns = list(dict.fromkeys([*wanted.names, self.number]))
-            for batch in file.iter_batches(row_groups=groups, columns=columns):
+            for batch in file.iter_batches(batch_size=READ_ROWS, row_groups=groups, columns=columns, use_threads=False):
                 number = batch.column(self.number)
                 due = batch.filter(pc.and_(pc.greater(number, partition.after), pc.less_equal(number, partition.upto)))
                 if due.num_rows:
