@@ -51,6 +51,11 @@ def publish_notifications_job(spark: SparkSession, events: DataFrame, queue: Fil
     return logged
 
 
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The counts of all micro-batches, without the folder names' ``batch_id``."""
+    return spark.read.schema(COUNT_SCHEMA).parquet(path).select("event_id", "path", "line_count", "status")
+
+
 def notified_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Publish the notifications to a queue and consume it as a stream. Each micro-batch
     looks up the objects that its messages name, in the table as it is then."""
@@ -62,14 +67,14 @@ def notified_line_counts(spark: SparkSession, root: str) -> DataFrame:
         return _objects(spark, root).join(paths, "path", "left_semi")
 
     write_notified_counts(queue.subscribe(), look_up, f"{work}/counts", f"{work}/checkpoint")
-    return spark.read.schema(COUNT_SCHEMA).parquet(f"{work}/counts")
+    return read_counts(spark, f"{work}/counts")
 
 
 def notified_line_counts_job(queue: FileTopic, store: str, out_path: str, checkpoint: str) -> DataFrame:
     """Resolve the notifications queued since the last run against the files under
     ``store``; the counts of all runs so far."""
     write_notified_counts(queue.subscribe(), lambda paths: named_text_objects(paths, store), out_path, checkpoint)
-    return queue.spark.read.schema(COUNT_SCHEMA).parquet(out_path)
+    return read_counts(queue.spark, out_path)
 
 
 def stream_line_reports(spark: SparkSession, root: str) -> DataFrame:
