@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.core.broadcast import Broadcast
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from sluice.llm.gather import Numbering, offsets, slices
+from sluice.llm.gather import offsets, slices
 from sluice.llm.labelled import fold
 from sluice.llm.texts import staged, whole_text
 from sluice.sources.tables import read_table
@@ -54,15 +55,17 @@ BLOCKS = 1 << 20
 def read_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct words, the end token first; the tokens of all
     texts as numbers of these; and where each text starts."""
-    numbers = Numbering()
-    numbers[None]
-    rows = []
-    for text in texts:
-        rows.append(numbers.of([*text.as_buffer().to_pybytes().lower().split(), None]))
-    digest = xxhash.xxh64_intdigest
-    hashes = [END, *(digest(word) & HASH_MASK for word in list(numbers)[1:])]
-    tokens = np.concatenate([np.empty(0, np.int32), *rows])
-    return np.array(hashes, np.int64), tokens, offsets(np.array([len(r) for r in rows], np.int64))
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+    coded = pieces.flatten().dictionary_encode()
+    words = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) & np.uint64(HASH_MASK)
+    ends = np.cumsum(pc.list_value_length(pieces).to_numpy())
+    tokens = np.insert(coded.indices.to_numpy() + np.int32(1), ends, 0)
+    # white space at either end of a text leaves an empty piece there, which is no word
+    blank = coded.dictionary.index("").as_py() + 1
+    if blank:
+        tokens = tokens[tokens != blank]
+    return np.append(END, hashes.astype(np.int64)), tokens, np.append(0, np.flatnonzero(tokens == 0) + 1)
 
 
 def discounts(counts_of_counts: dict[int, int], upto: int = GOOD_TURING_UPTO) -> np.ndarray:
@@ -160,6 +163,11 @@ def mixed_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (before * np.int64(MIXER) + word) & (RARE_PAIR - 1) | RARE_PAIR
 
 
+def pair_ids(pair: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One key for each pair: that of two frequent words, or of the keys of both."""
+    return np.where((pair < 0) | (word < 0), mixed_keys(pair, word), pair)
+
+
 def _cutoff(histogram: list[tuple[int, int]], most: int) -> int:
     """The smallest count such that at most ``most`` keys have it or more."""
     kept, cut = 0, 1 << 62
@@ -187,6 +195,45 @@ def _counted(texts: DataFrame, keys, *names: str) -> DataFrame:
     return texts.mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
+def _dealt_pairs(texts: DataFrame, keys, groups: int) -> DataFrame:
+    """The pairs that ``keys`` finds in a few texts at a time, as arrays: a row for
+    each group, which a pair's keys decide on."""
+
+    def deal(batches):
+        for batch in batches:
+            for part in slices(batch.column(0), SLICE_BYTES):
+                pair, word, n = keys(part)
+                group = (pair_ids(pair, word) % groups).astype(np.min_scalar_type(groups))
+                order = np.argsort(group, kind="stable")
+                starts = pa.array(offsets(np.bincount(group, minlength=groups)), pa.int32())
+                lists = [pa.ListArray.from_arrays(starts, pa.array(x[order])) for x in (pair, word, n.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(groups)), *lists], ["group", "pair", "word", "n"])
+
+    return texts.mapInArrow(deal, "group long, pair array<long>, word array<long>, n array<int>")
+
+
+def _often_seen(group: pa.Table) -> pa.Table:
+    """``pair, word, n`` of a group's pairs that count."""
+    pair, word, n = (pc.list_flatten(group[name]).to_numpy() for name in ("pair", "word", "n"))
+    ids = pair_ids(pair, word)
+    order = np.argsort(ids)
+    ids = ids[order]
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
+    sums = np.add.reduceat(n[order], first, dtype=np.int64) if len(first) else n.astype(np.int64)
+    often = sums >= MIN_PAIR_COUNT
+    kept = order[first[often]]
+    return pa.table({"pair": pair[kept], "word": word[kept], "n": sums[often]})
+
+
+def _counted_pairs(texts: DataFrame, keys, tokens: int) -> DataFrame:
+    """``pair, word, n`` of all pairs that count. Most pairs occur once; they never
+    become rows, but are added up in groups of about a million at most."""
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # odd, so that both words of a pair decide on its group
+    groups = max(4 * partitions, tokens >> 20) | 1
+    return _dealt_pairs(texts, keys, groups).groupBy("group").applyInArrow(_often_seen, "pair long, word long, n long")
+
+
 def _repeated(rare: DataFrame) -> np.ndarray:
     """A bit for each rare word seen more than once. Words can share a bit."""
     bit = F.expr("shiftleft(1L, cast(word & 63 as int))")
@@ -309,7 +356,7 @@ def learn_language(texts: DataFrame, max_words: int = MAX_WORDS, max_pairs: int
         before, word = keys[others >> 32], keys[others & 0xFFFFFFFF]
         return np.append(pairs, before), np.append(np.zeros_like(pairs), word), np.append(n, m)
 
-    pairs = staged(_counted(texts, pair_counts, "pair", "word").where(F.col("n") >= MIN_PAIR_COUNT), "pair-counts")
+    pairs = staged(_counted_pairs(texts, pair_counts, model.total), "pair-counts")
     histogram = _histogram(pairs)
     once = model.total - sum(n * keys for n, keys in histogram)
     model.rates = discounts(dict(histogram) | {1: once})
@@ -342,7 +389,10 @@ def learn_language(texts: DataFrame, max_words: int = MAX_WORDS, max_pairs: int
     return KatzTables(model, rest.union(_rare_rows(model, rare, rare_pairs)))
 
 
-_PARTS = "row long, id long, key long, n int, known long, base double, score double"
+_TEXT = {"id": pa.int64(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
+#: Texts of a batch are numbered in so many bits, below the key of a pair.
+_TEXT_BITS = 64 - 2 * WORD_BITS
+_PARTS = "row long, key long, n int, text struct<id long, known long, base double, score double>"
 
 
 def score_texts(docs: DataFrame, tables: KatzTables, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -358,53 +408,54 @@ def score_texts(docs: DataFrame, tables: KatzTables, id_col: str = "doc_id", tex
         for batch in batches:
             ids = batch.column(0)
             for texts in slices(batch.column(1), SLICE_BYTES):
-                hashes, numbers, starts = read_tokens(texts)
-                tokens = model.numbers(hashes)[numbers]
-                pairs = model.pair_keys(tokens)
-                rare = tokens == model.rare
-                score = model.backed_off(pairs) - rare * np.log10(model.unseen_types)
+                hashes, tokens, starts = read_tokens(texts)
+                before = np.roll(tokens, 1)
+                numbers = model.numbers(hashes)
+                seen, rare = model.counts[numbers], numbers == model.rare
+                # what each distinct word adds by itself, and as the word before
+                own = np.log10(model.chances[numbers]) - rare * np.log10(model.unseen_types)
+                score = own[tokens] + model.weights[numbers][before]
+                sums = [np.add.reduceat(x, starts[:-1]) for x in ((seen > 0).astype(np.int64)[tokens], model.base(seen)[tokens], score)]
                 text = np.repeat(np.arange(len(texts)), np.diff(starts))
-                found = np.zeros(len(pairs), bool)
+                either, can, keys = model.rare_pairs(hashes, tokens)
+                # each text's pairs of frequent words, in the order of the pairs
+                pairs = model.pair_keys(numbers[tokens])[~either].astype(np.uint64)
+                held, n = np.unique(pairs << _TEXT_BITS | text[~either].astype(np.uint64), return_counts=True)
+                pairs, of = (held >> _TEXT_BITS).astype(np.int64), (held & ((1 << _TEXT_BITS) - 1)).astype(np.int64)
                 if len(model.pairs):
                     at = np.minimum(np.searchsorted(model.pairs, pairs), len(model.pairs) - 1)
                     found = model.pairs[at] == pairs
-                    score += found * model.gains[at]
+                    sums[2] += np.bincount(of[found], n[found] * model.gains[at[found]], len(texts))
+                    pairs, of, n = pairs[~found], of[~found], n[~found]
                 rows = row + np.arange(len(texts))
-                seen = model.counts[tokens]
-                sums = [np.add.reduceat(x, starts[:-1]) for x in ((seen > 0).astype(np.int64), model.base(seen), score)]
-                yield _rows(rows, ids.slice(0, len(texts)), END + rows, np.diff(starts), *sums)
-                # each text's other pairs, and its words that the model does not hold
-                either, can, keys = model.rare_pairs(hashes, numbers)
-                found |= either
-                held, n = np.unique(text[~found] << (2 * WORD_BITS) | pairs[~found], return_counts=True)
-                yield _rows(rows[held >> (2 * WORD_BITS)], None, held & ((1 << (2 * WORD_BITS)) - 1), n)
-                mixed = mixed_keys(keys[np.roll(numbers, 1)[can]], keys[numbers[can]])
-                yield _rows(rows[text[can]], None, mixed, np.ones(len(can)))
-                held, n = np.unique(text[rare] << 32 | numbers[rare], return_counts=True)
-                yield _rows(rows[held >> 32], None, -hashes[held & 0xFFFFFFFF] - 1, n)
+                yield _rows(rows, END + rows, np.diff(starts), ids.slice(0, len(texts)), *sums)
+                # what the model does not hold: other pairs, and rare words
+                yield _rows(rows[of], pairs, n)
+                yield _rows(rows[text[can]], mixed_keys(keys[before[can]], keys[tokens[can]]), np.ones(len(can)))
+                alone = rare[tokens]
+                held, n = np.unique(text[alone] << 32 | tokens[alone], return_counts=True)
+                yield _rows(rows[held >> 32], -hashes[held & 0xFFFFFFFF] - 1, n)
                 ids, row = ids.slice(len(texts)), row + len(texts)
 
-    def _rows(rows, ids, keys, n, *sums):
-        blank = np.zeros(len(rows))
-        known, base, score = sums or (blank, blank, blank)
-        columns = [rows, ids, keys, n.astype(np.int32), known.astype(np.int64), base, score]
-        columns[1] = pa.nulls(len(rows), pa.int64()) if ids is None else ids.cast(pa.int64())
-        names = ["row", "id", "key", "n", "known", "base", "score"]
-        return pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names)
+    def _rows(rows, keys, n, *text):
+        fields = [pa.array(x, kind) if isinstance(x, np.ndarray) else x.cast(kind) for x, kind in zip(text, _TEXT.values())]
+        own = pa.StructArray.from_arrays(fields, [*_TEXT]) if text else pa.nulls(len(rows), pa.struct(_TEXT))
+        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(keys), pa.array(n.astype(np.int32)), own], ["row", "key", "n", "text"])
 
     source = docs.select(F.col(id_col).cast("long"), whole_text(F.col(text_col)).cast("binary"))
     rest = tables.rest.toDF("key", "more_known", "more_base", "gain")
 
     def summed(own: str, more: str):
-        return F.sum(F.col(own) + F.coalesce(F.col("n") * F.col(more), F.lit(0)))
+        return F.sum(F.coalesce(f"text.{own}", F.col("n") * F.col(more)))
 
     return (
         source.mapInArrow(parts, _PARTS)
         .join(rest, "key", "left")
+        .where(F.col("text").isNotNull() | F.col("gain").isNotNull())
         .groupBy("row")
         .agg(
-            F.max("id").alias("id"),
-            F.sum(F.when(F.col("key") >= END, F.col("n"))).alias("n_tokens"),
+            F.max("text.id").alias("id"),
+            F.sum(F.when(F.col("text").isNotNull(), F.col("n"))).alias("n_tokens"),
             summed("known", "more_known").alias("n_known"),
             summed("base", "more_base").alias("base_score"),
             summed("score", "gain").alias("score"),

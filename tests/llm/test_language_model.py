@@ -5,9 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.llm import language_model
 from sluice.llm.language_model import END, WORD_BITS, discounts, learn_language, read_tokens, score_texts
 
 from .conftest import ODD_ROWS
@@ -85,7 +87,27 @@ def test_discounts():
 
 
 def test_tokens_end_with_the_end_token():
-    import pyarrow as pa
-
     hashes, tokens, starts = read_tokens(pa.array([b"A a\xc2\xa0b", b""], pa.binary()))
     assert hashes[0] == END and tokens.tolist() == [1, 2, 0, 0] and starts.tolist() == [0, 3, 4]
+
+
+def test_white_space_around_texts_is_no_word():
+    hashes, tokens, starts = read_tokens(pa.array([b" a\x0b\xff \n", b"\t ", b"A\x1cb"], pa.binary()))
+    assert starts.tolist() == [0, 3, 4, 6]
+    assert np.flatnonzero(hashes[tokens] == END).tolist() == [2, 3, 5]
+
+
+def test_pairs_seen_once_never_become_rows(spark):
+    """Of 20,000 pairs, frequent ones by one key and rare ones by two, 60 count."""
+    numbers = spark.range(10_000, numPartitions=2).select(F.col("id").cast("string").cast("binary").alias("text"))
+
+    def keys(part):
+        own = np.array([int(x.as_py()) for x in part])
+        # the last thirty numbers are the same pairs as the first thirty
+        own[own >= 9970] -= 9970
+        pair, word = np.append(own, -own - 1), np.append(np.zeros_like(own), own)
+        return pair, word, np.ones_like(pair)
+
+    assert language_model._dealt_pairs(numbers, keys, 7).count() == 2 * 7
+    counted = language_model._counted_pairs(numbers, keys, 20_000).collect()
+    assert sorted(map(tuple, counted)) == sorted([(i, 0, 2) for i in range(30)] + [(-i - 1, i, 2) for i in range(30)])
