@@ -46,11 +46,13 @@ def encode_json(*cols: str | Column) -> Column:
     return F.to_json(F.struct(*cols), _JSON_OPTIONS)
 
 
-def number_for_replay(df: DataFrame, ts: Column, tie: str, name: str = "record_no") -> DataFrame:
+def number_for_replay(df: DataFrame, ts: Column | str, tie: str, name: str = "record_no") -> DataFrame:
     """Rows numbered 1..N by ``ts`` ascending (nulls last), ties by ``tie``,
-    with their batch of BATCH_SIZE records."""
-    keyed = df.withColumn("_replay_ts", ts)
-    numbered = number_rows(keyed, [F.col("_replay_ts").asc_nulls_last(), F.col(tie).asc()], name)
+    with their batch of BATCH_SIZE records. ``ts`` is a column's name or an
+    expression; an expression's value is staged with the rows."""
+    time = ts if isinstance(ts, str) else "_replay_ts"
+    keyed = df if isinstance(ts, str) else df.withColumn(time, ts)
+    numbered = number_rows(keyed, [F.col(time).asc_nulls_last(), F.col(tie).asc()], name)
     return numbered.drop("_replay_ts").withColumn("batch_no", batch_of(name, BATCH_SIZE))
 
 
@@ -69,8 +71,10 @@ def sales_messages(purchases: DataFrame) -> DataFrame:
 def tick_batches(prepared: DataFrame) -> DataFrame:
     """Prepared ticks as packed messages: batches of ten consecutive records
     in time order, each one JSON array. A batch gathers at most ten rows, so
-    the grouping is bounded whatever the data size."""
-    numbered = number_for_replay(prepared, F.col("timestamp"), "seq")
+    the grouping is bounded whatever the data size. Only the columns of a message
+    are sorted and staged."""
+    sent = prepared.select("timestamp", "company", "close", "volume", "seq")
+    numbered = number_for_replay(sent, "timestamp", "seq")
     record = F.struct(
         F.date_format("timestamp", SECONDS_LAYOUT).alias("timestamp"),
         "company", "close", "volume", "seq",

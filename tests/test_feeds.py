@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,6 +145,20 @@ def test_packed_ticks_keep_non_ascii_and_nulls(spark):
     assert last == 3
 
 
+def test_packed_ticks_stage_only_what_is_sent(spark):
+    """Prices that no message holds are neither sorted nor written, and the time is once."""
+    # Made-up ticks: one repeats another, one has no time, one no company and figures.
+    early = dt.datetime(2024, 1, 2, 9, 15)
+    rows = [(3, "A", early, 1.0, 2.0), (1, "B", None, 3.0, 4.0), (2, "A", early, 5.0, 6.0), (2, "A", early, 5.0, 6.0), (4, None, early, None, None)]
+    sent = spark.createDataFrame(rows, "seq bigint, company string, timestamp timestamp, close double, volume double")
+    packed = M.tick_batches(sent.withColumns({"open": F.lit(1.0), "high": F.lit(1.0), "low": F.lit(1.0)}))
+    value = packed.collect()[0]["value"]
+    assert [record["seq"] for record in json.loads(value)] == [2, 2, 3, 4, 1]
+    assert value.endswith('{"timestamp":null,"company":"B","close":3.0,"volume":4.0,"seq":1}]')
+    staged = spark.read.parquet(*packed.inputFiles()).columns
+    assert sorted(staged) == ["_num_id", "close", "company", "seq", "timestamp", "volume"]
+
+
 # Made-up messages: whole ones, and ones with something wrong or left over.
 @pytest.mark.parametrize(
     "value, decoded",
