@@ -47,11 +47,11 @@ def mark_late(records: DataFrame, tails: DataFrame) -> DataFrame:
     return marked.select(*RECORD_COLUMNS, (F.col("again") | F.coalesce(passed, F.lit(False))).alias("late"))
 
 
-def last_records(numbered: DataFrame, history: int = HISTORY) -> DataFrame:
+def last_records(records: DataFrame, history: int = HISTORY) -> DataFrame:
     """The last ``history`` records of each company. Tasks drop all but their own last
     ones before the shuffle."""
-    back = Window.partitionBy("company").orderBy(F.col("row_no").desc())
-    return numbered.withColumn("back", F.row_number().over(back)).where(F.col("back") <= history).select(*RECORD_COLUMNS)
+    back = Window.partitionBy("company").orderBy(F.desc("timestamp"), F.desc("seq"))
+    return records.withColumn("back", F.row_number().over(back)).where(F.col("back") <= history).select(*RECORD_COLUMNS)
 
 
 def _tails_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
@@ -64,26 +64,26 @@ def _tails_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
 
 def advance(records: DataFrame, out: str, batch_id: int, block_rows: int = BATCH_BLOCK_ROWS) -> None:
     """Write one micro-batch's flagged and late records and the next version of the
-    companies' last records under ``out``."""
+    companies' last records under ``out``. All three are read from one staged copy, in
+    which late records come last, so that the others are numbered without gaps."""
     spark = records.sparkSession
     tails = _tails_before(spark, out, batch_id)
-    marked = mark_late(records, tails)
-    marked.where("late").select(*RECORD_COLUMNS).write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
-    fresh = marked.where("not late").select(*RECORD_COLUMNS, F.lit(False).alias("carried"))
+    marked = mark_late(records, tails).withColumn("carried", F.lit(False))
+    carried = tails.withColumns({"late": F.lit(False), "carried": F.lit(True)})
     staging = scratch_dir(spark, "tick-batch")
     try:
-        numbered = number_rows(
-            fresh.unionByName(tails.withColumn("carried", F.lit(True))), ["company", "timestamp", "seq"], stage=staging
-        )
+        numbered = number_rows(marked.unionByName(carried), ["late", "company", "timestamp", "seq"], stage=staging)
+        staged = spark.read.schema(f"{RECORD}, late boolean").parquet(staging)
+        staged.where("late").select(*RECORD_COLUMNS).write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
         featured = (
-            blocked_windows(numbered, block_rows=block_rows)
+            blocked_windows(numbered.where("not late"), block_rows=block_rows)
             .where("not carried")
             .withColumn("price_change_percent", price_change_percent())
             .withColumn("anomaly_flag", price_flag() | volume_flag())
         )
         flags = featured.where("anomaly_flag").select(*FEATURE_COLUMNS)
         flags.write.mode("overwrite").parquet(f"{out}/flagged/batch_id={batch_id}")
-        last_records(numbered).write.mode("overwrite").parquet(f"{out}/tails/version={batch_id}")
+        last_records(staged.where("not late")).write.mode("overwrite").parquet(f"{out}/tails/version={batch_id}")
     finally:
         remove_folder(spark, staging)
 

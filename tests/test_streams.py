@@ -287,6 +287,29 @@ def test_batches_in_small_blocks_equal_the_batch_job(spark, tmp_out):
     assert sorted(row.seq for row in K.late(spark, tmp_out).collect()) == list(range(91, 101))
 
 
+def test_a_batch_is_read_once_for_all_its_outputs(spark, tmp_out):
+    """Made-up records: repeats with another price at the same time, of which one counts, and
+    a batch that holds nothing new."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    start = dt.datetime(2024, 1, 2)
+    rows = [(i, "A", start + dt.timedelta(seconds=i), float(price), 1.0) for i in range(1, 41) for price in (i, 2 * i)]
+    for batch_id in (0, 1):
+        K.advance(spark.createDataFrame(rows, K.RECORD).mapInArrow(counted, K.RECORD), tmp_out, batch_id)
+        assert read.value == len(rows) * (batch_id + 1)
+    late = spark.read.parquet(f"{tmp_out}/late")
+    assert {row.batch_id: row["count"] for row in late.groupBy("batch_id").count().collect()} == {0: 40, 1: 80}
+    kept = [spark.read.parquet(f"{tmp_out}/tails/version={i}").orderBy("seq").collect() for i in (0, 1)]
+    assert kept[0] == kept[1] and [row.seq for row in kept[0]] == list(range(31, 41))
+    first = {(row.seq, row.close) for row in late.where("batch_id = 0").collect()}
+    assert first.isdisjoint((row.seq, row.close) for row in kept[0])
+
+
 def test_merged_updates_have_one_row_per_window(spark, tmp_out):
     """Made-up counts of four windows; the batch that merges runs twice."""
     at = lambda window, seconds=0: dt.datetime(2024, 1, 1, 0, window, seconds)
