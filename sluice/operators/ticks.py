Anomaly thresholds (tick_anomaly_thresholds): only the highest values are sorted

Symptom: to find values that one tick in a hundred exceeds, the job sorted and wrote all price changes and volume ratios of all companies, and read them back three times.
Evidence: over 4.6 million tick rows it sorted 7.8 million values, read 52.0 million rows and shuffled 427 MB.
Fix: the highest values of small groups of rows give a floor for each threshold, and only values above it are put in order; the values are not sampled, and equal ones still count each time.
Effect: at 1 GB of input CPU 1553 -> 1108 s, shuffle 4.30 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.60 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 671 -> 369 MB; at 6 GB of input CPU 7266 -> 4109 s, shuffle 25.80 -> 11.66 GB, spill 0.00 -> 0.00 GB, read 32.01 -> 21.52 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 1434 -> 1189 s, shuffle 4.30 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.60 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.times import parse_tick_time
 from sluice.operators.numbering import number_rows
+from sluice.session import scratch_dir
 from sluice.sources.csv import file_stem
 
 # Text values that mean "no timestamp" in the raw files (exact, case as written).
@@ -268,38 +269,80 @@ def daily_bars(prepared: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_thresholds(features: DataFrame, one_in: int = 100) -> DataFrame:
-    """Per company, the lowest price change and volume ratio that at most one tick in
-    ``one_in`` exceeds, and the ticks that exceed either.
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once and read back, so that it is not computed again and joins know
+    its size."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _passed_by(values: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per company, the ``price`` and the ``volume`` that are followed, in the order of
+    ``values``, by as many as ``companies`` allows; none if there are no more than those.
 
-    ``features`` is read several times, so pass stored rows. The values of all companies
-    are put in one order over many tasks and each threshold is read at its place there, so
-    no task holds all values of a company.
+    The values of all companies are put in one order over many tasks and each one sought
+    is read at its place there, so no task holds all values of a company.
     """
-    ratio = F.col("volume") / F.col("rolling_avg_volume")
-    rows = features.select("company", F.col("price_change_percent").alias("price"), ratio.alias("volume"))
-    values = rows.select("company", F.explode(F.create_map(F.lit("price"), "price", F.lit("volume"), "volume")).alias("measure", "value"))
-    placed = number_rows(values.where("value is not null and not isnan(value)"), ["measure", "company", "value"], "place")
+    long = values.select("company", F.explode(F.create_map(F.lit("price"), "price", F.lit("volume"), "volume")).alias("measure", "value"))
+    placed = number_rows(long.where("value is not null"), ["measure", "company", "value"], "place")
     spans = placed.groupBy("measure", "company").agg(F.max("place").alias("last"), F.count("*").alias("n"))
-    sought = spans.select((F.col("last") - F.floor(F.col("n") / one_in)).alias("place"))
+    allowed = F.col("allowed")[F.col("measure")]
+    sought = spans.join(companies, "company").where(F.col("n") > allowed).select((F.col("last") - allowed).alias("place"))
 
-    def threshold(measure: str) -> Column:
-        return F.max(F.when(F.col("measure") == measure, F.col("value")))
+    def found(measure: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col("value"))).alias(measure)
 
-    found = placed.join(sought, "place", "left_semi").groupBy("company")
-    found = found.agg(threshold("price").alias("price_threshold"), threshold("volume").alias("volume_factor"))
+    return placed.join(sought, "place", "left_semi").groupBy("company").agg(found("price"), found("volume"))
 
-    def exceeds(measure: str, limit: str) -> Column:
-        return F.coalesce((F.col(measure) > F.col(limit)) & ~F.isnan(measure), F.lit(False))
 
-    alert = exceeds("price", "price_threshold") | exceeds("volume", "volume_factor")
-    return (
-        rows.join(found, "company", "left")
-        .groupBy("company")
-        .agg(
-            F.count("*").alias("ticks"),
-            F.first("price_threshold").alias("price_threshold"),
-            F.first("volume_factor").alias("volume_factor"),
-            F.count_if(alert).alias("alerts"),
-        )
+def anomaly_thresholds(features: DataFrame, one_in: int = 100) -> DataFrame:
+    """Per company, the lowest price change and volume ratio that at most one tick in
+    ``one_in`` exceeds, and the ticks that exceed either.
+
+    ``features`` is read twice, so pass stored rows, those of a company together. Only the
+    highest values are sorted. Where k values may exceed a threshold, the peaks of k + 1
+    groups of rows are k + 1 different values, so the threshold is no lower than the
+    lowest of the k + 1 highest peaks: it is that peak or a value above it.
+    """
+
+    def usable(value: Column) -> Column:
+        return F.when(~F.isnan(value), value)
+
+    rows = features.select(
+        "company",
+        usable(F.col("price_change_percent")).alias("price"),
+        usable(F.col("volume") / F.col("rolling_avg_volume")).alias("volume"),
+    )
+    # five times as many groups as values that may exceed a threshold
+    group = F.expr(f"monotonically_increasing_id() div {max(1, one_in // 5)}")
+    peaks = rows.withColumn("group", group).groupBy("company", "group").agg(
+        F.count("*").alias("ticks"),
+        F.count("price").alias("prices"),
+        F.count("volume").alias("volumes"),
+        F.max("price").alias("price"),
+        F.max("volume").alias("volume"),
+    )
+    peaks = _stored(peaks, "tick-peaks")
+    allowed = [F.floor(F.sum(n) / one_in) for n in ("prices", "volumes")]
+    companies = peaks.groupBy("company").agg(
+        F.sum("ticks").alias("ticks"), F.create_map(F.lit("price"), allowed[0], F.lit("volume"), allowed[1]).alias("allowed")
+    )
+    floors = _passed_by(peaks, companies).toDF("company", "price_floor", "volume_floor")
+    companies = _stored(companies.join(floors, "company", "left"), "tick-floors")
+    high = rows.join(companies, "company").select(
+        "company",
+        F.when(F.col("price") > F.col("price_floor"), F.col("price")).alias("price"),
+        F.when(F.col("volume") > F.col("volume_floor"), F.col("volume")).alias("volume"),
+    )
+    high = _stored(high.where("price is not null or volume is not null"), "tick-highs")
+    thresholds = companies.join(_passed_by(high, companies), "company", "left").select(
+        "company",
+        "ticks",
+        F.coalesce("price", "price_floor").alias("price_threshold"),
+        F.coalesce("volume", "volume_floor").alias("volume_factor"),
     )
+    thresholds = _stored(thresholds, "tick-thresholds")
+    alert = (F.col("price") > F.col("price_threshold")) | (F.col("volume") > F.col("volume_factor"))
+    alerts = high.join(thresholds, "company").groupBy("company").agg(F.count_if(alert).alias("alerts"))
+    return thresholds.join(alerts, "company", "left").fillna(0, "alerts")

@@ -1,4 +1,6 @@
 import datetime as dt
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,3 +151,37 @@ def test_prepare_job_writes_reports_and_ordered_csv(spark, sf001, tmp_out):
         stored = spark.read.parquet(f"{out}/{report}")
         assert stored.columns == want.columns and stored.collect() == want.collect()
     assert stored.first()["rows_out"] == n
+
+
+def test_thresholds_follow_their_definition(spark):
+    """Made-up features: a company with half of all rows, one whose price hardly moves, ones
+    with few rows, missing values or no name. The rows are read twice, however many they are."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    chance = random.Random(7)
+    rows = []
+    for company, count in (("hot", 1700), ("still", 950), ("odd", 401), ("few", 3), ("one", 1), ("none", 5), (None, 130)):
+        for i in range(count):
+            price = chance.choice([0.0, 0.0, -0.5, 1.5]) if company == "still" else round(chance.gauss(0, 1), 2)
+            price = None if company == "none" or i % 11 == 5 else math.nan if i % 13 == 6 else price
+            rows.append((company, price, float(chance.randrange(1, 400)), None if company == "none" or i % 17 == 0 else 8.0))
+    schema = "company string, price_change_percent double, volume double, rolling_avg_volume double"
+    features = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+
+    def threshold(values):
+        values = sorted(v for v in values if v is not None and not math.isnan(v))
+        return values[-1 - len(values) // 100] if values else None
+
+    want = set()
+    for company in {row[0] for row in rows}:
+        own = [(price, volume / mean if mean else None) for name, price, volume, mean in rows if name == company]
+        limits = [threshold(values) if company else None for values in zip(*own)]
+        alerts = sum(any(v is not None and top is not None and v > top for v, top in zip(row, limits)) for row in own)
+        want.add((company, len(own), *limits, alerts))
+    assert {tuple(row) for row in T.anomaly_thresholds(features).collect()} == want
+    assert read.value == 2 * len(rows)
